@@ -10,18 +10,20 @@ folder (``spark.checkpoint.dir``) and return the stored table.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fulfilment import session
+from fulfilment.functions import rules
 from fulfilment.operators import access, kpis, quality, reports, silver
 from fulfilment.plans import bronze, gold
 from fulfilment.schemas import LIKP, SOURCE_FILES
 from fulfilment.sources import files
 from fulfilment.sources.tables import read_table
+from fulfilment.streaming import items as streams
 
 FACT_INPUTS = ("lips", "likp", "vbap", "vbak", "mara", "delivery_type_decode", "plant_business_unit")
 SOURCE_TABLES = ("vbak", "vbap", "likp", "lips", "mara", "mard", "plant_business_unit", "delivery_type_decode")
@@ -44,16 +46,15 @@ def fact(spark: SparkSession, folder: str) -> DataFrame:
     return gold.fact_delivery_item(_sources(spark, folder, FACT_INPUTS))
 
 
-def output_dir(spark: SparkSession, folder: str, name: str) -> str:
-    """Stable folder for table ``name`` built from ``folder``, under the
-    shared folder; each run overwrites it."""
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return os.path.join(session.shared_dir(spark), "tables", tag, name)
+def _stored(spark: SparkSession, df: DataFrame, name: str, view: bool = False) -> DataFrame:
+    """Write ``df`` into a new folder for this run under the shared folder and
+    return the stored table (optionally registered as view ``name``).
 
-
-def _stored(spark: SparkSession, df: DataFrame, folder: str, name: str, view: bool = False) -> DataFrame:
-    location = output_dir(spark, folder, name)
-    df.write.mode("overwrite").parquet(location)
+    Reading back from storage cuts the lineage: a lost executor recomputes
+    from the written files, not from the sources.
+    """
+    location = session.run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(location)
     stored = spark.read.parquet(location)
     if view:
         stored.createOrReplaceTempView(name)
@@ -70,31 +71,31 @@ def dedup_delivery_items(spark: SparkSession, folder: str) -> DataFrame:
 def silver_delivery_items(spark: SparkSession, folder: str) -> DataFrame:
     s = _sources(spark, folder, ("lips", "likp", "vbap", "vbak"))
     df = silver.silver_delivery_items(s["lips"], s["likp"], s["vbap"], s["vbak"])
-    return _stored(spark, df, folder, "silver_delivery_items")
+    return _stored(spark, df, "silver_delivery_items", view=True)
 
 
 def fact_delivery_item(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, fact(spark, folder), folder, "fact_delivery_item", view=True)
+    return _stored(spark, fact(spark, folder), "fact_delivery_item", view=True)
 
 
 def dim_material(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, gold.dim_material(_t(spark, folder, "mara")), folder, "dim_material", view=True)
+    return _stored(spark, gold.dim_material(_t(spark, folder, "mara")), "dim_material", view=True)
 
 
 def dim_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     df = gold.dim_warehouse(_t(spark, folder, "mard"), _t(spark, folder, "plant_business_unit"))
-    return _stored(spark, df, folder, "dim_warehouse", view=True)
+    return _stored(spark, df, "dim_warehouse", view=True)
 
 
 def dq_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     s = _sources(spark, folder, FACT_INPUTS)
     df = quality.dq_exceptions(s["lips"], gold.fact_with_checks(s))
-    return _stored(spark, df, folder, "dq_exceptions", view=True)
+    return _stored(spark, df, "dq_exceptions", view=True)
 
 
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     s = _sources(spark, folder, SOURCE_TABLES)
-    return gold.gold_refresh(spark, s, output_dir(spark, folder, "gold"))
+    return gold.gold_refresh(spark, s, session.run_dir(spark, "gold"))
 
 
 def join_delivery_header(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,36 +129,74 @@ def lookup_business_unit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- the per-item rules, shown next to their inputs ---------------------------
+#
+# Each rule query joins only the tables its rule needs; the full fact would
+# add order, material and lookup joins that the rule never reads.
+
+
+def _items_with_header(spark: SparkSession, folder: str) -> DataFrame:
+    items = silver.dedup_delivery_items(_t(spark, folder, "lips"))
+    return silver.join_delivery_header(items, _t(spark, folder, "likp"), with_flag=True)
+
+
+def _items_with_line(items: DataFrame, vbap: DataFrame) -> DataFrame:
+    lines = silver.order_lines(vbap).drop("order_unit")
+    return items.join(
+        lines,
+        (items["VGBEL"] == lines["sales_order_id"]) & (items["VGPOS"] == lines["sales_order_item_id"]),
+        "left",
+    )
 
 
 def lead_time_days(spark: SparkSession, folder: str) -> DataFrame:
-    return fact(spark, folder).select(
-        "delivery_id", "delivery_item_id", "order_date", "actual_delivery_date", "lead_time_days"
+    s = _sources(spark, folder, ("lips", "likp", "vbap", "vbak"))
+    items = silver.silver_with_header_flag(s["lips"], s["likp"], s["vbap"], s["vbak"])
+    return items.select(
+        "delivery_id", "delivery_item_id", "order_date", "actual_delivery_date",
+        rules.lead_time_days("order_date", "actual_delivery_date").alias("lead_time_days"),
     )
 
 
 def is_on_time(spark: SparkSession, folder: str) -> DataFrame:
-    return fact(spark, folder).select(
-        "delivery_id", "delivery_item_id", "planned_delivery_date", "actual_delivery_date", "is_on_time"
+    return _items_with_header(spark, folder).select(
+        F.col("VBELN").alias("delivery_id"),
+        F.col("POSNR").alias("delivery_item_id"),
+        F.col("LFDAT").alias("planned_delivery_date"),
+        F.col("WADAT_IST").alias("actual_delivery_date"),
+        rules.is_on_time("LFDAT", "WADAT_IST").alias("is_on_time"),
     )
 
 
 def is_in_full(spark: SparkSession, folder: str) -> DataFrame:
-    f = fact(spark, folder)
-    return f.select(
-        "delivery_id", "delivery_item_id",
-        f["order_quantity"].cast("int").alias("order_quantity"),
-        f["delivered_quantity"].cast("int").alias("delivered_quantity"),
-        "is_in_full",
+    items = _items_with_line(silver.dedup_delivery_items(_t(spark, folder, "lips")), _t(spark, folder, "vbap"))
+    return items.select(
+        F.col("VBELN").alias("delivery_id"),
+        F.col("POSNR").alias("delivery_item_id"),
+        "order_quantity",
+        F.col("LFIMG").alias("delivered_quantity"),
+        rules.is_in_full("order_quantity", "LFIMG").alias("is_in_full"),
     )
 
 
 def is_otif(spark: SparkSession, folder: str) -> DataFrame:
-    return fact(spark, folder).select("delivery_id", "delivery_item_id", "is_on_time", "is_in_full", "is_otif")
+    items = _items_with_line(_items_with_header(spark, folder), _t(spark, folder, "vbap"))
+    on_time = rules.is_on_time("LFDAT", "WADAT_IST")
+    in_full = rules.is_in_full("order_quantity", "LFIMG")
+    return items.select(
+        F.col("VBELN").alias("delivery_id"),
+        F.col("POSNR").alias("delivery_item_id"),
+        on_time.alias("is_on_time"),
+        in_full.alias("is_in_full"),
+        rules.is_otif(on_time, in_full).alias("is_otif"),
+    )
 
 
 def delivery_status(spark: SparkSession, folder: str) -> DataFrame:
-    return fact(spark, folder).select("delivery_id", "delivery_item_id", "delivery_status")
+    return _items_with_header(spark, folder).select(
+        F.col("VBELN").alias("delivery_id"),
+        F.col("POSNR").alias("delivery_item_id"),
+        rules.delivery_status("_has_header", "WADAT_IST").alias("delivery_status"),
+    )
 
 
 # ---- KPIs -----------------------------------------------------------------------
@@ -386,7 +425,7 @@ def table_preview(spark: SparkSession, folder: str) -> DataFrame:
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export vbak as CSV under the shared folder and read the export back."""
     vbak = _t(spark, folder, "vbak")
-    path = output_dir(spark, folder, "csv_export_vbak")
+    path = session.run_dir(spark, "csv_export_vbak")
     files.csv_export(vbak, path)
     return files.csv_typed_scan(spark, path, vbak.schema)
 
@@ -398,4 +437,20 @@ def scan_likp_csv(spark: SparkSession, path: str, strict: bool = False) -> DataF
 
 def bronze_ingest(spark: SparkSession, raw_path: str, namespace: str = "bronze") -> DataFrame:
     """Load the CSV extracts in ``raw_path`` into ``namespace``; rows per table."""
-    return bronze.bronze_ingest(spark, raw_path, namespace, output_dir(spark, raw_path, "bronze"))
+    return bronze.bronze_ingest(spark, raw_path, namespace, session.run_dir(spark, "bronze"))
+
+
+# ---- streaming ------------------------------------------------------------------------
+
+
+def stream_delivery_item_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the lips extract of ``folder`` through the streaming dedup."""
+    work = session.run_dir(spark, "stream_delivery_item_dedup")
+    return streams.run_item_dedup(spark, folder, work, pattern="lips.parquet")
+
+
+def stream_otif_by_unit_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the lips extract of ``folder`` into daily OTIF counts per unit."""
+    static = _sources(spark, folder, tuple(n for n in FACT_INPUTS if n != "lips"))
+    work = session.run_dir(spark, "stream_otif_by_unit_day")
+    return streams.run_daily_otif(spark, folder, static, work, pattern="lips.parquet")

@@ -74,13 +74,18 @@ def _headers(likp: DataFrame) -> DataFrame:
     )
 
 
-def join_delivery_header(items: DataFrame, likp: DataFrame) -> DataFrame:
+def join_delivery_header(items: DataFrame, likp: DataFrame, with_flag: bool = False) -> DataFrame:
     """Attach LFART, LFDAT and WADAT_IST of the item's delivery header.
 
-    likp's delivery number is unique, so items are never repeated.
+    likp's delivery number is unique, so items are never repeated.  With
+    ``with_flag`` a boolean ``_has_header`` tells a missing header from a
+    header whose columns are NULL.
     """
-    h = _headers(likp).drop("_has_header")
-    return items.join(h, items["VBELN"] == h["_hdr_vbeln"], "left").drop("_hdr_vbeln")
+    h = _headers(likp)
+    joined = items.join(h, items["VBELN"] == h["_hdr_vbeln"], "left").drop("_hdr_vbeln")
+    if with_flag:
+        return joined.withColumn("_has_header", F.coalesce(F.col("_has_header"), F.lit(False)))
+    return joined.drop("_has_header")
 
 
 def order_lines(vbap: DataFrame) -> DataFrame:
@@ -193,7 +198,9 @@ def lookup_business_unit(items: DataFrame, plants: DataFrame) -> DataFrame:
     return with_business_unit(keyed, plants)
 
 
-def silver_with_header_flag(lips: DataFrame, likp: DataFrame, vbap: DataFrame, vbak: DataFrame) -> DataFrame:
+def silver_with_header_flag(
+    lips: DataFrame, likp: DataFrame, vbap: DataFrame, vbak: DataFrame, deduplicated: bool = False
+) -> DataFrame:
     """The silver columns plus ``_has_header`` (likp has the delivery) and
     ``_has_order_header`` (the matched order line's order is in vbak).
 
@@ -202,8 +209,11 @@ def silver_with_header_flag(lips: DataFrame, likp: DataFrame, vbap: DataFrame, v
     on the order line key, and finally to the delivery header on the
     delivery number.  Each big join is a sort-merge join on a key with few
     rows per value; adaptive execution splits a hot key if one appears.
+
+    With ``deduplicated`` the items are taken as already unique on their key
+    (the streaming jobs pass survivors they have chosen themselves).
     """
-    items = dedup_delivery_items(lips)
+    items = lips.select(*LIPS_COLUMNS) if deduplicated else dedup_delivery_items(lips)
     lines = order_lines(vbap).drop("order_unit")
     heads = order_headers(vbak)
     orders = lines.join(heads, lines["sales_order_id"] == heads["_ord_vbeln"], "left")

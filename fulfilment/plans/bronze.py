@@ -33,7 +33,7 @@ def bronze_ingest(
 
     Each table is read against its fixed schema, gets ``_source_file`` and
     one ``_ingested_at`` for the whole load, and replaces the earlier table
-    (rows and schema) under ``<warehouse>/bronze_<name>``.  Rows written are
+    (rows and schema) with a new version under ``<warehouse>/bronze_<name>``.  Rows written are
     counted while writing (``DataFrame.observe``), so no extract is read
     twice.  Returns one row per table: ``(table_name, row_count)``.
 
@@ -42,7 +42,7 @@ def bronze_ingest(
     to a clean run.
     """
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    files.create_namespace(spark, namespace)
+    files.create_namespace(spark, namespace, warehouse)
     counts: list[tuple[str, int]] = []
     for name, schema in sources.items():
         file_name = SOURCE_FILES.get(name, f"{name}.csv")

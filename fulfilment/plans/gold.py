@@ -4,6 +4,7 @@ dimensions, built from the source tables with the shared KPI rules.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 from collections.abc import Mapping
@@ -43,7 +44,9 @@ FACT_COLUMNS = (
 )
 
 
-def fact_with_checks(sources: Mapping[str, DataFrame], tolerance_hours: int = 24) -> DataFrame:
+def fact_with_checks(
+    sources: Mapping[str, DataFrame], tolerance_hours: int = 24, deduplicated: bool = False
+) -> DataFrame:
     """The fact columns plus the join outcomes the exception rules need:
     ``_has_header``, ``_has_order_header``, ``_type_known``,
     ``_material_known`` and ``_unit_known``.
@@ -55,8 +58,12 @@ def fact_with_checks(sources: Mapping[str, DataFrame], tolerance_hours: int = 24
     delivery_type_decode, plant_business_unit) to DataFrames.  The three
     lookups are joined last; the two fixed ones are broadcast after a row
     count check, the material master only while it is provably small.
+    With ``deduplicated`` the lips rows are taken as already unique on their
+    key.
     """
-    base = silver.silver_with_header_flag(sources["lips"], sources["likp"], sources["vbap"], sources["vbak"])
+    base = silver.silver_with_header_flag(
+        sources["lips"], sources["likp"], sources["vbap"], sources["vbak"], deduplicated
+    )
     mats = silver.material_descriptions(sources["mara"])
     labels = silver.delivery_type_labels(sources["delivery_type_decode"])
     units = silver.plant_units(sources["plant_business_unit"])
@@ -166,28 +173,40 @@ def check_source_keys(sources: Mapping[str, DataFrame]) -> None:
 
 
 def _write(df: DataFrame, location: str) -> int:
-    """Overwrite ``location`` with ``df`` as Parquet; return the rows written."""
+    """Write ``df`` as Parquet into the new folder ``location``; return the
+    rows written, counted during the write (``DataFrame.observe``)."""
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(location)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
     return int(obs.get["rows"])
 
 
+GOLD_TABLES = ("fact_delivery_item", "dim_material", "dim_warehouse", "dq_exceptions")
+
+
 def gold_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], warehouse: str) -> DataFrame:
     """Rebuild the gold tables under ``warehouse`` and register them as views.
 
     Checks the lookup keys first and stops before writing anything if they
-    are broken.  The fact and the exception table come from one pass over
-    the joins: the checked fact is written once to a staging folder (which
-    also cuts the lineage, so a lost executor recomputes from the stored
-    table rather than from the sources), and both are derived from it.
-    Every table is a full overwrite, so a rerun after a stop gives the same
-    tables as one clean run.  Returns ``(table_name, row_count)`` per table.
+    are broken.  Each refresh writes a new version of every table into its
+    own folder, ``<warehouse>/<table>/v=<refresh id>``; only when all four
+    are complete are the views switched to the new versions.  Readers
+    therefore never see a half-written table, and an interrupted refresh
+    leaves the previous version in place, so a rerun gives the same tables
+    as one clean run.  Nothing is deleted: old versions stay until a
+    retention job removes them.
+
+    The fact and the exception table come from one pass over the joins: the
+    checked fact is written once to a staging folder (which also cuts the
+    lineage, so a lost executor recomputes from the stored table rather than
+    from the sources), and both are derived from it.  Returns
+    ``(table_name, row_count)`` per table.
     """
     from fulfilment.operators import quality
 
     check_source_keys(sources)
-    stage = os.path.join(warehouse, "_staging", "fact_with_checks")
-    fact_with_checks(sources).write.mode("overwrite").parquet(stage)
+    version = f"v={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    stage = os.path.join(warehouse, "_staging", version, "fact_with_checks")
+    fact_with_checks(sources).write.mode("errorifexists").parquet(stage)
     checked = spark.read.parquet(stage)
     tables = {
         "fact_delivery_item": checked.select(*FACT_COLUMNS),
@@ -196,9 +215,11 @@ def gold_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], warehous
         "dq_exceptions": quality.dq_exceptions(sources["lips"], checked),
     }
     counts = []
+    locations = {}
     for name, df in tables.items():
-        location = os.path.join(warehouse, name)
-        counts.append((name, _write(df, location)))
+        locations[name] = os.path.join(warehouse, name, version)
+        counts.append((name, _write(df, locations[name])))
+    for name, location in locations.items():
         spark.read.parquet(location).createOrReplaceTempView(name)
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(counts, schema)
