@@ -8,14 +8,15 @@ number of files.  Two jobs keep their results current as files arrive:
   ``min`` aggregate over a struct that sorts like the survivor order, so the
   state holds one row per key and Spark's state store keeps it fault
   tolerant.
-* :func:`run_daily_otif` keeps daily OTIF counts per business unit.  A later,
-  better copy of an item must replace the earlier survivor's contribution,
-  so a per-key state (``applyInPandasWithState``) remembers the current
-  survivor and emits a retraction of the old one and an insertion of the new
-  one.  Each micro-batch turns those signed rows into fact rows by joining
+* :func:`run_daily_otif` keeps daily OTIF counts per business unit.  The
+  same state-store aggregate also counts the rows of each key.  A later,
+  better copy of an item must replace the earlier survivor's contribution:
+  each micro-batch looks up the earlier survivors of its repeated keys (the
+  only keys that can have one) in the survivor changelog, turns old
+  survivors into negative and new ones into positive fact rows by joining
   the static tables, aggregates them per (unit, day) and adds them to the
   previous counts.  The counts table is bounded by units x days, not by the
-  data volume, so each batch rewrites it as a new version.
+  data volume, so each batch writes it as a new version.
 
 Both jobs keep their progress in a checkpoint folder on shared storage; a
 restart resumes from the last committed batch.  Batch outputs are written
@@ -26,17 +27,15 @@ already committed is not written again.
 
 from __future__ import annotations
 
-import math
 import os
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from fulfilment import session
 from fulfilment.functions import rules
 from fulfilment.operators import silver
 from fulfilment.plans import gold
@@ -110,62 +109,38 @@ def current_items(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # ---- daily OTIF counts per business unit ---------------------------------------
 
-SIGNED = T.StructType([T.StructField("_sign", T.IntegerType(), False), *LIPS.fields])
-STATE = LIPS
-
-
-def _missing(v: object) -> bool:
-    return v is None or (isinstance(v, float) and math.isnan(v))
-
-
-def _survivor_key(row: tuple) -> tuple:
-    """Python twin of the survivor order: the smallest key wins."""
-    rec = dict(zip(silver.LIPS_COLUMNS, row))
-    q = rec["LFIMG"]
-    key: list = [_missing(q), 0 if _missing(q) else -int(q)]
-    for c in RANKED:
-        v = rec[c]
-        key += [_missing(v), "" if _missing(v) else v]
-    return tuple(key)
-
-
-def _clean(row: tuple) -> tuple:
-    rec = dict(zip(silver.LIPS_COLUMNS, row))
-    out = []
-    for c in silver.LIPS_COLUMNS:
-        v = rec[c]
-        if _missing(v):
-            out.append(None)
-        elif c == "LFIMG":
-            out.append(int(v))
-        else:
-            out.append(v)
-    return tuple(out)
-
-
-def survivor_changes(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per item key: compare the new rows with the stored survivor and emit
-    ``-1`` for a replaced survivor and ``+1`` for the new one."""
-    old = _clean(tuple(state.get)) if state.exists else None
-    best = old
-    for pdf in batches:
-        for row in pdf[list(silver.LIPS_COLUMNS)].itertuples(index=False, name=None):
-            row = _clean(row)
-            if best is None or _survivor_key(row) < _survivor_key(best):
-                best = row
-    if best is None or best == old:
-        return
-    state.update(best)
-    rows = ([(-1, *old)] if old is not None else []) + [(1, *best)]
-    yield pd.DataFrame(rows, columns=["_sign", *silver.LIPS_COLUMNS]).astype({"_sign": "int32", "LFIMG": "Int32"})
-
-
-def signed_survivors(items: DataFrame) -> DataFrame:
-    """Retractions and insertions of item survivors, one state per key."""
-    return items.groupBy("VBELN", "POSNR").applyInPandasWithState(
-        survivor_changes, SIGNED, STATE, "append", GroupStateTimeout.NoTimeout
-    )
 
+def survivor_with_count(items: DataFrame) -> DataFrame:
+    """Per item key, the survivor so far and how many rows the key has had.
+
+    Both are kept in Spark's state store (JVM side).  A key seen for the
+    first time has ``_rows`` equal to its rows in this batch, so only keys
+    with ``_rows > 1`` can have had an earlier survivor to retract.
+    """
+    best = F.min(F.struct(silver.survivor_rank_key().alias("k"), F.struct(*silver.LIPS_COLUMNS).alias("row")))
+    agg = items.groupBy("VBELN", "POSNR").agg(best.alias("_best"), F.count(F.lit(1)).alias("_rows"))
+    return agg.select(*[F.col(f"_best.row.{c}").alias(c) for c in silver.LIPS_COLUMNS], "_rows")
+
+
+# Repeated keys of one batch are shipped to every executor for the lookup of
+# their earlier survivors while there are at most this many.
+REPEATED_KEYS_BROADCAST_MAX_ROWS = 1_000_000
+
+
+def earlier_survivors(spark: SparkSession, survivors_dir: str, batch_id: int, keys: DataFrame) -> DataFrame:
+    """The survivor of each of ``keys`` as of the end of the batches before
+    ``batch_id``, or no row when the key had none.
+
+    A survivor only ever improves, so the best row over all earlier
+    changelog entries of a key is its latest survivor.
+    """
+    folders = [v for b, v in _committed_versions(spark, survivors_dir).items() if b < batch_id]
+    if not folders:
+        return spark.createDataFrame([], LIPS)
+    logged = spark.read.schema(LIPS).parquet(*folders)
+    k = session.broadcast_if_small(keys, REPEATED_KEYS_BROADCAST_MAX_ROWS)
+    hits = logged.join(k, ["VBELN", "POSNR"], "left_semi")
+    return silver.dedup_delivery_items(hits)
 
 DAILY_KEYS = ("business_unit", "actual_delivery_date")
 
@@ -184,8 +159,7 @@ def daily_otif_counts(fact: DataFrame) -> DataFrame:
     )
 
 
-def _signed_counts(rows: DataFrame, static: Mapping[str, DataFrame], sign: int) -> DataFrame:
-    items = rows.where(F.col("_sign") == sign).drop("_sign")
+def _signed_counts(items: DataFrame, static: Mapping[str, DataFrame], sign: int) -> DataFrame:
     fact = gold.fact_with_checks({**static, "lips": items}, deduplicated=True)
     counts = daily_otif_counts(fact)
     return counts.select(
@@ -230,18 +204,29 @@ def run_daily_otif(
     batch; running again with the same ``work_dir`` continues from there.
     """
     counts_dir = os.path.join(work_dir, "counts")
+    survivors_dir = os.path.join(work_dir, "survivors")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if _committed_version(spark, counts_dir, batch_id) is not None:
             return
-        previous = latest_counts(spark, work_dir, before=batch_id)
-        delta = _signed_counts(batch, static, 1).unionByName(_signed_counts(batch, static, -1))
-        target = os.path.join(counts_dir, f"batch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
-        add_counts(previous, delta).write.mode("errorifexists").parquet(target)
+        batch = batch.persist()
+        try:
+            new = batch.select(*silver.LIPS_COLUMNS)
+            repeated = batch.where(F.col("_rows") > 1).select("VBELN", "POSNR")
+            old = earlier_survivors(spark, survivors_dir, batch_id, repeated)
+            if _committed_version(spark, survivors_dir, batch_id) is None:
+                target = os.path.join(survivors_dir, f"batch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+                new.write.mode("errorifexists").parquet(target)
+            previous = latest_counts(spark, work_dir, before=batch_id)
+            delta = _signed_counts(new, static, 1).unionByName(_signed_counts(old, static, -1))
+            target = os.path.join(counts_dir, f"batch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+            add_counts(previous, delta).write.mode("errorifexists").parquet(target)
+        finally:
+            batch.unpersist()
 
     query = (
-        signed_survivors(lips_stream(spark, source, pattern, max_files_per_trigger))
-        .writeStream.outputMode("append")
+        survivor_with_count(lips_stream(spark, source, pattern, max_files_per_trigger))
+        .writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
         .trigger(availableNow=True)
