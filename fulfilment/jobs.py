@@ -362,9 +362,7 @@ def source_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def exceptions_summary(spark: SparkSession, folder: str) -> DataFrame:
     s = _sources(spark, folder, FACT_INPUTS)
-    checked = gold.fact_with_checks(s)
-    exc = quality.dq_exceptions(s["lips"], checked)
-    return quality.exceptions_summary(exc, checked.select(*gold.FACT_COLUMNS))
+    return quality.exceptions_summary(s["lips"], gold.fact_with_checks(s), s["plant_business_unit"])
 
 
 def unit_of_measure_mismatch(spark: SparkSession, folder: str) -> DataFrame:

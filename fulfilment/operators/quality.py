@@ -87,16 +87,11 @@ def dropped_duplicate_rows(lips: DataFrame) -> DataFrame:
     ).select("delivery_id", "delivery_item_id", F.lit(DUPLICATE_ITEM).alias("reason"))
 
 
-def item_reasons(checked_fact: DataFrame) -> DataFrame:
-    """Reasons found on the surviving item of each key, one row each.
-
-    ``checked_fact`` is :func:`fulfilment.plans.gold.fact_with_checks`.
-    Only root causes are reported: a missing header suppresses the date and
-    type reasons, and an orphan line suppresses the order header reason.
-    """
+def _reason_candidates() -> list[Column]:
+    """One reason-or-NULL per rule, over the columns of the checked fact."""
     has_header = F.col("_has_header")
     matched = F.col("sales_order_id").isNotNull()
-    candidates: list[Column] = [
+    return [
         F.when(~has_header, F.lit(MISSING_DELIVERY_HEADER)),
         F.when(has_header & F.col("planned_delivery_date").isNull(), F.lit(MISSING_PLANNED_DATE)),
         F.when(has_header & ~F.col("_type_known"), F.lit(UNKNOWN_DELIVERY_TYPE)),
@@ -105,8 +100,17 @@ def item_reasons(checked_fact: DataFrame) -> DataFrame:
         F.when(~F.col("_material_known"), F.lit(UNKNOWN_MATERIAL)),
         F.when(~F.col("_unit_known"), F.lit(UNMAPPED_PLANT)),
     ]
+
+
+def item_reasons(checked_fact: DataFrame) -> DataFrame:
+    """Reasons found on the surviving item of each key, one row each.
+
+    ``checked_fact`` is :func:`fulfilment.plans.gold.fact_with_checks`.
+    Only root causes are reported: a missing header suppresses the date and
+    type reasons, and an orphan line suppresses the order header reason.
+    """
     return checked_fact.select(
-        "delivery_id", "delivery_item_id", F.explode(F.array_compact(F.array(*candidates))).alias("reason")
+        "delivery_id", "delivery_item_id", F.explode(F.array_compact(F.array(*_reason_candidates()))).alias("reason")
     )
 
 
@@ -119,19 +123,34 @@ def dq_exceptions(lips: DataFrame, checked_fact: DataFrame) -> DataFrame:
     return item_reasons(checked_fact).unionByName(dropped_duplicate_rows(lips))
 
 
-def exceptions_summary(exceptions: DataFrame, fact: DataFrame) -> DataFrame:
-    """Exception rows and distinct items per reason and business unit."""
-    units = fact.select(
-        F.col("delivery_id").alias("_d"), F.col("delivery_item_id").alias("_i"), "business_unit"
+def exceptions_summary(lips: DataFrame, checked_fact: DataFrame, plants: DataFrame) -> DataFrame:
+    """Exception rows and distinct items per reason and business unit.
+
+    Counts are taken without materialising the exception table: item
+    reasons carry their item's unit from the same fact row, and dropped
+    duplicates are counted per key from the lips aggregate, with the unit of
+    the key's surviving row (its plant, chosen by ``min_by`` over the
+    survivor order).  A key repeated millions of times is thus one row
+    before anything is joined or shuffled again.
+    """
+    per_item = checked_fact.select(
+        "business_unit",
+        F.explode(F.array_compact(F.array(*_reason_candidates()))).alias("reason"),
+    ).select("reason", "business_unit", F.lit(1).cast("bigint").alias("_rows"))
+    dup_keys = (
+        lips.groupBy("VBELN", "POSNR")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min_by("WERKS", silver.survivor_rank_key()).alias("_plant"),
+        )
+        .where(F.col("_n") > 1)
     )
-    e = exceptions.join(
-        units,
-        (exceptions["delivery_id"] == units["_d"]) & (exceptions["delivery_item_id"] == units["_i"]),
-        "left",
+    dups = silver.with_business_unit(dup_keys, plants, "_plant").select(
+        F.lit(DUPLICATE_ITEM).alias("reason"), "business_unit", (F.col("_n") - 1).alias("_rows")
     )
-    return e.groupBy("reason", "business_unit").agg(
-        F.count(F.lit(1)).alias("exception_rows"),
-        F.count_distinct("delivery_id", "delivery_item_id").alias("distinct_items"),
+    return per_item.unionByName(dups).groupBy("reason", "business_unit").agg(
+        F.sum("_rows").cast("bigint").alias("exception_rows"),
+        F.count(F.lit(1)).alias("distinct_items"),
     )
 
 

@@ -205,3 +205,20 @@ def test_source_keys_are_checked(spark, src):
     doubled = {**src, "vbak": src["vbak"].unionByName(src["vbak"])}
     with pytest.raises(gold.SourceKeyError):
         gold.check_source_keys(doubled)
+
+
+def test_exceptions_summary(src):
+    got = {
+        (r.reason, r.business_unit): (r.exception_rows, r.distinct_items)
+        for r in quality.exceptions_summary(src["lips"], gold.fact_with_checks(src), src["plant_business_unit"]).collect()
+    }
+    assert got == {
+        ("DUPLICATE_ITEM", "North"): (2, 1),
+        ("MISSING_ORDER_HEADER", "North"): (1, 1),
+        ("UNKNOWN_DELIVERY_TYPE", "North"): (1, 1),
+        ("MISSING_PLANNED_DATE", None): (1, 1),
+        ("UNMAPPED_PLANT", None): (2, 2),
+        ("MISSING_DELIVERY_HEADER", None): (1, 1),
+        ("ORPHAN_ORDER_LINE", None): (1, 1),
+        ("UNKNOWN_MATERIAL", None): (1, 1),
+    }
