@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fulfilment.schemas import FIXED_LOOKUP_MAX_ROWS
-from fulfilment.session import broadcast_if_small
+from fulfilment.session import broadcast_each_if_small, broadcast_if_small
 
 LIPS_COLUMNS = ("VBELN", "POSNR", "VGBEL", "VGPOS", "MATNR", "WERKS", "LGORT", "LFIMG", "MEINS")
 
@@ -136,10 +136,11 @@ def join_order_header(lines: DataFrame, vbak: DataFrame) -> DataFrame:
 def material_descriptions(mara: DataFrame) -> DataFrame:
     """``(material_id, material_description)`` ready to be joined; broadcast
     only when a bounded row count proves the master is small."""
-    return broadcast_if_small(
-        mara.select(F.col("MATNR").alias("_mat_id"), F.col("MAKTX").alias("material_description")),
-        MATERIAL_BROADCAST_MAX_ROWS,
-    )
+    return broadcast_if_small(_material_frame(mara), MATERIAL_BROADCAST_MAX_ROWS)
+
+
+def _material_frame(mara: DataFrame) -> DataFrame:
+    return mara.select(F.col("MATNR").alias("_mat_id"), F.col("MAKTX").alias("material_description"))
 
 
 def lookup_material(items: DataFrame, mara: DataFrame) -> DataFrame:
@@ -154,10 +155,11 @@ def lookup_material(items: DataFrame, mara: DataFrame) -> DataFrame:
 
 
 def delivery_type_labels(decode: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        decode.select(F.col("LFART").alias("_type_code"), F.col("DESCRIPTION").alias("_type_label")),
-        FIXED_LOOKUP_MAX_ROWS,
-    )
+    return broadcast_if_small(_label_frame(decode), FIXED_LOOKUP_MAX_ROWS)
+
+
+def _label_frame(decode: DataFrame) -> DataFrame:
+    return decode.select(F.col("LFART").alias("_type_code"), F.col("DESCRIPTION").alias("_type_label"))
 
 
 def decode_delivery_type(likp: DataFrame, decode: DataFrame) -> DataFrame:
@@ -176,10 +178,25 @@ def plant_units(plants: DataFrame) -> DataFrame:
     The fact and the warehouse dimension both take the business unit from
     here, so the two can never disagree.
     """
-    return broadcast_if_small(
-        plants.select(F.col("WERKS").alias("_unit_plant"), F.col("BUSINESS_UNIT").alias("business_unit")),
-        FIXED_LOOKUP_MAX_ROWS,
+    return broadcast_if_small(_unit_frame(plants), FIXED_LOOKUP_MAX_ROWS)
+
+
+def _unit_frame(plants: DataFrame) -> DataFrame:
+    return plants.select(F.col("WERKS").alias("_unit_plant"), F.col("BUSINESS_UNIT").alias("business_unit"))
+
+
+def fact_lookups(mara: DataFrame, decode: DataFrame, plants: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Material descriptions, delivery type labels and plant units for the
+    fact, each broadcast when its bounded row count allows; the three
+    counts run as one Spark job."""
+    out = broadcast_each_if_small(
+        {
+            "materials": (_material_frame(mara), MATERIAL_BROADCAST_MAX_ROWS),
+            "labels": (_label_frame(decode), FIXED_LOOKUP_MAX_ROWS),
+            "units": (_unit_frame(plants), FIXED_LOOKUP_MAX_ROWS),
+        }
     )
+    return out["materials"], out["labels"], out["units"]
 
 
 def with_business_unit(df: DataFrame, plants: DataFrame, plant_col: str = "plant") -> DataFrame:

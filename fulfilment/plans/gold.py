@@ -64,9 +64,9 @@ def fact_with_checks(
     base = silver.silver_with_header_flag(
         sources["lips"], sources["likp"], sources["vbap"], sources["vbak"], deduplicated
     )
-    mats = silver.material_descriptions(sources["mara"])
-    labels = silver.delivery_type_labels(sources["delivery_type_decode"])
-    units = silver.plant_units(sources["plant_business_unit"])
+    mats, labels, units = silver.fact_lookups(
+        sources["mara"], sources["delivery_type_decode"], sources["plant_business_unit"]
+    )
     df = (
         base.join(mats, base["material_id"] == mats["_mat_id"], "left")
         .join(labels, base["delivery_type_code"] == labels["_type_code"], "left")

@@ -6,6 +6,8 @@ import os
 import tempfile
 import uuid
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,3 +50,27 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def broadcast_each_if_small(frames: Mapping[str, tuple[DataFrame, int]]) -> dict[str, DataFrame]:
+    """:func:`broadcast_if_small` for several frames with one Spark job.
+
+    ``frames`` maps a name to ``(frame, max_rows)``.  The bounded counts of
+    all frames are taken together (each branch reads at most ``max_rows + 1``
+    rows), so checking three lookups costs one job instead of three.
+    """
+    names = list(frames)
+    if not names:
+        return {}
+    parts = [
+        df.limit(n + 1).select(F.lit(i).alias("_frame")) for i, (df, n) in enumerate(frames[k] for k in names)
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    counts = {r["_frame"]: r["rows"] for r in stacked.groupBy("_frame").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    out = {}
+    for i, name in enumerate(names):
+        df, n = frames[name]
+        out[name] = F.broadcast(df) if counts.get(i, 0) <= n else df
+    return out

@@ -11,6 +11,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fulfilment.schemas import ALL_SCHEMAS
+
 TRANSACTION_TABLES = ("vbak", "vbap", "likp", "lips")
 MASTER_TABLES = ("mara", "mard")
 LOOKUP_TABLES = ("plant_business_unit", "delivery_type_decode")
@@ -19,8 +21,18 @@ ALL_TABLES = TRANSACTION_TABLES + MASTER_TABLES + LOOKUP_TABLES + GRANT_TABLES
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    """Read one table ``<folder>/<name>.parquet``.
+
+    Source tables are read with their fixed schema, so no file footer is
+    opened while the plan is built and a file whose columns drift from the
+    schema fails instead of silently changing types.  Other tables are read
+    with the schema stored in their files.
+    """
+    path = os.path.join(folder, f"{name}.parquet")
+    schema = ALL_SCHEMAS.get(name)
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def load_sources(spark: SparkSession, folder: str, names: Iterable[str] = ALL_TABLES) -> dict[str, DataFrame]:
