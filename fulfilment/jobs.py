@@ -276,6 +276,21 @@ def kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.kpi_scorecard(fact(spark, folder))
 
 
+def kpi_scorecard_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard by business unit and calendar week (Monday start)."""
+    return kpis.kpi_scorecard(fact(spark, folder), "week")
+
+
+def fill_rate_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill rate per customer, next to the customer OTIF report."""
+    return kpis.kpi_fill_rate(fact(spark, folder), ["customer_id"])
+
+
+def otif_by_plant_month(spark: SparkSession, folder: str) -> DataFrame:
+    """OTIF per shipping plant and month of actual delivery."""
+    return reports.otif_by_plant_month(fact(spark, folder))
+
+
 def order_line_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.order_line_fulfilment(fact(spark, folder))
 

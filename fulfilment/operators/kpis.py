@@ -136,19 +136,35 @@ def kpi_lead_time(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def kpi_scorecard(fact: DataFrame) -> DataFrame:
-    """OTIF, fill rate and lead time by business unit and month of actual
+PERIOD_COLUMNS = {"day": "day", "week": "week_start", "month": "month"}
+
+
+def period_start(d: Column | str, period: str) -> Column:
+    """The first day of the ``day``, ``week`` (Monday) or ``month`` holding ``d``."""
+    c = F.col(d) if isinstance(d, str) else d
+    if period == "day":
+        return c
+    if period in ("week", "month"):
+        return F.trunc(c, period)
+    raise ValueError(f"unknown period {period!r}")
+
+
+def kpi_scorecard(fact: DataFrame, period: str = "month") -> DataFrame:
+    """OTIF, fill rate and lead time by business unit and period of actual
     delivery, with unit subtotals (level 1) and a grand total (level 3).
 
+    ``period`` is ``day``, ``week`` (starting Monday, column ``week_start``)
+    or ``month`` (the first day, column ``month``).
+
     Item measures and line measures are rolled up separately - a line sits
     in the group of its latest item - and the two small results are joined
     on the group key, NULL matching NULL.
     """
-    items = fact.where(F.col("actual_delivery_date").isNotNull()).withColumn(
-        "month", F.trunc("actual_delivery_date", "month")
-    )
+    start = period_start("actual_delivery_date", period)
+    p = PERIOD_COLUMNS[period]
+    items = fact.where(F.col("actual_delivery_date").isNotNull()).withColumn(p, start)
     e = _eligible()
-    item_roll = items.rollup("business_unit", "month").agg(
+    item_roll = items.rollup("business_unit", p).agg(
         F.grouping_id().cast("int").alias("grouping_level"),
         F.count_if(e).alias("eligible_items"),
         F.count_if(e & F.col("is_otif")).alias("otif_items"),
@@ -156,25 +172,25 @@ def kpi_scorecard(fact: DataFrame) -> DataFrame:
         F.avg("lead_time_days").alias("lead_time_avg"),
     )
     line_roll = (
-        fill_rate_lines(items, ["business_unit", "month"])
-        .rollup("business_unit", "month")
+        fill_rate_lines(items, ["business_unit", p])
+        .rollup("business_unit", p)
         .agg(
             F.grouping_id().cast("int").alias("_lvl"),
             F.sum("_filled").cast(SUM_QTY).alias("filled_quantity"),
             F.sum("_ordered").cast(SUM_QTY).alias("ordered_quantity"),
         )
-        .withColumnsRenamed({"business_unit": "_bu", "month": "_month"})
+        .withColumnsRenamed({"business_unit": "_bu", p: "_period"})
     )
     joined = item_roll.join(
         line_roll,
         item_roll["business_unit"].eqNullSafe(line_roll["_bu"])
-        & item_roll["month"].eqNullSafe(line_roll["_month"])
+        & item_roll[p].eqNullSafe(line_roll["_period"])
         & (item_roll["grouping_level"] == line_roll["_lvl"]),
         "left",
     )
     return joined.select(
         "business_unit",
-        "month",
+        p,
         "grouping_level",
         "eligible_items",
         "otif_items",

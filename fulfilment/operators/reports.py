@@ -172,6 +172,15 @@ def otif_by_customer_month(fact: DataFrame) -> DataFrame:
     return kpis.kpi_otif(rows, ["customer_id", "month"])
 
 
+def otif_by_plant_month(fact: DataFrame) -> DataFrame:
+    """Site-level service: OTIF per plant and month of actual delivery, with
+    the plant's unit carried along (it never splits a plant's group)."""
+    rows = fact.where(F.col("actual_delivery_date").isNotNull()).withColumn(
+        "month", F.trunc("actual_delivery_date", "month")
+    )
+    return kpis.kpi_otif(rows, ["plant", "business_unit", "month"])
+
+
 def _ranked(df: DataFrame, order: Sequence[F.Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based ``rank`` column.
 

@@ -222,3 +222,21 @@ def test_exceptions_summary(src):
         ("ORPHAN_ORDER_LINE", None): (1, 1),
         ("UNKNOWN_MATERIAL", None): (1, 1),
     }
+
+
+@pytest.mark.parametrize("period, column", [("day", "day"), ("week", "week_start"), ("month", "month")])
+def test_scorecard_periods(fact, period, column):
+    card = kpis.kpi_scorecard(fact, period)
+    assert card.columns[1] == column
+    total = [r for r in card.collect() if r.grouping_level == 3]
+    assert len(total) == 1 and total[0].eligible_items == 3
+
+
+def test_scorecard_week_starts_on_monday(fact):
+    weeks = {r.week_start for r in kpis.kpi_scorecard(fact, "week").collect() if r.week_start is not None}
+    assert weeks and all(w.weekday() == 0 for w in weeks)
+
+
+def test_unknown_period_is_rejected(fact):
+    with pytest.raises(ValueError):
+        kpis.kpi_scorecard(fact, "quarter")
