@@ -44,6 +44,22 @@ from fulfilment.schemas import LIPS
 RANKED = ("VGBEL", "VGPOS", "MATNR", "WERKS", "LGORT", "MEINS")
 
 
+# State of one row per item key outgrows executor memory on large streams,
+# so the keyed state lives in RocksDB on local disk, with its changes
+# checkpointed to shared storage.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+HEAP_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Switch the session's state store to RocksDB unless another store than
+    the in-memory default is configured.  A query restarted from an existing
+    checkpoint keeps the store recorded there."""
+    if spark.conf.get(PROVIDER_CONF, HEAP_PROVIDER) == HEAP_PROVIDER:
+        spark.conf.set(PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def lips_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivery item files matching ``pattern`` in ``folder``, as a stream."""
     reader = spark.readStream.schema(LIPS).option("pathGlobFilter", pattern)
@@ -87,6 +103,7 @@ def run_item_dedup(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.select("row.*").write.mode("append").parquet(changes)
 
+    use_disk_state_store(spark)
     query = (
         survivor_aggregate(lips_stream(spark, source, pattern, max_files_per_trigger))
         .writeStream.outputMode("update")
@@ -224,6 +241,7 @@ def run_daily_otif(
         finally:
             batch.unpersist()
 
+    use_disk_state_store(spark)
     query = (
         survivor_with_count(lips_stream(spark, source, pattern, max_files_per_trigger))
         .writeStream.outputMode("update")
