@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fulfilment.functions import rules
@@ -156,39 +156,54 @@ def kpi_scorecard(fact: DataFrame, period: str = "month") -> DataFrame:
     ``period`` is ``day``, ``week`` (starting Monday, column ``week_start``)
     or ``month`` (the first day, column ``month``).
 
-    Item measures and line measures are rolled up separately - a line sits
-    in the group of its latest item - and the two small results are joined
-    on the group key, NULL matching NULL.
+    One pass over the fact, ending in a single rollup:
+
+    1. items are aggregated per (unit, period, order line), giving the item
+       measures and partial line sums at once; items without an order line
+       share one row per (unit, period);
+    2. a window over each order line (a handful of rows) totals the line and
+       marks the row holding its latest counted item as the line's owner, so
+       a line counts once, in the group of its latest item;
+    3. one rollup sums the item measures and the owned line measures.
     """
     start = period_start("actual_delivery_date", period)
     p = PERIOD_COLUMNS[period]
     items = fact.where(F.col("actual_delivery_date").isNotNull()).withColumn(p, start)
     e = _eligible()
-    item_roll = items.rollup("business_unit", p).agg(
-        F.grouping_id().cast("int").alias("grouping_level"),
-        F.count_if(e).alias("eligible_items"),
-        F.count_if(e & F.col("is_otif")).alias("otif_items"),
-        F.count("lead_time_days").alias("lead_time_items"),
-        F.avg("lead_time_days").alias("lead_time_avg"),
+    counted = (
+        (F.col("delivery_status") == rules.DELIVERED)
+        & F.col("sales_order_id").isNotNull()
+        & F.col("order_quantity").isNotNull()
+        & F.col("delivered_quantity").isNotNull()
+    )
+    latest = F.struct("actual_delivery_date", "delivery_id", "delivery_item_id")
+    per_line = items.groupBy("business_unit", p, "sales_order_id", "sales_order_item_id").agg(
+        F.count_if(e).alias("_eligible"),
+        F.count_if(e & F.col("is_otif")).alias("_otif"),
+        F.count("lead_time_days").alias("_lt_items"),
+        F.sum("lead_time_days").alias("_lt_sum"),
+        F.sum(F.when(counted, F.col("delivered_quantity"))).alias("_delivered"),
+        F.max(F.when(counted, F.col("order_quantity"))).alias("_ordered"),
+        F.max(F.when(counted, latest)).alias("_latest"),
     )
-    line_roll = (
-        fill_rate_lines(items, ["business_unit", p])
-        .rollup("business_unit", p)
-        .agg(
-            F.grouping_id().cast("int").alias("_lvl"),
-            F.sum("_filled").cast(SUM_QTY).alias("filled_quantity"),
-            F.sum("_ordered").cast(SUM_QTY).alias("ordered_quantity"),
-        )
-        .withColumnsRenamed({"business_unit": "_bu", p: "_period"})
+    line = Window.partitionBy("sales_order_id", "sales_order_item_id")
+    owned = per_line.select(
+        "*",
+        (F.col("_latest") == F.max("_latest").over(line)).alias("_owner"),
+        F.least(F.sum("_delivered").over(line), F.max("_ordered").over(line).cast(SUM_QTY)).alias("_line_filled"),
+        F.max("_ordered").over(line).alias("_line_ordered"),
     )
-    joined = item_roll.join(
-        line_roll,
-        item_roll["business_unit"].eqNullSafe(line_roll["_bu"])
-        & item_roll[p].eqNullSafe(line_roll["_period"])
-        & (item_roll["grouping_level"] == line_roll["_lvl"]),
-        "left",
+    owner = F.coalesce(F.col("_owner"), F.lit(False))
+    agg = owned.rollup("business_unit", p).agg(
+        F.grouping_id().cast("int").alias("grouping_level"),
+        F.sum("_eligible").cast("bigint").alias("eligible_items"),
+        F.sum("_otif").cast("bigint").alias("otif_items"),
+        F.sum("_lt_items").cast("bigint").alias("lead_time_items"),
+        F.try_divide(F.sum("_lt_sum").cast("double"), F.sum("_lt_items").cast("double")).alias("lead_time_avg"),
+        F.sum(F.when(owner, F.col("_line_filled"))).cast(SUM_QTY).alias("filled_quantity"),
+        F.sum(F.when(owner, F.col("_line_ordered"))).cast(SUM_QTY).alias("ordered_quantity"),
     )
-    return joined.select(
+    return agg.select(
         "business_unit",
         p,
         "grouping_level",
@@ -239,8 +254,6 @@ def lead_time_distribution(fact: DataFrame) -> DataFrame:
     The total comes from a global window over the already aggregated
     histogram, which has one row per distinct day value only.
     """
-    from pyspark.sql import Window
-
     hist = (
         fact.where(F.col("lead_time_days").isNotNull())
         .groupBy("lead_time_days")
