@@ -219,13 +219,13 @@ def otif_by_delivery_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def otif_by_material_group(spark: SparkSession, folder: str) -> DataFrame:
-    f = reports.with_material_group(fact(spark, folder), _t(spark, folder, "mara"))
-    return kpis.kpi_otif(f, ["material_group"])
+    """OTIF per material group, taken in the fact's own material lookup."""
+    return kpis.kpi_otif(gold.fact_with_checks(_sources(spark, folder, FACT_INPUTS)), ["material_group"])
 
 
 def otif_by_order_type(spark: SparkSession, folder: str) -> DataFrame:
-    f = reports.with_order_type(fact(spark, folder), _t(spark, folder, "vbak"))
-    return kpis.kpi_otif(f, ["order_type"])
+    """OTIF per sales order type, taken in the fact's own order header join."""
+    return kpis.kpi_otif(gold.fact_with_checks(_sources(spark, folder, FACT_INPUTS)), ["order_type"])
 
 
 def otif_by_plant_location(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,9 +115,10 @@ def week_start(d: F.Column | str) -> F.Column:
 def otif_weekly_trend(fact: DataFrame) -> DataFrame:
     """Weekly OTIF per unit and the change from the previous calendar week.
 
-    The previous week is found by a join of the small weekly table with
-    itself on (unit, week - 7 days), so a missing week yields NULL instead
-    of comparing with an older one.
+    The previous week's rate comes from a window over each unit's weekly
+    rows (one row per week, bounded by the calendar): the preceding row
+    counts only when it is exactly seven days earlier, so a missing week
+    yields NULL instead of comparing with an older one.
     """
     weekly = (
         fact.where(F.col("actual_delivery_date").isNotNull())
@@ -125,19 +126,12 @@ def otif_weekly_trend(fact: DataFrame) -> DataFrame:
         .transform(lambda df: kpis.kpi_otif(df, ["business_unit", "week_start"]))
         .select("business_unit", "week_start", "eligible_items", "otif_items", "otif_pct")
     )
-    prev = weekly.select(
-        F.col("business_unit").alias("_p_bu"),
-        F.date_add("week_start", 7).alias("_p_week"),
-        F.col("otif_pct").alias("_p_pct"),
-    )
-    j = weekly.join(
-        prev,
-        weekly["business_unit"].eqNullSafe(prev["_p_bu"]) & (weekly["week_start"] == prev["_p_week"]),
-        "left",
-    )
-    return j.select(
+    w = Window.partitionBy("business_unit").orderBy("week_start")
+    prev_week = F.lag("week_start").over(w)
+    prev_pct = F.when(prev_week == F.date_sub("week_start", 7), F.lag("otif_pct").over(w))
+    return weekly.select(
         "business_unit", "week_start", "eligible_items", "otif_items", "otif_pct",
-        (F.col("otif_pct") - F.col("_p_pct")).alias("otif_pct_change"),
+        (F.col("otif_pct") - prev_pct).alias("otif_pct_change"),
     )
 
 

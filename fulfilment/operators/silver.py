@@ -121,6 +121,7 @@ def order_headers(vbak: DataFrame) -> DataFrame:
         F.col("VBELN").alias("_ord_vbeln"),
         F.col("KUNNR").alias("customer_id"),
         F.col("ERDAT").alias("order_date"),
+        F.col("AUART").alias("order_type"),
     )
 
 
@@ -140,7 +141,11 @@ def material_descriptions(mara: DataFrame) -> DataFrame:
 
 
 def _material_frame(mara: DataFrame) -> DataFrame:
-    return mara.select(F.col("MATNR").alias("_mat_id"), F.col("MAKTX").alias("material_description"))
+    return mara.select(
+        F.col("MATNR").alias("_mat_id"),
+        F.col("MAKTX").alias("material_description"),
+        F.col("MATKL").alias("material_group"),
+    )
 
 
 def lookup_material(items: DataFrame, mara: DataFrame) -> DataFrame:
@@ -218,8 +223,9 @@ def lookup_business_unit(items: DataFrame, plants: DataFrame) -> DataFrame:
 def silver_with_header_flag(
     lips: DataFrame, likp: DataFrame, vbap: DataFrame, vbak: DataFrame, deduplicated: bool = False
 ) -> DataFrame:
-    """The silver columns plus ``_has_header`` (likp has the delivery) and
-    ``_has_order_header`` (the matched order line's order is in vbak).
+    """The silver columns plus the order type, ``_has_header`` (likp has the
+    delivery) and ``_has_order_header`` (the matched order line's order is
+    in vbak).
 
     Join order: the order line is joined to its order header first (both
     keyed by order number, narrow rows), then the items are matched to that
@@ -256,6 +262,7 @@ def silver_with_header_flag(
         "order_quantity",
         "customer_id",
         "order_date",
+        "order_type",
         F.coalesce(F.col("_has_header"), F.lit(False)).alias("_has_header"),
         F.col("_ord_vbeln").isNotNull().alias("_has_order_header"),
     )

@@ -47,9 +47,11 @@ FACT_COLUMNS = (
 def fact_with_checks(
     sources: Mapping[str, DataFrame], tolerance_hours: int = 24, deduplicated: bool = False
 ) -> DataFrame:
-    """The fact columns plus the join outcomes the exception rules need:
-    ``_has_header``, ``_has_order_header``, ``_type_known``,
-    ``_material_known`` and ``_unit_known``.
+    """The fact columns plus the join outcomes the exception rules need
+    (``_has_header``, ``_has_order_header``, ``_type_known``,
+    ``_material_known`` and ``_unit_known``) and two grouping attributes
+    the joins already reach, ``order_type`` and ``material_group``; Spark
+    drops whichever of them a query does not use.
 
     Building both from one frame means one pass over the joins when the
     fact and the exception table are refreshed together.
@@ -103,6 +105,8 @@ def fact_with_checks(
         F.col("_type_code").isNotNull().alias("_type_known"),
         F.col("_mat_id").isNotNull().alias("_material_known"),
         F.col("business_unit").isNotNull().alias("_unit_known"),
+        "order_type",
+        "material_group",
     )
 
 
