@@ -179,15 +179,25 @@ def _profile_row(table: str, check: str, checked: Column, failed: Column) -> lis
     ]
 
 
-def _key_unique(df: DataFrame, table: str, keys: tuple[str, ...]) -> DataFrame:
-    """rows - distinct keys, with a NULL key part counted as a value."""
-    return df.agg(
-        *_profile_row(
-            table,
-            "key_unique",
-            F.count(F.lit(1)),
-            F.count(F.lit(1)) - F.count_distinct(F.struct(*keys)),
-        )
+def _table_checks(df: DataFrame, table: str, keys: tuple[str, ...], not_null: tuple[str, ...] = ()) -> DataFrame:
+    """The key-uniqueness check and the not-null checks of one table, from
+    a single aggregate over it, as one row per check.
+
+    Key uniqueness counts rows minus distinct keys, a NULL key part counting
+    as a value.
+    """
+    agg = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct(F.struct(*keys)).alias("_keys"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(not_null)],
+    )
+    rows = [F.struct(F.lit("key_unique").alias("c"), (F.col("_rows") - F.col("_keys")).alias("f"))]
+    rows += [F.struct(F.lit("not_null").alias("c"), F.col(f"_null_{i}").alias("f")) for i in range(len(not_null))]
+    return agg.select(F.col("_rows"), F.explode(F.array(*rows)).alias("_r")).select(
+        F.lit(table).alias("table_name"),
+        F.col("_r.c").alias("check_name"),
+        F.col("_rows").alias("rows_checked"),
+        F.col("_r.f").alias("rows_failed"),
     )
 
 
@@ -214,23 +224,18 @@ def _reference(df: DataFrame, table: str, check: str, cols: tuple[str, ...], tar
 def source_quality_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One row per not-null, unique-key and reference check of the sources.
 
-    Each check is one aggregate job; the small results are stacked with
-    ``unionByName``.
+    The key and not-null checks of a table share one aggregate over it; each
+    reference check is an outer join with the target's distinct keys.  The
+    one-row results are stacked with ``unionByName``.
     """
     s = sources
     checks = [
-        _key_unique(s["vbak"], "vbak", ("VBELN",)),
-        _key_unique(s["vbap"], "vbap", ("VBELN", "POSNR")),
-        _key_unique(s["likp"], "likp", ("VBELN",)),
-        _key_unique(s["lips"], "lips", ("VBELN", "POSNR")),
-        _key_unique(s["mara"], "mara", ("MATNR",)),
-        _key_unique(s["mard"], "mard", ("MATNR", "WERKS", "LGORT")),
-        _not_null(s["vbak"], "vbak", "ERDAT"),
-        _not_null(s["vbak"], "vbak", "KUNNR"),
-        _not_null(s["likp"], "likp", "LFDAT"),
-        _not_null(s["lips"], "lips", "LFIMG"),
-        _not_null(s["vbap"], "vbap", "KWMENG"),
-        _not_null(s["mara"], "mara", "MAKTX"),
+        _table_checks(s["vbak"], "vbak", ("VBELN",), ("ERDAT", "KUNNR")),
+        _table_checks(s["vbap"], "vbap", ("VBELN", "POSNR"), ("KWMENG",)),
+        _table_checks(s["likp"], "likp", ("VBELN",), ("LFDAT",)),
+        _table_checks(s["lips"], "lips", ("VBELN", "POSNR"), ("LFIMG",)),
+        _table_checks(s["mara"], "mara", ("MATNR",), ("MAKTX",)),
+        _table_checks(s["mard"], "mard", ("MATNR", "WERKS", "LGORT")),
         _not_null(s["plant_business_unit"], "plant_business_unit", "BUSINESS_UNIT"),
         _reference(s["vbap"], "vbap", "fk_order", ("VBELN",), s["vbak"], ("VBELN",)),
         _reference(s["vbap"], "vbap", "fk_material", ("MATNR",), s["mara"], ("MATNR",)),
