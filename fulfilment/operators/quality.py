@@ -301,8 +301,14 @@ def delivery_before_order(fact: DataFrame) -> DataFrame:
 
 
 def empty_deliveries(likp: DataFrame, lips: DataFrame) -> DataFrame:
-    """Delivery headers without any delivery item."""
-    items = lips.select(F.col("VBELN").alias("_v"))
+    """Delivery headers without any delivery item.
+
+    The items are reduced to their distinct delivery numbers first: the
+    aggregate combines map-side, so a delivery with a huge share of all
+    items crosses the network once per task instead of landing whole in
+    the one join task that holds its key.
+    """
+    items = lips.select(F.col("VBELN").alias("_v")).distinct()
     return likp.join(items, likp["VBELN"] == items["_v"], "left_anti").select(
         F.col("VBELN").alias("delivery_id"),
         F.col("LFART").alias("delivery_type_code"),

@@ -240,8 +240,13 @@ def stock_by_material_group(mard: DataFrame, mara: DataFrame, plants: DataFrame)
 
 def open_order_lines(vbap: DataFrame, vbak: DataFrame, lips: DataFrame) -> DataFrame:
     """Order lines that no delivery item (duplicates included) ships, with
-    their customer and order date."""
-    refs = lips.select(F.col("VGBEL").alias("_o"), F.col("VGPOS").alias("_p"))
+    their customer and order date.
+
+    The referenced lines are made distinct before the anti join, so an
+    order line shipped by very many items is combined map-side rather than
+    sent whole to one join task.
+    """
+    refs = lips.select(F.col("VGBEL").alias("_o"), F.col("VGPOS").alias("_p")).distinct()
     open_lines = vbap.join(refs, (vbap["VBELN"] == refs["_o"]) & (vbap["POSNR"] == refs["_p"]), "left_anti")
     heads = silver.order_headers(vbak)
     return open_lines.join(heads, open_lines["VBELN"] == heads["_ord_vbeln"], "left").select(
