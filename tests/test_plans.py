@@ -34,3 +34,20 @@ def test_scan_reads_only_needed_columns(spark, root):
     p = plan(df)
     assert "ReadSchema: struct<ERDAT:date,AUART:string>" in p or "struct<ERDAT:date,AUART:string>" in p
     assert "KUNNR" not in p
+
+
+@pytest.mark.parametrize("name", ["empty_deliveries", "open_order_lines"])
+def test_anti_join_side_is_combined_before_the_shuffle(spark, root, name):
+    """With no broadcast, the delivery items on the right of the anti join
+    reach the shuffle only after a partial aggregate on the join key, so a
+    key shared by very many items is not sent whole to one task."""
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        p = plan(getattr(jobs, name)(spark, os.path.join(root, "sf0.001")))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert "SortMergeJoin" in p and "LeftAnti" in p, p
+    assert "partial_" in p or p.count("HashAggregate") >= 2, p
