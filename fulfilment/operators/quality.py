@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fulfilment import session
 from fulfilment.operators import silver
 
 DUPLICATE_ITEM = "DUPLICATE_ITEM"
@@ -205,30 +206,73 @@ def _not_null(df: DataFrame, table: str, column: str) -> DataFrame:
     return df.agg(*_profile_row(table, "not_null", F.count(F.lit(1)), F.count_if(F.col(column).isNull())))
 
 
-def _reference(df: DataFrame, table: str, check: str, cols: tuple[str, ...], target: DataFrame, target_cols: tuple[str, ...]) -> DataFrame:
+# Reference targets with at most this many rows are shipped to every
+# executor as distinct keys; larger ones are joined by a shuffle.
+REFERENCE_BROADCAST_MAX_ROWS = 500_000
+
+
+def _reference(
+    df: DataFrame,
+    table: str,
+    check: str,
+    cols: tuple[str, ...],
+    target: DataFrame,
+    target_cols: tuple[str, ...],
+    small_target: bool,
+) -> DataFrame:
     """Rows whose reference is NULL or has no exact match in ``target``.
 
-    The target keys are reduced to distinct values before the join, so a
-    repeated key there never multiplies rows; the left join keeps every row.
+    The target keys are made distinct, so a repeated key never multiplies
+    rows.  A target proven small (``small_target``) is broadcast and the
+    checked rows never cross the network.  Otherwise the checked rows are
+    first counted per reference value, which combines map-side, so a value
+    on a huge share of the rows is shuffled once per task rather than
+    landing whole in one join task.  Failed rows are those whose value has
+    no match.
     """
     t = target.select(*[F.col(c).alias(f"_t{i}") for i, c in enumerate(target_cols)]).distinct()
     t = t.withColumn("_hit", F.lit(True))
+    if small_target:
+        refs, t = df.select(*cols, F.lit(1).cast("bigint").alias("_n")), F.broadcast(t)
+    else:
+        refs = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     cond = None
     for i, c in enumerate(cols):
-        part = df[c] == t[f"_t{i}"]
+        part = refs[c] == t[f"_t{i}"]
         cond = part if cond is None else cond & part
-    joined = df.select(*cols).join(t, cond, "left")
-    return joined.agg(*_profile_row(table, check, F.count(F.lit(1)), F.count_if(F.col("_hit").isNull())))
+    joined = refs.join(t, cond, "left")
+    zero = F.lit(0).cast("bigint")
+    checked = F.coalesce(F.sum("_n"), zero)
+    failed = F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), zero)
+    return joined.agg(*_profile_row(table, check, checked, failed))
+
+
+# Reference checks: (checked table, check, its columns, target table, target columns).
+REFERENCE_CHECKS = (
+    ("vbap", "fk_order", ("VBELN",), "vbak", ("VBELN",)),
+    ("vbap", "fk_material", ("MATNR",), "mara", ("MATNR",)),
+    ("lips", "fk_material", ("MATNR",), "mara", ("MATNR",)),
+    ("mard", "fk_material", ("MATNR",), "mara", ("MATNR",)),
+    ("lips", "fk_delivery", ("VBELN",), "likp", ("VBELN",)),
+    ("lips", "fk_order_line", ("VGBEL", "VGPOS"), "vbap", ("VBELN", "POSNR")),
+    ("lips", "fk_plant", ("WERKS",), "plant_business_unit", ("WERKS",)),
+    ("mard", "fk_plant", ("WERKS",), "plant_business_unit", ("WERKS",)),
+    ("likp", "fk_delivery_type", ("LFART",), "delivery_type_decode", ("LFART",)),
+)
 
 
 def source_quality_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One row per not-null, unique-key and reference check of the sources.
 
-    The key and not-null checks of a table share one aggregate over it; each
-    reference check is an outer join with the target's distinct keys.  The
-    one-row results are stacked with ``unionByName``.
+    The key and not-null checks of a table share one aggregate over it.
+    The sizes of all reference targets are bounded in one small job, and
+    each reference check then joins with the target's distinct keys,
+    broadcast when the target is small.  The one-row results are stacked
+    with ``unionByName``.
     """
     s = sources
+    targets = {tgt: (s[tgt].select(*tcols), REFERENCE_BROADCAST_MAX_ROWS) for _, _, _, tgt, tcols in REFERENCE_CHECKS}
+    small = session.within_rows(targets)
     checks = [
         _table_checks(s["vbak"], "vbak", ("VBELN",), ("ERDAT", "KUNNR")),
         _table_checks(s["vbap"], "vbap", ("VBELN", "POSNR"), ("KWMENG",)),
@@ -237,15 +281,10 @@ def source_quality_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
         _table_checks(s["mara"], "mara", ("MATNR",), ("MAKTX",)),
         _table_checks(s["mard"], "mard", ("MATNR", "WERKS", "LGORT")),
         _not_null(s["plant_business_unit"], "plant_business_unit", "BUSINESS_UNIT"),
-        _reference(s["vbap"], "vbap", "fk_order", ("VBELN",), s["vbak"], ("VBELN",)),
-        _reference(s["vbap"], "vbap", "fk_material", ("MATNR",), s["mara"], ("MATNR",)),
-        _reference(s["lips"], "lips", "fk_material", ("MATNR",), s["mara"], ("MATNR",)),
-        _reference(s["mard"], "mard", "fk_material", ("MATNR",), s["mara"], ("MATNR",)),
-        _reference(s["lips"], "lips", "fk_delivery", ("VBELN",), s["likp"], ("VBELN",)),
-        _reference(s["lips"], "lips", "fk_order_line", ("VGBEL", "VGPOS"), s["vbap"], ("VBELN", "POSNR")),
-        _reference(s["lips"], "lips", "fk_plant", ("WERKS",), s["plant_business_unit"], ("WERKS",)),
-        _reference(s["mard"], "mard", "fk_plant", ("WERKS",), s["plant_business_unit"], ("WERKS",)),
-        _reference(s["likp"], "likp", "fk_delivery_type", ("LFART",), s["delivery_type_decode"], ("LFART",)),
+    ]
+    checks += [
+        _reference(s[src], src, check, cols, s[tgt], tcols, small[tgt])
+        for src, check, cols, tgt, tcols in REFERENCE_CHECKS
     ]
     out = checks[0]
     for c in checks[1:]:

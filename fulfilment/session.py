@@ -52,12 +52,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def broadcast_each_if_small(frames: Mapping[str, tuple[DataFrame, int]]) -> dict[str, DataFrame]:
-    """:func:`broadcast_if_small` for several frames with one Spark job.
+def within_rows(frames: Mapping[str, tuple[DataFrame, int]]) -> dict[str, bool]:
+    """Whether each frame has at most its bound of rows, with one Spark job.
 
     ``frames`` maps a name to ``(frame, max_rows)``.  The bounded counts of
-    all frames are taken together (each branch reads at most ``max_rows + 1``
-    rows), so checking three lookups costs one job instead of three.
+    all frames are taken together and each branch reads at most
+    ``max_rows + 1`` rows, so the check costs one small job however large
+    the frames are.
     """
     names = list(frames)
     if not names:
@@ -69,8 +70,13 @@ def broadcast_each_if_small(frames: Mapping[str, tuple[DataFrame, int]]) -> dict
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
     counts = {r["_frame"]: r["rows"] for r in stacked.groupBy("_frame").agg(F.count(F.lit(1)).alias("rows")).collect()}
-    out = {}
-    for i, name in enumerate(names):
-        df, n = frames[name]
-        out[name] = F.broadcast(df) if counts.get(i, 0) <= n else df
-    return out
+    return {name: counts.get(i, 0) <= frames[name][1] for i, name in enumerate(names)}
+
+
+def broadcast_each_if_small(frames: Mapping[str, tuple[DataFrame, int]]) -> dict[str, DataFrame]:
+    """:func:`broadcast_if_small` for several frames with one Spark job.
+
+    ``frames`` maps a name to ``(frame, max_rows)``; see :func:`within_rows`.
+    """
+    small = within_rows(frames)
+    return {name: F.broadcast(df) if small[name] else df for name, (df, _) in frames.items()}

@@ -27,3 +27,12 @@ def con(folder):
 def test_matches_reference_sql(spark, folder, con, name):
     df = getattr(jobs, name)(spark, folder)
     assert_same_rows(df, con, reference_sql(name))
+
+
+def test_profile_matches_when_no_reference_target_is_broadcast(spark, folder, con, monkeypatch):
+    """With every target treated as large, the reference checks count rows
+    per value and join by a shuffle; the profile must not change."""
+    from fulfilment.operators import quality
+
+    monkeypatch.setattr(quality, "REFERENCE_BROADCAST_MAX_ROWS", 0)
+    assert_same_rows(jobs.source_quality_profile(spark, folder), con, reference_sql("source_quality_profile"))
