@@ -10,7 +10,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fulfilment.operators import quality, reports, silver
+from fulfilment.operators import kpis, quality, reports, silver
+from fulfilment.plans import gold
 from fulfilment.schemas import LIKP, LIPS
 from fulfilment.sources.tables import read_table
 
@@ -24,7 +25,8 @@ EMPTY = "HOTDLV0003"
 @pytest.fixture(scope="module")
 def tables(spark, root):
     folder = os.path.join(root, "sf0.001")
-    return {t: read_table(spark, folder, t) for t in ("lips", "likp", "vbap", "vbak")}
+    names = ("lips", "likp", "vbap", "vbak", "mara", "delivery_type_decode", "plant_business_unit")
+    return {t: read_table(spark, folder, t) for t in names}
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +88,18 @@ def test_open_order_lines_with_a_hot_order_line(tables, hot, open_line):
     got = {tuple(r[c] for c in cols) for r in reports.open_order_lines(tables["vbap"], tables["vbak"], lips).collect()}
     assert key in base
     assert got == base - {key}
+
+
+def test_fact_keeps_one_row_per_item_with_hot_keys(tables, hot):
+    """The hot item, the wide delivery and the shared order line neither
+    drop nor repeat fact rows, and the wide delivery's items count as in
+    transit."""
+    lips, likp = hot
+    base = gold.fact_delivery_item(tables)
+    fact = gold.fact_delivery_item({**tables, "lips": lips, "likp": likp})
+    n = base.count()
+    assert fact.count() == n + 1 + WIDE_ITEMS
+    assert fact.select("delivery_id", "delivery_item_id").distinct().count() == n + 1 + WIDE_ITEMS
+    wide = fact.where(F.col("delivery_id") == WIDE).groupBy("delivery_status").count().collect()
+    assert [(r["delivery_status"], r["count"]) for r in wide] == [("in_transit", WIDE_ITEMS)]
+    assert kpis.kpi_otif(fact).collect() == kpis.kpi_otif(base).collect()
