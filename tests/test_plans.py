@@ -1,7 +1,9 @@
 """Physical plans of the main jobs: no Python evaluation, no Cartesian or
-nested-loop join, and column pruning at the Parquet scan."""
+nested-loop join, column pruning at the Parquet scan, and big inputs
+combined map-side before the shuffles of existence checks."""
 
 import os
+import re
 
 import pytest
 
@@ -51,3 +53,23 @@ def test_anti_join_side_is_combined_before_the_shuffle(spark, root, name):
             spark.conf.set(k, v)
     assert "SortMergeJoin" in p and "LeftAnti" in p, p
     assert "partial_" in p or p.count("HashAggregate") >= 2, p
+
+
+def test_reference_checks_of_large_targets_combine_before_the_shuffle(spark, root, monkeypatch):
+    """With every reference target treated as large, the checked rows reach
+    the shuffle only as partial per-value counts, and no target is
+    broadcast."""
+    from fulfilment.operators import quality
+
+    monkeypatch.setattr(quality, "REFERENCE_BROADCAST_MAX_ROWS", 0)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.source_quality_profile(spark, os.path.join(root, "sf0.001"))
+        p = df._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" not in p, p
+    assert p.count("SortMergeJoin") == len(quality.REFERENCE_CHECKS), p
+    per_value = re.findall(r"HashAggregate\(keys=\[\w+#\d+(?:, \w+#\d+)*\], functions=\[partial_count\(1\)\]", p)
+    assert len(per_value) == len(quality.REFERENCE_CHECKS), p
