@@ -440,7 +440,7 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     vbak = _t(spark, folder, "vbak")
     path = session.run_dir(spark, "csv_export_vbak")
     files.csv_export(vbak, path)
-    return files.csv_typed_scan(spark, path, vbak.schema)
+    return files.csv_typed_scan(spark, files.export_location(spark, path), vbak.schema)
 
 
 def scan_likp_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:

@@ -31,6 +31,9 @@ def bronze_ingest(
 ) -> DataFrame:
     """Load each extract ``<raw_path>/<FILE>.csv`` into ``namespace.bronze_<name>``.
 
+    An extract folder written by :func:`files.csv_export` is read at its
+    current export version.
+
     Each table is read against its fixed schema, gets ``_source_file`` and
     one ``_ingested_at`` for the whole load, and replaces the earlier table
     (rows and schema) with a new version under ``<warehouse>/bronze_<name>``.  Rows written are
@@ -46,7 +49,7 @@ def bronze_ingest(
     counts: list[tuple[str, int]] = []
     for name, schema in sources.items():
         file_name = SOURCE_FILES.get(name, f"{name}.csv")
-        df = files.audit_columns(files.csv_typed_scan(spark, os.path.join(raw_path, file_name), schema), file_name, at)
+        df = files.audit_columns(files.csv_typed_scan(spark, files.export_location(spark, os.path.join(raw_path, file_name)), schema), file_name, at)
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         files.table_overwrite_sink(
