@@ -103,3 +103,20 @@ def test_fact_keeps_one_row_per_item_with_hot_keys(tables, hot):
     wide = fact.where(F.col("delivery_id") == WIDE).groupBy("delivery_status").count().collect()
     assert [(r["delivery_status"], r["count"]) for r in wide] == [("in_transit", WIDE_ITEMS)]
     assert kpis.kpi_otif(fact).collect() == kpis.kpi_otif(base).collect()
+
+
+def test_profile_is_the_same_on_both_join_paths_with_hot_keys(spark, root, hot, monkeypatch):
+    """The hot rows repeat one material, plant, delivery and order line;
+    broadcast targets and per-value counts must give the same profile."""
+    lips, likp = hot
+    folder = os.path.join(root, "sf0.001")
+    sources = {t: read_table(spark, folder, t) for t in ("vbak", "vbap", "mara", "mard", "plant_business_unit", "delivery_type_decode")}
+    sources.update({"lips": lips, "likp": likp})
+    broadcast = sorted(tuple(r) for r in quality.source_quality_profile(sources).collect())
+    monkeypatch.setattr(quality, "REFERENCE_BROADCAST_MAX_ROWS", 0)
+    shuffled = sorted(tuple(r) for r in quality.source_quality_profile(sources).collect())
+    assert broadcast == shuffled
+    key_unique = [r for r in broadcast if r[0] == "lips" and r[1] == "key_unique"]
+    repeated = lips.count() - lips.select("VBELN", "POSNR").distinct().count()
+    assert key_unique == [("lips", "key_unique", lips.count(), repeated)]
+    assert repeated >= COPIES - 1
