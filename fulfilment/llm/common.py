@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,5 +69,20 @@ def unicode_classes() -> tuple[str, str, str]:
     return letters, numbers, spaces
 
 
-def composed(text: str) -> bool:
-    return unicodedata.is_normalized("NFC", text)
+_ODD = 0x9E3779B97F4A7C15
+_powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
+
+
+def odd_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of an odd number and of its inverse modulo 2**64.
+
+    With them, sums over a text give the hash of any part of it, wherever it stands.
+    """
+    global _powers
+    if len(_powers[0]) < size:
+        size = 1 << size.bit_length()
+        _powers = tuple(
+            np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size, x, np.uint64)]))
+            for x in (_ODD, pow(_ODD, -1, 1 << 64))
+        )
+    return _powers

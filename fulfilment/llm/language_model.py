@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulfilment.llm.common import id_and_text, read_table, rows_of
+from fulfilment.llm.common import id_and_text, odd_powers, read_table, rows_of
 
 BUCKET_BITS = 16
 CLASSES = 128
@@ -40,27 +40,6 @@ BATCH = 512
 #: Numbers of a network in one row on their way to the average.
 ROW = 64
 
-BASE = 0x9E3779B97F4A7C15 | 1
-
-
-class Powers:
-    """Powers of an odd base and of its inverse modulo 2**64, as long as needed."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def upto(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < size:
-            size = 1 << size.bit_length()
-            self.up, self.down = (
-                np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size, x, np.uint64)]))
-                for x in (BASE, pow(BASE, -1, 1 << 64))
-            )
-        return self.up, self.down
-
-
-POWERS = Powers()
-
 
 def word_buckets(text: str | None) -> np.ndarray:
     """The bucket of each word of a text; words are parted by white space."""
@@ -69,7 +48,7 @@ def word_buckets(text: str | None) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.int64)
-    up, down = POWERS.upto(len(data))
+    up, down = odd_powers(len(data))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + 1) * up[: len(data)])])
     mixed = (sums[ends] - sums[starts]) * down[starts]
     mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
