@@ -38,7 +38,7 @@ REACH = MIN_LENGTH - ANCHOR + 1
 #: Pieces of one anchor that go through the same transform.
 TOGETHER = 4096
 #: Bytes in one transform. Small anchors share one; a piece is never parted.
-TRANSFORMED = 1 << 19
+TRANSFORMED = 1 << 17
 
 _MIX = np.random.default_rng(11).integers(0, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -106,7 +106,7 @@ def sorted_rotations(text: np.ndarray) -> np.ndarray:
         packed = (packed << np.uint64(8)) | np.roll(text, -i)
     known, bits = 8, np.uint64(max(1, int(n).bit_length()))
     while True:
-        order = np.argsort(packed, kind="stable")
+        order = np.argsort(packed)
         ranked = packed[order]
         ranks = np.empty(n, np.uint64)
         ranks[order] = np.cumsum(np.concatenate([[False], ranked[1:] != ranked[:-1]])).astype(np.uint64)
