@@ -20,7 +20,7 @@ from fulfilment import session
 from fulfilment.functions import rules
 from fulfilment.operators import access, kpis, quality, reports, silver
 from fulfilment.plans import bronze, gold
-from fulfilment.schemas import LIKP, SOURCE_FILES
+from fulfilment.schemas import SOURCE_FILES
 from fulfilment.sources import files
 from fulfilment.sources.tables import read_table
 from fulfilment.streaming import items as streams
@@ -93,9 +93,21 @@ def dq_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, df, "dq_exceptions", view=True)
 
 
-def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def gold_refresh(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild the gold tables in ``warehouse``, a lasting folder on shared storage."""
     s = _sources(spark, folder, SOURCE_TABLES)
-    return gold.gold_refresh(spark, s, session.run_dir(spark, "gold"))
+    return gold.gold_refresh(spark, s, warehouse or session.run_dir(spark, "gold"))
+
+
+def current_gold_tables(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Read the newest complete gold tables in a session of their own.
+
+    Without a ``warehouse`` they are refreshed from ``folder`` first.
+    """
+    if warehouse is None:
+        warehouse = session.run_dir(spark, "gold")
+        gold_refresh(spark, folder, warehouse)
+    return gold.current_tables(spark.newSession(), warehouse)
 
 
 def join_delivery_header(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,6 +293,22 @@ def kpi_scorecard_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.kpi_scorecard(fact(spark, folder), "week")
 
 
+def kpi_scorecard_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard by business unit and day, for operational decisions."""
+    return kpis.kpi_scorecard(fact(spark, folder), "day")
+
+
+def secured_kpi_scorecard(spark: SparkSession, folder: str, roles: Sequence[str] = ("cs_manager",)) -> DataFrame:
+    """The monthly scorecard over only the items that ``roles`` may see."""
+    visible = access.row_security_warehouse(fact(spark, folder), _t(spark, folder, "access_grants"), roles)
+    return kpis.kpi_scorecard(visible)
+
+
+def code_list_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Order types and material groups that aren't on their code list."""
+    return quality.code_list_check(_t(spark, folder, "vbak"), _t(spark, folder, "mara"))
+
+
 def fill_rate_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Fill rate per customer, next to the customer OTIF report."""
     return kpis.kpi_fill_rate(fact(spark, folder), ["customer_id"])
@@ -440,12 +468,7 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     vbak = _t(spark, folder, "vbak")
     path = session.run_dir(spark, "csv_export_vbak")
     files.csv_export(vbak, path)
-    return files.csv_typed_scan(spark, files.export_location(spark, path), vbak.schema)
-
-
-def scan_likp_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    """Read a likp CSV extract with likp's fixed schema."""
-    return files.csv_typed_scan(spark, path, LIKP, strict)
+    return files.csv_typed_scan(spark, path, vbak.schema)
 
 
 def bronze_ingest(spark: SparkSession, raw_path: str, namespace: str = "bronze") -> DataFrame:
@@ -456,14 +479,30 @@ def bronze_ingest(spark: SparkSession, raw_path: str, namespace: str = "bronze")
 # ---- streaming ------------------------------------------------------------------------
 
 
-def stream_delivery_item_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the lips extract of ``folder`` through the streaming dedup."""
-    work = session.run_dir(spark, "stream_delivery_item_dedup")
-    return streams.run_item_dedup(spark, folder, work, pattern="lips.parquet")
+def _item_files(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """The folder and file pattern under which the lips extract arrives: one
+    file beside the other tables, or a folder of part files."""
+    table = f"{folder}/lips.parquet"
+    return (table, "*.parquet") if session.is_folder(spark, table) else (folder, "lips.parquet")
 
 
-def stream_otif_by_unit_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the lips extract of ``folder`` into daily OTIF counts per unit."""
+def stream_delivery_item_dedup(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the lips extract of ``folder`` through the streaming dedup.
+
+    Give the same ``work_dir`` on shared storage again to go on where an
+    earlier run stopped; without it the job starts over in a new folder.
+    """
+    source, pattern = _item_files(spark, folder)
+    work = work_dir or session.run_dir(spark, "stream_delivery_item_dedup")
+    return streams.run_item_dedup(spark, source, work, pattern=pattern)
+
+
+def stream_otif_by_unit_day(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the lips extract of ``folder`` into daily OTIF counts per unit.
+
+    ``work_dir`` is as in :func:`stream_delivery_item_dedup`.
+    """
+    source, pattern = _item_files(spark, folder)
     static = _sources(spark, folder, tuple(n for n in FACT_INPUTS if n != "lips"))
-    work = session.run_dir(spark, "stream_otif_by_unit_day")
-    return streams.run_daily_otif(spark, folder, static, work, pattern="lips.parquet")
+    work = work_dir or session.run_dir(spark, "stream_otif_by_unit_day")
+    return streams.run_daily_otif(spark, source, static, work, pattern=pattern)

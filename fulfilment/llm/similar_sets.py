@@ -68,9 +68,9 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 def parity(elements: np.ndarray) -> bytes:
     """A bit for each residue: whether an odd number of elements has it.
 
-    There are at least four bits for an element, and their number is a power of two.
+    There is at least one bit for an element, and their number is a power of two.
     """
-    bits = 64 << max(0, (4 * len(elements) - 1).bit_length() - 6)
+    bits = 64 << max(0, (len(elements) - 1).bit_length() - 6)
     odd = np.bincount((elements % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool), bitorder="little").tobytes()
 

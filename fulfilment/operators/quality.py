@@ -371,3 +371,32 @@ def shipments_without_stock_record(lips: DataFrame, mard: DataFrame) -> DataFram
         F.col("WERKS").alias("plant"),
         F.col("LGORT").alias("storage_location"),
     )
+
+
+#: Documented codes of order types and material groups.
+CODE_LISTS = {("vbak", "AUART"): ("TA", "RE"), ("mara", "MATKL"): ("RAW", "PACK", "FIN")}
+
+
+def code_list_check(vbak: DataFrame, mara: DataFrame) -> DataFrame:
+    """Values outside their code list, how often they occur and the code meant.
+
+    A value means the code that it equals without outer spaces and in capitals.
+    """
+    tables = {"vbak": vbak, "mara": mara}
+    found = []
+    for (table, column), codes in CODE_LISTS.items():
+        plain = F.translate(F.trim("value"), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+        found.append(
+            tables[table]
+            .groupBy(F.col(column).alias("value"))
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .where(F.col("value").isNull() | ~F.col("value").isin(*codes))
+            .select(
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                "value",
+                "row_count",
+                F.when(plain.isin(*codes), plain).alias("suggested_code"),
+            )
+        )
+    return found[0].unionByName(found[1])

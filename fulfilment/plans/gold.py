@@ -8,11 +8,13 @@ import datetime as dt
 import os
 import uuid
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fulfilment import session
 from fulfilment.functions import rules
 from fulfilment.operators import silver
 from fulfilment.schemas import LOOKUP_KEYS
@@ -184,6 +186,8 @@ def _write(df: DataFrame, location: str) -> int:
     return int(obs.get["rows"])
 
 
+#: Folder of a warehouse that lists each complete refresh and where its tables are.
+COMPLETE = "_complete"
 GOLD_TABLES = ("fact_delivery_item", "dim_material", "dim_warehouse", "dq_exceptions")
 
 
@@ -208,7 +212,7 @@ def gold_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], warehous
     from fulfilment.operators import quality
 
     check_source_keys(sources)
-    version = f"v={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    version = f"v={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     stage = os.path.join(warehouse, "_staging", version, "fact_with_checks")
     fact_with_checks(sources).write.mode("errorifexists").parquet(stage)
     checked = spark.read.parquet(stage)
@@ -223,7 +227,33 @@ def gold_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], warehous
     for name, df in tables.items():
         locations[name] = os.path.join(warehouse, name, version)
         counts.append((name, _write(df, locations[name])))
-    for name, location in locations.items():
-        spark.read.parquet(location).createOrReplaceTempView(name)
+    listed = spark.createDataFrame([(n, locations[n]) for n in GOLD_TABLES], "table_name string, location string")
+    listed.coalesce(1).write.mode("errorifexists").parquet(os.path.join(warehouse, COMPLETE, version))
+    register_current(spark, warehouse)
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(counts, schema)
+
+
+def register_current(spark: SparkSession, warehouse: str) -> None:
+    """Register the tables of the newest complete refresh as views.
+
+    Any session that reaches ``warehouse`` can do so.  The list of a refresh is
+    written last, so one that stopped halfway is never found.
+    """
+    versions = session.complete_folders(spark, os.path.join(warehouse, COMPLETE))
+    if not versions:
+        raise FileNotFoundError(f"no complete gold refresh in {warehouse}")
+    for row in spark.read.parquet(max(versions)).collect():
+        spark.read.parquet(row["location"]).createOrReplaceTempView(row["table_name"])
+
+
+def current_tables(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Register the current gold tables; return their rows and columns."""
+    register_current(spark, warehouse)
+    counts = [
+        spark.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(n).alias("table_name"), "row_count", F.lit(len(spark.table(n).columns)).alias("column_count")
+        )
+        for n in GOLD_TABLES
+    ]
+    return reduce(DataFrame.unionByName, counts)

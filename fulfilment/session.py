@@ -39,44 +39,85 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+#: Largest total size of the values of a frame that is sent to every executor.
+BROADCAST_MAX_BYTES = 64 << 20
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when a bounded count proves it has at most ``max_rows``.
+    """Broadcast ``df`` when its counted rows and bytes stay within bounds.
 
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the
-    frame is returned as is, so the planner falls back to a shuffle join
-    (with adaptive skew handling) instead of shipping an unbounded table to
-    every executor.
+    Beyond them the frame is returned as is, so the planner falls back to a
+    shuffle join (with adaptive skew handling) instead of shipping an
+    unbounded table to every executor.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return broadcast_each_if_small({"_": (df, max_rows)})["_"]
+
+
+def _size(df: DataFrame) -> DataFrame:
+    """One row: the rows of ``df`` and the bytes of their values."""
+    width = F.lit(0)
+    for field in df.schema:
+        text = field.dataType.typeName() in ("string", "binary")
+        width = width + (F.coalesce(F.octet_length(field.name), F.lit(0)) + 4 if text else F.lit(8))
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).cast("long").alias("bytes"))
 
 
 def within_rows(frames: Mapping[str, tuple[DataFrame, int]]) -> dict[str, bool]:
-    """Whether each frame has at most its bound of rows, with one Spark job.
+    """Whether each frame has at most its bound of rows, and of bytes.
 
-    ``frames`` maps a name to ``(frame, max_rows)``.  The bounded counts of
-    all frames are taken together and each branch reads at most
-    ``max_rows + 1`` rows, so the check costs one small job however large
-    the frames are.
+    ``frames`` maps a name to ``(frame, max_rows)``.  The frames are counted
+    where they are, in one Spark job; each task sends a single row.
     """
     names = list(frames)
     if not names:
         return {}
-    parts = [
-        df.limit(n + 1).select(F.lit(i).alias("_frame")) for i, (df, n) in enumerate(frames[k] for k in names)
-    ]
+    parts = [_size(frames[k][0]).withColumn("_frame", F.lit(i)) for i, k in enumerate(names)]
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
-    counts = {r["_frame"]: r["rows"] for r in stacked.groupBy("_frame").agg(F.count(F.lit(1)).alias("rows")).collect()}
-    return {name: counts.get(i, 0) <= frames[name][1] for i, name in enumerate(names)}
+    sizes = {r["_frame"]: r for r in stacked.collect()}
+    return {
+        name: sizes[i]["rows"] <= frames[name][1] and sizes[i]["bytes"] <= BROADCAST_MAX_BYTES
+        for i, name in enumerate(names)
+    }
 
 
 def broadcast_each_if_small(frames: Mapping[str, tuple[DataFrame, int]]) -> dict[str, DataFrame]:
-    """:func:`broadcast_if_small` for several frames with one Spark job.
-
-    ``frames`` maps a name to ``(frame, max_rows)``; see :func:`within_rows`.
-    """
+    """:func:`broadcast_if_small` for several frames with one Spark job."""
     small = within_rows(frames)
     return {name: F.broadcast(df) if small[name] else df for name, (df, _) in frames.items()}
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, where = _file_system(spark, path)
+    return fs.exists(where) and fs.getFileStatus(where).isDirectory()
+
+
+def move_aside(spark: SparkSession, path: str) -> str | None:
+    """Rename whatever is at ``path`` to a new name beside it, if anything is."""
+    fs, where = _file_system(spark, path)
+    if not fs.exists(where):
+        return None
+    aside = f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}"
+    move(spark, path, aside)
+    return aside
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    fs, where = _file_system(spark, path)
+    if not fs.rename(where, _file_system(spark, target)[1]):
+        raise OSError(f"{path} can't be renamed to {target}")
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders in ``path`` that a finished Spark job wrote."""
+    if not is_folder(spark, path):
+        return []
+    fs, where = _file_system(spark, path)
+    found = [status.getPath().toString() for status in fs.listStatus(where)]
+    return [f for f in found if fs.exists(_file_system(spark, f"{f}/_SUCCESS")[1])]

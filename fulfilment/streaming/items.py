@@ -29,7 +29,8 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,12 +53,19 @@ HEAP_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateS
 PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
-def use_disk_state_store(spark: SparkSession) -> None:
-    """Switch the session's state store to RocksDB unless another store than
-    the in-memory default is configured.  A query restarted from an existing
-    checkpoint keeps the store recorded there."""
-    if spark.conf.get(PROVIDER_CONF, HEAP_PROVIDER) == HEAP_PROVIDER:
+@contextmanager
+def disk_state_store(spark: SparkSession) -> Iterator[None]:
+    """Keep the state of queries started inside in RocksDB, unless another store
+    than the in-memory default is configured.  The session's own setting comes
+    back afterwards.  A query restarted from an existing checkpoint keeps the
+    store recorded there."""
+    before = spark.conf.get(PROVIDER_CONF, HEAP_PROVIDER)
+    if before == HEAP_PROVIDER:
         spark.conf.set(PROVIDER_CONF, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        spark.conf.set(PROVIDER_CONF, before)
 
 
 def lips_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -103,15 +111,15 @@ def run_item_dedup(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.select("row.*").write.mode("append").parquet(changes)
 
-    use_disk_state_store(spark)
-    query = (
-        survivor_aggregate(lips_stream(spark, source, pattern, max_files_per_trigger))
-        .writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
+    with disk_state_store(spark):
+        query = (
+            survivor_aggregate(lips_stream(spark, source, pattern, max_files_per_trigger))
+            .writeStream.outputMode("update")
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return current_items(spark, work_dir)
 
@@ -241,15 +249,15 @@ def run_daily_otif(
         finally:
             batch.unpersist()
 
-    use_disk_state_store(spark)
-    query = (
-        survivor_with_count(lips_stream(spark, source, pattern, max_files_per_trigger))
-        .writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
+    with disk_state_store(spark):
+        query = (
+            survivor_with_count(lips_stream(spark, source, pattern, max_files_per_trigger))
+            .writeStream.outputMode("update")
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return daily_otif(latest_counts(spark, work_dir))
 
