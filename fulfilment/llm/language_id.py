@@ -60,7 +60,7 @@ class LanguageModel:
     def presence(self, texts: Sequence[str]) -> np.ndarray:
         """Which known n-grams each text has, scaled to length one."""
         if self.column is None:
-            self.column = np.full(ADDRESS[-1], len(self.grams), np.int32)
+            self.column = np.full(ADDRESS[-1], len(self.grams), np.min_scalar_type(len(self.grams)))
             self.column[self.grams] = np.arange(len(self.grams))
         found = np.zeros((len(texts), len(self.grams) + 1), np.float32)
         for row, text in zip(found, texts, strict=True):

@@ -37,7 +37,7 @@ END_TOKEN = 2
 GRID = 16
 #: Rows that are ranked together; a length with more rows is ranked in parts.
 RANKED_TOGETHER = 200_000
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 
 
 class WordTokenizer:

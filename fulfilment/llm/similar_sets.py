@@ -29,11 +29,14 @@ from pyspark.sql import functions as F
 
 from fulfilment.llm.common import id_and_text, odd_powers, read_table, rows_of, stored
 from fulfilment.llm.components import components
+from fulfilment.session import broadcast_if_small
 
 #: Smaller parts in each part; a signature leaves out one of them.
 SMALLER_PARTS = 2
 #: Sets with one signature that a task compares at once.
 COMPARED = 4096
+#: Ids that may be sent to every task to pick out texts; more are joined by shuffling.
+BROADCAST_ROWS = 1_000_000
 
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = bytes(i + 32 if 65 <= i <= 90 else i for i in range(256))
@@ -226,7 +229,8 @@ def _candidates(members: DataFrame, t: Threshold, every: bool) -> DataFrame:
 def _checked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, t: Threshold) -> DataFrame:
     """``a, b, linked``: whether the sets of each pair are really similar."""
     ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    texts = stored(docs.join(ends.join(sets, "set_id").select("set_id", "doc_id"), "doc_id").dropDuplicates(["set_id"]).select("set_id", "text"), "similar-texts")
+    wanted = stored(ends.join(sets, "set_id").select("set_id", "doc_id"), "sets-to-check")
+    texts = stored(docs.join(broadcast_if_small(wanted, BROADCAST_ROWS), "doc_id").dropDuplicates(["set_id"]).select("set_id", "text"), "similar-texts")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -259,7 +263,7 @@ def similar_documents(docs: DataFrame, t: Threshold) -> DataFrame:
     members = stored(
         _signatures(docs, t)
         .withColumns({"before": F.lag("set_id").over(order), "after": F.lead("set_id").over(order)})
-        .where("(before IS NULL OR before <> set_id) AND (before IS NOT NULL OR after <> set_id)")
+        .where("before <> set_id OR (before IS NULL AND after IS NOT NULL)")
         .select("signature", "set_id"),
         "shared-signatures",
     )
@@ -282,7 +286,8 @@ def similar_documents(docs: DataFrame, t: Threshold) -> DataFrame:
         "signature-blocks",
     )
     bitmaps = sets.select("set_id", "n_shingles", "parity")
-    first = _checked(_candidates(dealt.join(bitmaps, "set_id").withColumn("label", F.lit(0).cast("long")), t, False), sets, docs, t)
+    pairs = stored(_candidates(dealt.join(bitmaps, "set_id").withColumn("label", F.lit(0).cast("long")), t, False), "similar-pairs")
+    first = _checked(pairs, sets, docs, t)
     links = first.where("linked").select("a", "b")
     if not first.where("NOT linked").isEmpty():
         # A group held together by a pair that isn't linked may have other links.
