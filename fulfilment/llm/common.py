@@ -86,3 +86,26 @@ def odd_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
             for x in (_ODD, pow(_ODD, -1, 1 << 64))
         )
     return _powers
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread the information of 64-bit numbers over all their bits."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+_VALUES = np.arange(1, 257, dtype=np.uint64)
+
+
+def word_hashes(text: bytes, in_word: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word; ``in_word`` says which bytes words are made of."""
+    data = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(data) + 2, bool)
+    np.take(in_word, data, out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    up, down = odd_powers(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_VALUES[data] * up[: len(data)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * down[starts])

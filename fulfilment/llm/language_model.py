@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulfilment.llm.common import id_and_text, odd_powers, read_table, rows_of
+from fulfilment.llm.common import id_and_text, read_table, rows_of, word_hashes
 
 BUCKET_BITS = 16
 CLASSES = 128
@@ -39,20 +39,13 @@ STRIDE = 8
 BATCH = 512
 #: Numbers of a network in one row on their way to the average.
 ROW = 64
+IN_WORD = np.arange(256) > 32
 
 
 def word_buckets(text: str | None) -> np.ndarray:
     """The bucket of each word of a text; words are parted by white space."""
-    data = np.frombuffer((text or "").lower().encode(), np.uint8)
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], data > 32, [False]]).astype(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.zeros(0, np.int64)
-    up, down = odd_powers(len(data))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + 1) * up[: len(data)])])
-    mixed = (sums[ends] - sums[starts]) * down[starts]
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    hashes = word_hashes((text or "").lower().encode(), IN_WORD)
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
 def count_words(docs: DataFrame) -> np.ndarray:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fulfilment.llm.common import id_and_text, odd_powers, read_table, rows_of, stored
+from fulfilment.llm.common import id_and_text, mixed, odd_powers, read_table, rows_of, stored, word_hashes
 from fulfilment.llm.components import components
 from fulfilment.session import broadcast_if_small
 
@@ -38,34 +38,27 @@ COMPARED = 4096
 #: Ids that may be sent to every task to pick out texts; more are joined by shuffling.
 BROADCAST_ROWS = 1_000_000
 
-_BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: Words are parted by blanks, tabs and line breaks only.
+_IN_WORD = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = bytes(i + 32 if 65 <= i <= 90 else i for i in range(256))
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def shingles(text: str | None, words: int) -> np.ndarray:
     """Sorted hashes of the distinct n-grams of ``words`` words in a text.
 
     A-Z count as a-z; words are parted by blanks, tabs and line breaks only.
     """
-    data = np.frombuffer((text or "").encode().translate(_LOWER), np.uint8)
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], ~_BLANK[data], [False]]).astype(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    up, down = odd_powers(len(data))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)])])
-    hashes = _mixed((sums[ends] - sums[starts]) * down[starts])
+    hashes = word_hashes((text or "").encode().translate(_LOWER), _IN_WORD)
+    if not len(hashes):
+        return hashes
     size = min(words, len(hashes))
     grams = np.full(len(hashes) - size + 1, size, np.uint64)
     for i in range(size):
         grams = grams * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + len(grams)]
-    return np.unique(_mixed(grams))
+    grams = np.sort(mixed(grams))
+    first = np.ones(len(grams), bool)
+    np.not_equal(grams[1:], grams[:-1], out=first[1:])
+    return grams[first]
 
 
 def parity(elements: np.ndarray) -> bytes:
@@ -122,14 +115,14 @@ class Threshold:
             sums = low.astype(np.uint64) + middle.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             sums = sums.reshape(parts, SMALLER_PARTS)
             rests = (sums.sum(axis=1, keepdims=True) - sums).ravel()
-            out.append(_mixed(rests + _mixed(np.arange(len(rests), dtype=np.uint64) + np.uint64(band << 32))))
+            out.append(mixed(rests + mixed(np.arange(len(rests), dtype=np.uint64) + np.uint64(band << 32))))
         return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
 
 
 def set_id(elements: np.ndarray) -> int:
     """One number for equal sets."""
     weights = odd_powers(len(elements))[0][: len(elements)]
-    return int(_mixed(np.array([(elements * weights).sum() + np.uint64(len(elements))], np.uint64)).view(np.int64)[0])
+    return int(mixed(np.array([(elements * weights).sum() + np.uint64(len(elements))], np.uint64)).view(np.int64)[0])
 
 
 def _describe(docs: DataFrame, t: Threshold) -> DataFrame:
