@@ -10,7 +10,6 @@ folder (``spark.checkpoint.dir``) and return the stored table.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,8 @@ from pyspark.sql import functions as F
 
 from fulfilment import session
 from fulfilment.functions import rules
-from fulfilment.operators import access, kpis, quality, reports, silver
-from fulfilment.plans import bronze, gold
+from fulfilment.operators import access, kpis, quality, reports, service, silver, stock
+from fulfilment.plans import acceptance, bronze, gold
 from fulfilment.schemas import SOURCE_FILES
 from fulfilment.sources import files
 from fulfilment.sources.tables import read_table
@@ -41,9 +40,10 @@ def _sources(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str
     return {n: _t(spark, folder, n) for n in names}
 
 
-def fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The gold fact as a plan over the source tables (not written)."""
-    return gold.fact_delivery_item(_sources(spark, folder, FACT_INPUTS))
+def fact(spark: SparkSession, folder: str, columns: Sequence[str] = gold.FACT_COLUMNS) -> DataFrame:
+    """The gold fact as a plan over the source tables (not written), joining
+    only the lookups that ``columns`` need."""
+    return gold.fact_delivery_item(_sources(spark, folder, FACT_INPUTS), columns=columns)
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str, view: bool = False) -> DataFrame:
@@ -213,21 +213,29 @@ def delivery_status(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- KPIs -----------------------------------------------------------------------
 
+OTIF = ("is_on_time", "is_in_full", "is_otif")
+DATED_OTIF = (*OTIF, "business_unit", "actual_delivery_date")
+FILL_RATE = (
+    "delivery_id", "delivery_item_id", "sales_order_id", "sales_order_item_id",
+    "order_quantity", "delivered_quantity", "actual_delivery_date", "delivery_status",
+)
+SCORECARD = (*OTIF, *FILL_RATE, "lead_time_days", "business_unit")
+
 
 def kpi_otif(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.kpi_otif(fact(spark, folder))
+    return kpis.kpi_otif(fact(spark, folder, OTIF))
 
 
 def otif_by_business_unit(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.kpi_otif(fact(spark, folder), ["business_unit"])
+    return kpis.kpi_otif(fact(spark, folder, [*OTIF, "business_unit"]), ["business_unit"])
 
 
 def otif_by_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.kpi_otif(fact(spark, folder), ["customer_id"])
+    return kpis.kpi_otif(fact(spark, folder, [*OTIF, "customer_id"]), ["customer_id"])
 
 
 def otif_by_delivery_type(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.kpi_otif(fact(spark, folder), ["delivery_type"])
+    return kpis.kpi_otif(fact(spark, folder, [*OTIF, "delivery_type"]), ["delivery_type"])
 
 
 def otif_by_material_group(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,39 +249,39 @@ def otif_by_order_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def otif_by_plant_location(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.otif_by_plant_location(fact(spark, folder))
+    return reports.otif_by_plant_location(fact(spark, folder, [*OTIF, "plant", "storage_location", "business_unit"]))
 
 
 def otif_by_customer_month(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.otif_by_customer_month(fact(spark, folder))
+    return reports.otif_by_customer_month(fact(spark, folder, [*OTIF, "customer_id", "actual_delivery_date"]))
 
 
 def otif_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.otif_weekly_trend(fact(spark, folder))
+    return reports.otif_weekly_trend(fact(spark, folder, DATED_OTIF))
 
 
 def rolling_28d_otif(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rolling_28d_otif(fact(spark, folder))
+    return reports.rolling_28d_otif(fact(spark, folder, DATED_OTIF))
 
 
 def kpi_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.kpi_fill_rate(fact(spark, folder))
+    return kpis.kpi_fill_rate(fact(spark, folder, FILL_RATE))
 
 
 def fill_rate_by_business_unit(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.kpi_fill_rate(fact(spark, folder), ["business_unit"])
+    return kpis.kpi_fill_rate(fact(spark, folder, [*FILL_RATE, "business_unit"]), ["business_unit"])
 
 
 def kpi_lead_time(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.kpi_lead_time(fact(spark, folder))
+    return kpis.kpi_lead_time(fact(spark, folder, ["lead_time_days"]))
 
 
 def lead_time_by_business_unit(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.kpi_lead_time(fact(spark, folder), ["business_unit"])
+    return kpis.kpi_lead_time(fact(spark, folder, ["lead_time_days", "business_unit"]), ["business_unit"])
 
 
 def lead_time_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.lead_time_distribution(fact(spark, folder))
+    return kpis.lead_time_distribution(fact(spark, folder, ["lead_time_days"]))
 
 
 def lead_time_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,22 +293,22 @@ def distinct_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.kpi_scorecard(fact(spark, folder))
+    return kpis.kpi_scorecard(fact(spark, folder, SCORECARD))
 
 
 def kpi_scorecard_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard by business unit and calendar week (Monday start)."""
-    return kpis.kpi_scorecard(fact(spark, folder), "week")
+    return kpis.kpi_scorecard(fact(spark, folder, SCORECARD), "week")
 
 
 def kpi_scorecard_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard by business unit and day, for operational decisions."""
-    return kpis.kpi_scorecard(fact(spark, folder), "day")
+    return kpis.kpi_scorecard(fact(spark, folder, SCORECARD), "day")
 
 
 def secured_kpi_scorecard(spark: SparkSession, folder: str, roles: Sequence[str] = ("cs_manager",)) -> DataFrame:
     """The monthly scorecard over only the items that ``roles`` may see."""
-    visible = access.row_security_warehouse(fact(spark, folder), _t(spark, folder, "access_grants"), roles)
+    visible = access.row_security_warehouse(fact(spark, folder, [*SCORECARD, "plant", "storage_location"]), _t(spark, folder, "access_grants"), roles)
     return kpis.kpi_scorecard(visible)
 
 
@@ -311,12 +319,12 @@ def code_list_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_rate_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Fill rate per customer, next to the customer OTIF report."""
-    return kpis.kpi_fill_rate(fact(spark, folder), ["customer_id"])
+    return kpis.kpi_fill_rate(fact(spark, folder, [*FILL_RATE, "customer_id"]), ["customer_id"])
 
 
 def otif_by_plant_month(spark: SparkSession, folder: str) -> DataFrame:
     """OTIF per shipping plant and month of actual delivery."""
-    return reports.otif_by_plant_month(fact(spark, folder))
+    return reports.otif_by_plant_month(fact(spark, folder, [*DATED_OTIF, "plant"]))
 
 
 def order_line_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,11 +332,11 @@ def order_line_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def worst_customers_otif(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.worst_customers_otif(fact(spark, folder))
+    return reports.worst_customers_otif(fact(spark, folder, [*OTIF, "customer_id"]))
 
 
 def worst_materials_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.worst_materials_fill_rate(fact(spark, folder))
+    return reports.worst_materials_fill_rate(fact(spark, folder, [*FILL_RATE, "material_id"]))
 
 
 # ---- operational reports -----------------------------------------------------------
@@ -388,9 +396,58 @@ def shipments_without_stock_record(spark: SparkSession, folder: str) -> DataFram
     return quality.shipments_without_stock_record(_t(spark, folder, "lips"), _t(spark, folder, "mard"))
 
 
+def late_delivery_root_cause(spark: SparkSession, folder: str) -> DataFrame:
+    """Late items by whether the plan, goods issue or both missed the standard lead time."""
+    return service.late_delivery_root_cause(fact(spark, folder), _t(spark, folder, "marc"))
+
+
+def otif_proof_of_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """OTIF per unit by goods issue and by receipt at the customer."""
+    items = fact(spark, folder, ["delivery_id", "is_in_full", "business_unit"])
+    return service.otif_proof_of_delivery(items, _t(spark, folder, "delivery_times"))
+
+
+def stock_history(
+    spark: SparkSession, folder: str, first: dt.date = dt.date(2024, 7, 1), last: dt.date = dt.date(2025, 7, 1)
+) -> DataFrame:
+    """The stock ledger per location for the months from ``first`` to ``last``."""
+    return stock.stock_history(_t(spark, folder, "matdoc"), first, last)
+
+
+def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations whose recorded stock isn't the sum of their movements."""
+    return stock.stock_reconciliation(_t(spark, folder, "mard"), _t(spark, folder, "matdoc"))
+
+
+def short_shipments_vs_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether there was enough stock before each short shipment left."""
+    short = _stored(spark, stock.short_items(fact(spark, folder)), "short_items")
+    return stock.short_shipments_vs_stock(short, _t(spark, folder, "matdoc"))
+
+
+def stock_reallocation_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers from plants with surplus stock to plants with open orders."""
+    return stock.stock_reallocation_plan(open_order_lines(spark, folder), _t(spark, folder, "mard"))
+
+
 # ---- data quality ------------------------------------------------------------------
 
 
+def acceptance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The business acceptance cases, checked on every item of the fact."""
+    s = _sources(spark, folder, FACT_INPUTS)
+    checked = _stored(spark, gold.fact_with_checks(s), "fact_with_checks")
+    exceptions = quality.dq_exceptions(s["lips"], checked)
+    return acceptance.acceptance_report(checked.select(*gold.FACT_COLUMNS), exceptions, s["lips"], s["plant_business_unit"])
+
+
+def gold_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, missing and distinct values of every column of the gold tables."""
+    s = _sources(spark, folder, SOURCE_TABLES)
+    checked = _stored(spark, gold.fact_with_checks(s), "fact_with_checks")
+    return acceptance.gold_catalog(gold.gold_tables(s, checked))
+
+
 def duplicate_delivery_items(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_delivery_items(_t(spark, folder, "lips"))
 
@@ -427,6 +484,12 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---- access ---------------------------------------------------------------------
 
 
+def access_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Items of each business unit that every role can see."""
+    items = fact(spark, folder, ["business_unit", "plant", "storage_location"])
+    return access.access_matrix(items, _t(spark, folder, "access_grants"))
+
+
 def row_security_business_unit(spark: SparkSession, folder: str, roles: Sequence[str] = ("aster_analyst",)) -> DataFrame:
     return access.row_security_business_unit(fact(spark, folder), _t(spark, folder, "access_grants"), roles)
 
@@ -442,7 +505,7 @@ def column_security(spark: SparkSession, folder: str, roles: Sequence[str] = ("a
 
 
 def secured_otif_by_business_unit(spark: SparkSession, folder: str, roles: Sequence[str] = ("cs_manager",)) -> DataFrame:
-    visible = access.row_security_warehouse(fact(spark, folder), _t(spark, folder, "access_grants"), roles)
+    visible = access.row_security_warehouse(fact(spark, folder, [*OTIF, "business_unit", "plant", "storage_location"]), _t(spark, folder, "access_grants"), roles)
     return kpis.kpi_otif(visible, ["business_unit"])
 
 

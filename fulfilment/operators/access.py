@@ -81,3 +81,31 @@ def column_security(
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
+
+
+def access_matrix(df: DataFrame, grants: DataFrame) -> DataFrame:
+    """All and visible rows of each business unit for every role with a grant.
+
+    Rows are counted per unit, plant and location first; those few counts are then
+    checked against each role's grants, so no row is looked at once per role.
+    """
+    roles = [r["role"] for r in grants.select("role").distinct().collect()]
+    place = ["business_unit", "plant", "storage_location"]
+    places = df.groupBy(*place).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "role", F.explode(F.array(*map(F.lit, roles)).cast("array<string>"))
+    )
+    g = grants.select("role", *[F.col(c).alias(f"_g_{c}") for c in place])
+    seen = places.join(
+        g,
+        (places["role"] == g["role"])
+        & (F.col("business_unit") == F.col("_g_business_unit"))
+        & (F.col("_g_plant").isNull() | (F.col("_g_plant") == F.col("plant")))
+        & (F.col("_g_storage_location").isNull() | (F.col("_g_storage_location") == F.col("storage_location"))),
+        "left_semi",
+    )
+    counted = places.select("role", "business_unit", F.col("_n").alias("_all"), F.lit(0).alias("_seen")).unionByName(
+        seen.select("role", "business_unit", F.lit(0).alias("_all"), F.col("_n").alias("_seen"))
+    )
+    return counted.groupBy("role", "business_unit").agg(
+        F.sum("_all").alias("total_items"), F.sum("_seen").alias("visible_items")
+    )

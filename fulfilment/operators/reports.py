@@ -83,21 +83,6 @@ def over_deliveries(fact: DataFrame) -> DataFrame:
     )
 
 
-def with_material_group(fact: DataFrame, mara: DataFrame) -> DataFrame:
-    """Add ``material_group`` (MATKL, unchanged) for each item's material."""
-    groups = silver.broadcast_if_small(
-        mara.select(F.col("MATNR").alias("_g_mat"), F.col("MATKL").alias("material_group")),
-        silver.MATERIAL_BROADCAST_MAX_ROWS,
-    )
-    return fact.join(groups, fact["material_id"] == groups["_g_mat"], "left").drop("_g_mat")
-
-
-def with_order_type(fact: DataFrame, vbak: DataFrame) -> DataFrame:
-    """Add ``order_type`` (AUART, unchanged) for each item's sales order."""
-    types = vbak.select(F.col("VBELN").alias("_t_ord"), F.col("AUART").alias("order_type"))
-    return fact.join(types, fact["sales_order_id"] == types["_t_ord"], "left").drop("_t_ord")
-
-
 def otif_by_plant_location(fact: DataFrame) -> DataFrame:
     """OTIF per plant and storage location, with the plant's unit.
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -112,15 +112,29 @@ def fact_with_checks(
     )
 
 
-def fact_delivery_item(sources: Mapping[str, DataFrame], tolerance_hours: int = 24) -> DataFrame:
+#: Columns of the checked fact that come from a lookup and nothing else.
+LOOKUP_COLUMNS = {
+    "vbak": {"customer_id", "order_date", "lead_time_days", "order_type"},
+    "mara": {"material_description", "material_group"},
+    "delivery_type_decode": {"delivery_type"},
+    "plant_business_unit": {"business_unit"},
+}
+
+
+def fact_delivery_item(
+    sources: Mapping[str, DataFrame], tolerance_hours: int = 24, columns: Sequence[str] = FACT_COLUMNS
+) -> DataFrame:
     """The gold fact: one row per distinct delivery item key.
 
-    ``sources`` maps table names (lips, likp, vbap, vbak, mara,
-    delivery_type_decode, plant_business_unit) to DataFrames.  The three
-    lookups are joined last; the two fixed ones are broadcast after a row
-    count check, the material master only while it is provably small.
+    ``sources`` is as in :func:`fact_with_checks`.  Of ``columns`` only those are
+    returned.  A lookup that none of them needs is replaced by no rows, and Spark
+    then leaves its join out; keys are unique, so that changes no other column.
     """
-    return fact_with_checks(sources, tolerance_hours).select(*FACT_COLUMNS)
+    needed = {
+        name: df if LOOKUP_COLUMNS.get(name, set(columns)) & set(columns) else df.where(F.lit(False))
+        for name, df in sources.items()
+    }
+    return fact_with_checks(needed, tolerance_hours).select(*columns)
 
 
 def dim_material(mara: DataFrame) -> DataFrame:
@@ -191,6 +205,18 @@ COMPLETE = "_complete"
 GOLD_TABLES = ("fact_delivery_item", "dim_material", "dim_warehouse", "dq_exceptions")
 
 
+def gold_tables(sources: Mapping[str, DataFrame], checked: DataFrame) -> dict[str, DataFrame]:
+    """The four gold tables; ``checked`` is the stored :func:`fact_with_checks`."""
+    from fulfilment.operators import quality
+
+    return {
+        "fact_delivery_item": checked.select(*FACT_COLUMNS),
+        "dim_material": dim_material(sources["mara"]),
+        "dim_warehouse": dim_warehouse(sources["mard"], sources["plant_business_unit"]),
+        "dq_exceptions": quality.dq_exceptions(sources["lips"], checked),
+    }
+
+
 def gold_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], warehouse: str) -> DataFrame:
     """Rebuild the gold tables under ``warehouse`` and register them as views.
 
@@ -209,19 +235,12 @@ def gold_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], warehous
     from the sources), and both are derived from it.  Returns
     ``(table_name, row_count)`` per table.
     """
-    from fulfilment.operators import quality
-
     check_source_keys(sources)
     version = f"v={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     stage = os.path.join(warehouse, "_staging", version, "fact_with_checks")
     fact_with_checks(sources).write.mode("errorifexists").parquet(stage)
     checked = spark.read.parquet(stage)
-    tables = {
-        "fact_delivery_item": checked.select(*FACT_COLUMNS),
-        "dim_material": dim_material(sources["mara"]),
-        "dim_warehouse": dim_warehouse(sources["mard"], sources["plant_business_unit"]),
-        "dq_exceptions": quality.dq_exceptions(sources["lips"], checked),
-    }
+    tables = gold_tables(sources, checked)
     counts = []
     locations = {}
     for name, df in tables.items():

@@ -55,18 +55,6 @@ SOURCE_FILES: dict[str, str] = {
 
 ALL_SCHEMAS: dict[str, T.StructType] = {**SOURCE_SCHEMAS, "access_grants": ACCESS_GRANTS}
 
-# Business keys of each source.
-KEYS: dict[str, tuple[str, ...]] = {
-    "vbak": ("VBELN",),
-    "vbap": ("VBELN", "POSNR"),
-    "likp": ("VBELN",),
-    "lips": ("VBELN", "POSNR"),
-    "mara": ("MATNR",),
-    "mard": ("MATNR", "WERKS", "LGORT"),
-    "plant_business_unit": ("WERKS",),
-    "delivery_type_decode": ("LFART",),
-}
-
 # Lookups that must be unique and non-NULL on their key before gold is built.
 LOOKUP_KEYS: dict[str, tuple[str, ...]] = {
     "vbak": ("VBELN",),

@@ -7,18 +7,11 @@ Reads are lazy; column pruning and filter pushdown reach the Parquet scan.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fulfilment.schemas import ALL_SCHEMAS
 
-TRANSACTION_TABLES = ("vbak", "vbap", "likp", "lips")
-MASTER_TABLES = ("mara", "mard")
-LOOKUP_TABLES = ("plant_business_unit", "delivery_type_decode")
-GRANT_TABLES = ("access_grants",)
-ALL_TABLES = TRANSACTION_TABLES + MASTER_TABLES + LOOKUP_TABLES + GRANT_TABLES
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table ``<folder>/<name>.parquet``.
@@ -33,8 +26,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is None:
         return spark.read.parquet(path)
     return spark.read.schema(schema).parquet(path)
-
-
-def load_sources(spark: SparkSession, folder: str, names: Iterable[str] = ALL_TABLES) -> dict[str, DataFrame]:
-    """Read the named tables of a folder into a name -> DataFrame mapping."""
-    return {n: read_table(spark, folder, n) for n in names}

@@ -42,9 +42,6 @@ from fulfilment.operators import silver
 from fulfilment.plans import gold
 from fulfilment.schemas import LIPS
 
-RANKED = ("VGBEL", "VGPOS", "MATNR", "WERKS", "LGORT", "MEINS")
-
-
 # State of one row per item key outgrows executor memory on large streams,
 # so the keyed state lives in RocksDB on local disk, with its changes
 # checkpointed to shared storage.

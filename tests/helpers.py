@@ -11,6 +11,7 @@ import duckdb
 
 TABLES = (
     "vbak", "vbap", "likp", "lips", "mara", "mard", "plant_business_unit", "delivery_type_decode", "access_grants",
+    "marc", "delivery_times", "matdoc",
 )
 
 
