@@ -21,7 +21,7 @@ import unicodedata
 import zlib
 from collections.abc import Iterator, Mapping
 from functools import cache
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,14 @@ RANKED_TOGETHER = 200_000
 REMEMBERED = 800_000
 
 
+class Numbered(dict):
+    """Words numbered in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class WordTokenizer:
     """A tokenizer file, with the ids of words that it has seen before.
 
@@ -56,26 +64,45 @@ class WordTokenizer:
         letters, numbers, spaces = unicode_classes()
         endings = "'[sStTmMdD]|'[rR][eE]|'[vV][eE]|'[lL][lL]"
         self.word = re.compile(f"{endings}|[{letters}]+|[{numbers}]|[^{spaces}{letters}{numbers}]+")
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = Numbered()
+        self.ids: list[bytes] = []
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in encoded]
 
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, encoded as one text and parted at the word ends."""
+        ids = np.frombuffer(self._whole([" ".join(words)])[0], "<u4")
+        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(ends) != len(words):
+            return self._whole(words)
+        data, ends = ids.tobytes(), ends.tolist()
+        return [data[i:j] for i, j in zip([0, *ends], ends)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        plain = [
-            (x.isascii() or (max(x) < "\U00010000" and "\u0130" not in x and unicodedata.is_normalized("NFC", x)))
-            for x in texts
-        ]
-        words = [self.word.findall(x) if p else [] for x, p in zip(texts, plain, strict=True)]
+        plain = [x.isascii() or self._composed(x) for x in texts]
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        self.known.update(zip(new, self._whole(new), strict=True))
-        ids = self.known.__getitem__
+            self.forget()
+        number = self.known.__getitem__
+        words = [list(map(number, self.word.findall(x))) if p else [] for x, p in zip(texts, plain, strict=True)]
+        if new := len(self.known) - len(self.ids):
+            self.ids += self._words(list(islice(reversed(self.known), new))[::-1])
+        ids = self.ids.__getitem__
         return [b"".join(map(ids, w)) if p else self._whole([x])[0] for x, w, p in zip(texts, words, plain, strict=True)]
 
+    @staticmethod
+    def _composed(text: str) -> bool:
+        """Whether a text has only composed signs below U+10000, each with one lower case."""
+        return len(text.encode("utf-16-le")) == 2 * len(text) and "\u0130" not in text and unicodedata.is_normalized("NFC", text)
+
 
 @cache
 def load(path: str) -> WordTokenizer:
