@@ -16,20 +16,20 @@ import base64
 import hashlib
 import os
 import re
-import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fulfilment.llm.common import id_and_text, read_table, rows_of, unicode_classes
+from fulfilment.llm.common import Numbered, id_and_text, read_table, rows_of, unicode_classes
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
-#: Pieces whose ids a worker remembers before it starts to forget the older half.
+#: Pieces whose ids a worker remembers before it starts anew.
 REMEMBERED = 800_000
+#: A byte that no UTF-8 text has. It parts pieces that are merged together.
+BETWEEN = b"\xff"
 
 
 class RankQueue:
@@ -48,25 +48,26 @@ class RankQueue:
         self.top = 0
 
     def push(self, rank: int, position: int) -> None:
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-            return
-        self.buckets[rank] = [position]
+        bucket = self.buckets.get(rank)
+        if bucket is None:
+            self.put(rank, [position])
+        else:
+            bucket.append(position)
+
+    def put(self, rank: int, positions: list[int]) -> None:
+        self.buckets[rank] = positions
         self.words[rank >> 8] |= 1 << (rank & 255)
         self.top |= 1 << (rank >> 8)
 
-    def pop(self) -> tuple[int, int]:
+    def pop(self) -> tuple[int, list[int]]:
+        """The lowest rank and all of its positions, leftmost first."""
         word = (self.top & -self.top).bit_length() - 1
         bits = self.words[word]
         rank = word << 8 | (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heappop(bucket)
-        del self.buckets[rank]
         self.words[word] = bits = bits & (bits - 1)
         if not bits:
             self.top &= self.top - 1
-        return rank, bucket[0]
+        return rank, sorted(self.buckets.pop(rank))
 
 
 def merge(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
@@ -84,22 +85,29 @@ def merge(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
         if rank is not None:
             push(rank, i)
     while queue.top:
-        rank, i = queue.pop()
-        if wanted[i] != rank:
-            continue
-        middle = after[i]
-        after[i] = end = after[middle]
-        before[end] = i
-        wanted[middle] = wanted[i] = None
-        if end < size:
-            wanted[i] = rank = rank_of(piece[i : after[end]])
-            if rank is not None:
-                push(rank, i)
-        if i:
-            start = before[i]
-            wanted[start] = rank = rank_of(piece[start:end])
-            if rank is not None:
-                push(rank, start)
+        current, positions = queue.pop()
+        for turn, i in enumerate(positions, 1):
+            if wanted[i] != current:
+                continue
+            least = current
+            middle = after[i]
+            after[i] = end = after[middle]
+            before[end] = i
+            wanted[middle] = wanted[i] = None
+            if end < size:
+                wanted[i] = rank = rank_of(piece[i : after[end]])
+                if rank is not None:
+                    push(rank, i)
+                    least = min(least, rank)
+            if i:
+                start = before[i]
+                wanted[start] = rank = rank_of(piece[start:end])
+                if rank is not None:
+                    push(rank, start)
+                    least = min(least, rank)
+            if least < current and turn < len(positions):
+                queue.put(current, positions[turn:])  # the new pair comes first
+                break
     ids, i = [], 0
     while i < size:
         ids.append(ranks[piece[i : after[i]]])
@@ -107,32 +115,6 @@ def merge(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
     return ids
 
 
-def pack_ids(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-class _Remembered(dict):
-    """Ids by piece, as little-endian unsigned 32-bit integers."""
-
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
-        self.ranks = ranks
-        self.queue = RankQueue(max(ranks.values(), default=0))
-        self.older: dict[str, bytes] = {}
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.older.get(piece)
-        if ids is None:
-            ids = pack_ids(merge(piece.encode(), self.ranks, self.queue))
-        self[piece] = ids
-        return ids
-
-    def forget(self) -> None:
-        if len(self) > REMEMBERED // 2:
-            self.older = dict(self)
-            self.clear()
-
-
 class ByteBpe:
     """Encoder and decoder of one rank file."""
 
@@ -140,6 +122,8 @@ class ByteBpe:
         with open(path, "rb") as lines:
             pairs = [line.split() for line in lines if line.strip()]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.merged = {token: rank for token, rank in self.ranks.items() if BETWEEN not in token[:-1] + token[1:]}
+        self.queue = RankQueue(max(self.ranks.values(), default=0))
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         letters, numbers, spaces = unicode_classes()
         other = f"[^{spaces}{letters}{numbers}]"
@@ -147,10 +131,14 @@ class ByteBpe:
         self.fast = re.compile(
             f" ?[{letters}]+| ?[{numbers}]+|{endings}| ?{other}+|[{spaces}]+(?![^{spaces}])|[{spaces}]+"
         )
-        self.known = _Remembered(self.ranks)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = Numbered()
+        self.ids: list[bytes] = []
 
     def split(self, text: str) -> list[str]:
-        if text.isascii() or max(text) < "\U00010000":
+        if text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text):
             return self.fast.findall(text)
         import regex
 
@@ -158,10 +146,28 @@ class ByteBpe:
             r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+", text
         )
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        self.known.forget()
-        return b"".join(map(self.known.__getitem__, self.split(text or "")))
+    def _pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece.
+
+        Those that aren't a token are merged in one go: what a piece takes from the
+        common queue comes in the same order as from its own.
+        """
+        data = [p.encode() for p in pieces]
+        rest = [d for d in data if d not in self.ranks]
+        ids = np.array(merge(BETWEEN.join(rest), self.merged, self.queue) if rest else [], "<u4")
+        stops = [*np.flatnonzero(ids == self.ranks[BETWEEN]).tolist(), len(ids)]
+        found = iter([ids[i:j].tobytes() for i, j in zip([0, *(s + 1 for s in stops)], stops)])
+        return [next(found) if (rank := self.ranks.get(d)) is None else rank.to_bytes(4, "little") for d in data]
+
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        number = self.known.__getitem__
+        texts = [list(map(number, self.split(x or ""))) for x in texts]
+        if new := len(self.known) - len(self.ids):
+            self.ids += self._pieces(self.known.last(new))
+        return [b"".join(map(self.ids.__getitem__, x)) for x in texts]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -184,7 +190,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             for doc_ids, texts in rows_of(batch):
                 yield pa.record_batch(
-                    [pa.array(doc_ids, pa.int64()), pa.array(map(bpe.encode, texts), pa.binary())], ["doc_id", "ids"]
+                    [pa.array(doc_ids, pa.int64()), pa.array(bpe.encode(texts), pa.binary())], ["doc_id", "ids"]
                 )
 
     return id_and_text(docs).mapInArrow(encode, "doc_id long, ids binary")
@@ -200,7 +206,7 @@ def round_trip(docs: DataFrame, path: str) -> DataFrame:
         bpe = load(path)
         for batch in batches:
             for doc_ids, texts in rows_of(batch):
-                ids = list(map(bpe.encode, texts))
+                ids = bpe.encode(texts)
                 yield pa.record_batch(
                     [
                         pa.array(doc_ids, pa.int64()),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,18 @@ def rows_of(batch: pa.RecordBatch, size: int = 256) -> Iterator[tuple[list, ...]
         yield tuple(column.to_pylist() for column in batch.slice(start, size).columns)
 
 
+class Numbered(dict):
+    """Words numbered in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+    def last(self, count: int) -> list[str]:
+        """The newest ``count`` words, oldest first."""
+        return list(islice(reversed(self), count))[::-1]
+
+
 def character_class(member: Iterable[str]) -> str:
     """The inside of a ``[...]`` that matches the given characters, as ranges."""
     ranges: list[list[int]] = []

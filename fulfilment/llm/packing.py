@@ -21,14 +21,13 @@ import unicodedata
 import zlib
 from collections.abc import Iterator, Mapping
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fulfilment.llm.common import id_and_text, read_table, rows_of, stored, unicode_classes
+from fulfilment.llm.common import Numbered, id_and_text, read_table, rows_of, stored, unicode_classes
 
 TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 4096
@@ -40,14 +39,6 @@ RANKED_TOGETHER = 200_000
 REMEMBERED = 800_000
 
 
-class Numbered(dict):
-    """Words numbered in the order in which they are first looked up."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        return number
-
-
 class WordTokenizer:
     """A tokenizer file, with the ids of words that it has seen before.
 
@@ -94,7 +85,7 @@ class WordTokenizer:
         number = self.known.__getitem__
         words = [list(map(number, self.word.findall(x))) if p else [] for x, p in zip(texts, plain, strict=True)]
         if new := len(self.known) - len(self.ids):
-            self.ids += self._words(list(islice(reversed(self.known), new))[::-1])
+            self.ids += self._words(self.known.last(new))
         ids = self.ids.__getitem__
         return [b"".join(map(ids, w)) if p else self._whole([x])[0] for x, w, p in zip(texts, words, plain, strict=True)]
 

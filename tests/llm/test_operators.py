@@ -139,7 +139,7 @@ def test_byte_bpe_equals_the_public_encoder(docs, texts):
     rng = random.Random(2)
     odd = ["".join(rng.choice("aab  b'stre=-é\U0001f600\n\t\x1c 1²漢") for _ in range(40)) for _ in range(200)]
     for text in [*odd, *filter(None, texts.values()), "=" * 5000]:
-        ids = bpe.encode(text)
+        [ids] = bpe.encode([text])
         assert np.frombuffer(ids, "<u4").tolist() == known.encode_ordinary(text)
         assert bpe.decode(ids) == text.encode()
     got = by_id(byte_bpe.round_trip(docs, path))
