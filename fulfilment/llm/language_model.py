@@ -1,18 +1,20 @@
 """Scoring documents by masked pseudo-likelihood.
 
 A small network predicts every word from the two words on each side of it, never
-from the word itself.  Words fall into a fixed number of buckets, and buckets into
-classes: frequent buckets are a class of their own, rare ones share.  The network
-gives the probability of the class, the counts over the whole corpus that of the
-bucket within its class; the logarithms summed over a text are its score.
-
-Counts cover every word of every document.  The network is trained where the
-documents are: each task improves a copy on windows from all of its texts, Spark
-averages the copies, and the next round starts from the average.  What leaves a
-task has a fixed size, so the driver holds one network and one table of counts.
-
-Defined cases: a text that is NULL or has no words has no tokens, a log-probability
-of 0 and no mean.
+from the word itself.  Frequent words are a class of their own, the others share
+classes.  The network gives the probability of the class, the counts over the whole
+corpus that of the word within its class; the logarithms summed over a text are its
+score.
+
+Every word has its own count, in a table that grows with the corpus.  Documents are
+indexed in blocks: each lists its different words once, and only these lists are
+joined with the table, so a word in every text adds a row per block.  The network is
+trained where the documents are: each task improves a copy, and Spark averages the
+copies.  The driver holds one network and the frequent words.
+
+Words are compared by 64-bit hashes of their lower-case form.  Defined cases: a text
+that is NULL or has no words has no tokens, a log-probability of 0 and no mean.  A
+word that the model never saw counts as seen once.
 """
 
 from __future__ import annotations
@@ -25,11 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulfilment.llm.common import id_and_text, read_table, rows_of, word_hashes
+from fulfilment.llm.common import id_and_text, read_table, rows_of, stored, word_hashes
 
-BUCKET_BITS = 16
+#: Words in one block of documents, about; a document is never parted.
+BLOCK = 1 << 21
 CLASSES = 128
-#: Classes that the rare buckets share; the others hold one frequent bucket each.
+#: Classes that the rare words share; the others hold one frequent word each.
 SHARED_CLASSES = 32
 SIDES = (-2, -1, 1, 2)
 HIDDEN = 24
@@ -42,52 +45,106 @@ ROW = 64
 IN_WORD = np.arange(256) > 32
 
 
-def word_buckets(text: str | None) -> np.ndarray:
-    """The bucket of each word of a text; words are parted by white space."""
-    hashes = word_hashes((text or "").lower().encode(), IN_WORD)
-    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+def indexed(docs: DataFrame) -> DataFrame:
+    """Blocks of documents: their different words, and each text as places in that list."""
 
+    def block(doc_ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:
+        words, places, counts = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+        columns = [pa.array([doc_ids], pa.list_(pa.int64())), pa.array([[len(x) for x in texts]], pa.list_(pa.int64()))]
+        parts = (places.astype(np.uint32), words.view(np.int64), counts.astype(np.int64))
+        return pa.record_batch([*columns, *(pa.array([x.tobytes()], pa.binary()) for x in parts)], names)
 
-def count_words(docs: DataFrame) -> np.ndarray:
-    """How many words of all documents fall into each bucket."""
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, hashes, size = [], [], 0
+        for batch in batches:
+            for doc_ids, texts in rows_of(batch):
+                for doc_id, text in zip(doc_ids, texts, strict=True):
+                    ids.append(doc_id)
+                    hashes.append(word_hashes((text or "").lower().encode(), IN_WORD))
+                    size += len(hashes[-1])
+                    if size >= BLOCK:
+                        yield block(ids, hashes)
+                        ids, hashes, size = [], [], 0
+        if ids:
+            yield block(ids, hashes)
+
+    names = ["doc_ids", "sizes", "places", "words", "counts"]
+    rows = id_and_text(docs).mapInArrow(index, "doc_ids array<long>, sizes array<long>, places binary, words binary, counts binary")
+    return stored(rows.withColumn("block", F.monotonically_increasing_id()), "indexed-texts")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BUCKET_BITS, np.int64)
+
+def listed_words(blocks: DataFrame) -> DataFrame:
+    """A row for each different word of each block: ``block, place, word, n``."""
+
+    def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in rows_of(batch):
-                total += np.bincount(np.concatenate([word_buckets(x) for x in texts]), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+            for block, words, counts in zip(*batch.columns, strict=True):
+                word, n = (np.frombuffer(x.as_py(), np.int64) for x in (words, counts))
+                yield pa.record_batch([pa.array(x) for x in (np.full(len(word), block.as_py()), np.arange(len(word)), word, n)], names)
 
-    rows = id_and_text(docs).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    counts = np.zeros(1 << BUCKET_BITS, np.int64)
-    for row in rows.collect():
-        counts[row["bucket"]] = row["n"]
-    return counts
+    names = ["block", "place", "word", "n"]
+    return blocks.select("block", "words", "counts").mapInArrow(flat, "block long, place long, word long, n long")
 
 
 @dataclass
 class Vocabulary:
-    """The class of each bucket and the log-probability of the bucket in it."""
+    """The class and the count of every word, and the words counted in each class."""
 
-    class_of: np.ndarray
-    within: np.ndarray
+    words: DataFrame
+    totals: np.ndarray
 
     @classmethod
-    def of(cls, counts: np.ndarray) -> Vocabulary:
+    def of(cls, blocks: DataFrame) -> Vocabulary:
+        counts = stored(listed_words(blocks).groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
         alone = CLASSES - SHARED_CLASSES
-        class_of = alone + np.arange(len(counts)) % SHARED_CLASSES
-        class_of[np.argsort(-counts, kind="stable")[:alone]] = np.arange(alone)
-        smoothed = counts + 1.0
-        totals = np.bincount(class_of, weights=smoothed, minlength=CLASSES)
-        return cls(class_of, np.log(smoothed / totals[class_of]))
-
-    def windows(self, buckets: np.ndarray) -> np.ndarray:
-        """The classes around each word; outside the text there's one more class."""
-        reach = max(SIDES)
-        padded = np.full(len(buckets) + 2 * reach, CLASSES)
-        padded[reach : reach + len(buckets)] = self.class_of[buckets]
-        return np.stack([padded[reach + s : reach + s + len(buckets)] for s in SIDES])
+        frequent = np.array([r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(alone).collect()], np.int64)
+        order = np.argsort(frequent)
+
+        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                word = batch.column("word").to_numpy()
+                at = np.minimum(np.searchsorted(frequent, word, sorter=order), len(frequent) - 1)
+                own = frequent[order[at]] == word
+                yield pa.record_batch([batch.column("word"), batch.column("n"), pa.array(np.where(own, order[at], alone + word % SHARED_CLASSES))], ["word", "n", "class"])
+
+        words = stored(counts.mapInArrow(assign, "word long, n long, class long"), "word-classes")
+        totals = np.zeros(CLASSES)
+        for row in words.groupBy("class").agg(F.sum("n").alias("n")).collect():
+            totals[row["class"]] = row["n"]
+        return cls(words, totals)
+
+    def encoded(self, blocks: DataFrame) -> DataFrame:
+        """``doc_id``, the ``classes`` of its words and the log-probability ``within`` them."""
+        seen = np.log(self.totals + 1)
+
+        def encode(block: pa.Table, known: pa.Table) -> pa.Table:
+            place, kind, n = (known.column(c).to_numpy() for c in ("place", "class", "n"))
+            classes, within = np.zeros(len(place), np.uint16), np.zeros(len(place))
+            classes[place] = kind
+            within[place] = np.log(n) - seen[kind]
+            [row] = block.to_pylist()
+            places = np.frombuffer(row["places"], np.uint32)
+            ends = np.cumsum(row["sizes"])
+            sums = [float(within[x].sum()) for x in np.split(places, ends[:-1])]
+            texts = [x.tobytes() for x in np.split(classes[places], ends[:-1])]
+            return pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(texts, pa.binary()), pa.array(sums)], ["doc_id", "classes", "within"])
+
+        known = (
+            listed_words(blocks)
+            .drop("n")
+            .join(self.words, "word", "left")
+            .select("block", "place", F.coalesce("class", F.lit(CLASSES - 1)).alias("class"), F.coalesce("n", F.lit(1)).alias("n"))
+        )
+        texts = blocks.select("block", "doc_ids", "sizes", "places").groupBy("block").cogroup(known.groupBy("block"))
+        return stored(texts.applyInArrow(encode, "doc_id long, classes binary, within double"), "texts-as-classes")
+
+
+def windows(classes: np.ndarray) -> np.ndarray:
+    """The classes around each word; outside the text there's one more class."""
+    reach = max(SIDES)
+    padded = np.full(len(classes) + 2 * reach, CLASSES)
+    padded[reach : reach + len(classes)] = classes
+    return np.stack([padded[reach + s : reach + s + len(classes)] for s in SIDES])
 
 
 class Network:
@@ -139,7 +196,7 @@ class Network:
         self.numbers -= pace * change / np.sqrt(self.squares)
 
 
-def train_round(docs: DataFrame, vocabulary: Vocabulary, start: Network) -> Network:
+def train_round(texts: DataFrame, start: Network) -> Network:
     """The average of the networks that the tasks trained from ``start``."""
     first = start.numbers
 
@@ -147,14 +204,14 @@ def train_round(docs: DataFrame, vocabulary: Vocabulary, start: Network) -> Netw
         network = Network(first)
         seen = 0
         for batch in batches:
-            for doc_ids, texts in rows_of(batch):
-                windows, classes = [], []
-                for doc_id, text in zip(doc_ids, texts, strict=True):
-                    buckets = word_buckets(text)
+            for doc_ids, rows in rows_of(batch):
+                around, target = [], []
+                for doc_id, row in zip(doc_ids, rows, strict=True):
+                    classes = np.frombuffer(row, np.uint16)
                     turn = slice((doc_id or 0) % STRIDE, None, STRIDE)
-                    windows.append(vocabulary.windows(buckets)[:, turn])
-                    classes.append(vocabulary.class_of[buckets[turn]])
-                around, target = np.concatenate(windows, axis=1), np.concatenate(classes)
+                    around.append(windows(classes)[:, turn])
+                    target.append(classes[turn])
+                around, target = np.concatenate(around, axis=1), np.concatenate(target)
                 mixed = np.random.default_rng(seen).permutation(len(target))
                 for at in range(0, len(mixed), BATCH):
                     some = mixed[at : at + BATCH]
@@ -170,7 +227,7 @@ def train_round(docs: DataFrame, vocabulary: Vocabulary, start: Network) -> Netw
     names = ["part", "weight", *(f"x{i}" for i in range(ROW))]
     schema = "part long, weight double, " + ", ".join(f"x{i} float" for i in range(ROW))
     mean = [(F.sum(F.col(f"x{i}") * F.col("weight")) / F.sum("weight")).alias(f"x{i}") for i in range(ROW)]
-    rows = id_and_text(docs).mapInArrow(train, schema).groupBy("part").agg(*mean).collect()
+    rows = texts.select("doc_id", "classes").mapInArrow(train, schema).groupBy("part").agg(*mean).collect()
     return Network(np.array([r[1:] for r in sorted(rows)]).ravel()) if rows else start
 
 
@@ -179,45 +236,48 @@ class LanguageModel:
     vocabulary: Vocabulary
     network: Network
 
-    def score(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Words and summed log-probability of each text."""
-        buckets = [word_buckets(x) for x in texts]
-        sizes = np.array([len(b) for b in buckets])
-        sums = np.zeros(len(texts))
-        for i, words in enumerate(buckets):
-            around, classes = self.vocabulary.windows(words), self.vocabulary.class_of[words]
-            for at in range(0, len(words), BATCH):
-                part = slice(at, at + BATCH)
-                sums[i] += self.network.log_probability(around[:, part], classes[part]).sum(dtype=float)
-            sums[i] += self.vocabulary.within[words].sum()
-        return sizes, sums
+    def measured(self, texts: DataFrame) -> DataFrame:
+        """``doc_id, n_words, log_probability, mean_log_probability`` of encoded texts."""
+        network = self.network
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for doc_ids, rows, within in rows_of(batch):
+                    sizes, sums = [], np.array(within)
+                    for i, row in enumerate(rows):
+                        classes = np.frombuffer(row, np.uint16)
+                        around = windows(classes)
+                        for at in range(0, len(classes), BATCH):
+                            part = slice(at, at + BATCH)
+                            sums[i] += network.log_probability(around[:, part], classes[part]).sum(dtype=float)
+                        sizes.append(len(classes))
+                    yield pa.record_batch([pa.array(doc_ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sums)], ["doc_id", "n_words", "log_probability"])
+
+        return texts.mapInArrow(measure, "doc_id long, n_words long, log_probability double").withColumn(
+            "mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words"))
+        )
+
+
+def learned(blocks: DataFrame, rounds: int = ROUNDS) -> tuple[LanguageModel, DataFrame]:
+    """A model of indexed documents, and the documents as it encodes them."""
+    vocabulary, network = Vocabulary.of(blocks), Network()
+    texts = vocabulary.encoded(blocks)
+    for _ in range(rounds):
+        network = train_round(texts, network)
+    return LanguageModel(vocabulary, network), texts
 
 
 def train(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
     """Count all words and train the network on all documents."""
-    vocabulary, network = Vocabulary.of(count_words(docs)), Network()
-    for _ in range(rounds):
-        network = train_round(docs, vocabulary, network)
-    return LanguageModel(vocabulary, network)
+    return learned(indexed(docs), rounds)[0]
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, n_words, log_probability, mean_log_probability`` of every text."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_ids, texts in rows_of(batch):
-                sizes, sums = model.score(texts)
-                yield pa.record_batch([pa.array(doc_ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sums)], ["doc_id", "n_words", "log_probability"])
-
-    return (
-        id_and_text(docs)
-        .mapInArrow(measure, "doc_id long, n_words long, log_probability double")
-        .withColumn("mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words")))
-    )
+    return model.measured(model.vocabulary.encoded(indexed(docs)))
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every text of ``documents`` is under a model of all of them."""
-    docs = read_table(spark, folder, "documents")
-    return score(docs, train(docs))
+    model, texts = learned(indexed(read_table(spark, folder, "documents")))
+    return model.measured(texts)

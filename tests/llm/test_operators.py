@@ -214,6 +214,14 @@ def test_language_model_prefers_texts_like_the_corpus(spark):
     assert got[61].n_words == 0 and got[62].log_probability == 0 and got[61].mean_log_probability is None
 
 
+def test_language_model_counts_every_word_by_itself(spark):
+    """Made-up words, more than any fixed table of the model holds apart."""
+    rows = [(i, " ".join(f"w{j}" for j in range(i * 1000, i * 1000 + 1000))) for i in range(100)]
+    df = spark.createDataFrame([*rows, (100, "w7 W7 w8"), (101, None)], "doc_id long, text string")
+    words = language_model.train(df).vocabulary.words
+    assert {r.n: r["count"] for r in words.groupBy("n").count().collect()} == {1: 99_998, 2: 1, 3: 1}
+
+
 def test_url_rules_and_learned_verdicts(spark):
     urls = ["http://a.example.org/es/1", "https://EXAMPLE.org/en/12?x=1", "http://b.org/x", "http://x.com/de/1", "http://x.com/fr/1"]
     urls += ["http://x.com", "http://notorg/x", "no scheme", None, "http://q.net/a1.html#t"]
