@@ -1,10 +1,16 @@
 """Scoring documents by masked pseudo-likelihood.
 
 A small network predicts every word from the two words on each side of it, never
-from the word itself.  Frequent words are a class of their own, the others share
-classes.  The network gives the probability of the class, the counts over the whole
-corpus that of the word within its class; the logarithms summed over a text are its
-score.
+from the word itself.  The 4,032 most frequent words are a class of their own; every
+other word joins those that occur in contexts like its own.  The network gives the
+probability of the class, the counts over the whole corpus that of the word within
+its class; the logarithms summed over a text are its score.
+
+Contexts are compared by random indexing: each word stands for a few random signs,
+and the signs of its neighbours, summed over the corpus, describe where it occurs.
+Halving the frequent words by these sums again and again gives families of equal
+size, each with one more class for the rare words nearest to it.  The network predicts
+the family first and then the class in it, so a word costs 128 outputs, not 4,096.
 
 Every word has its own count, in a table that grows with the corpus.  Documents are
 indexed in blocks: each lists its different words once, and only these lists are
@@ -31,18 +37,56 @@ from fulfilment.llm.common import id_and_text, read_table, rows_of, stored, word
 
 #: Words in one block of documents, about; a document is never parted.
 BLOCK = 1 << 21
-CLASSES = 128
-#: Classes that the rare words share; the others hold one frequent word each.
-SHARED_CLASSES = 32
+#: Families of classes, a power of two, and the classes in each: the first is shared by
+#: rare words, the others hold one frequent word each.
+FAMILIES = 64
+MEMBERS = 64
+CLASSES = FAMILIES * MEMBERS
+#: Random signs of a word as a neighbour.
+SIGNS = 8
 SIDES = (-2, -1, 1, 2)
 HIDDEN = 24
 ROUNDS = 1
 #: Every document trains the network on one in so many of its words.
 STRIDE = 8
-BATCH = 512
+BATCH = 8192
 #: Numbers of a network in one row on their way to the average.
 ROW = 64
 IN_WORD = np.arange(256) > 32
+SUMS = [f"s{i}" for i in range(SIGNS)]
+
+
+def neighbour_signs(texts: list[np.ndarray]) -> np.ndarray:
+    """For each word, the summed signs of the words before and after it in its text."""
+    words = np.concatenate(texts)
+    signs = np.unpackbits(words.view(np.uint8).reshape(-1, 8)[:, :2], axis=1).view(np.int8) * np.int8(2) - np.int8(1)
+    total = np.zeros((len(words), SIGNS), np.int8)
+    total[1:] = signs[:-1, :SIGNS]
+    starts = np.cumsum([0, *map(len, texts)])
+    total[starts[starts < len(words)]] = 0
+    after = signs[1:, SIGNS:].copy()
+    after[starts[(starts > 0) & (starts < len(words))] - 1] = 0
+    total[:-1] += after
+    return total
+
+
+def directions(signs: np.ndarray, n: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    """In which direction the contexts of words differ from the mean context."""
+    away = signs / n[:, None] - mean
+    return away / np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-9)
+
+
+def families(contexts: np.ndarray) -> list[np.ndarray]:
+    """Parts of equal size, halved along the direction in which a part differs most."""
+    parts = [np.arange(len(contexts))]
+    while len(parts) < FAMILIES:
+        halves = []
+        for part in parts:
+            away = contexts[part] - contexts[part].mean(axis=0) if len(part) else contexts[part]
+            along = away @ np.linalg.eigh(away.T @ away)[1][:, -1]
+            halves += np.array_split(part[np.argsort(along, kind="stable")], 2)
+        parts = halves
+    return parts
 
 
 def indexed(docs: DataFrame) -> DataFrame:
@@ -50,8 +94,10 @@ def indexed(docs: DataFrame) -> DataFrame:
 
     def block(doc_ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:
         words, places, counts = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+        near = neighbour_signs(texts)
+        signs = np.stack([np.bincount(places, near[:, i], len(words)) for i in range(SIGNS)]).astype(np.int32)
         columns = [pa.array([doc_ids], pa.list_(pa.int64())), pa.array([[len(x) for x in texts]], pa.list_(pa.int64()))]
-        parts = (places.astype(np.uint32), words.view(np.int64), counts.astype(np.int64))
+        parts = (places.astype(np.uint32), words.view(np.int64), counts.astype(np.int64), signs)
         return pa.record_batch([*columns, *(pa.array([x.tobytes()], pa.binary()) for x in parts)], names)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,22 +114,35 @@ def indexed(docs: DataFrame) -> DataFrame:
         if ids:
             yield block(ids, hashes)
 
-    names = ["doc_ids", "sizes", "places", "words", "counts"]
-    rows = id_and_text(docs).mapInArrow(index, "doc_ids array<long>, sizes array<long>, places binary, words binary, counts binary")
+    names = ["doc_ids", "sizes", "places", "words", "counts", "signs"]
+    rows = id_and_text(docs).mapInArrow(index, "doc_ids array<long>, sizes array<long>, places binary, words binary, counts binary, signs binary")
     return stored(rows.withColumn("block", F.monotonically_increasing_id()), "indexed-texts")
 
 
-def listed_words(blocks: DataFrame) -> DataFrame:
-    """A row for each different word of each block: ``block, place, word, n``."""
+def word_contexts(blocks: DataFrame) -> DataFrame:
+    """The count ``n`` and the summed signs ``s0, s1, ...`` of every word."""
 
     def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words, counts in zip(*batch.columns, strict=True):
+            for words, counts, signs in zip(*batch.columns, strict=True):
                 word, n = (np.frombuffer(x.as_py(), np.int64) for x in (words, counts))
-                yield pa.record_batch([pa.array(x) for x in (np.full(len(word), block.as_py()), np.arange(len(word)), word, n)], names)
+                near = np.frombuffer(signs.as_py(), np.int32).reshape(SIGNS, -1)
+                yield pa.record_batch([pa.array(x) for x in (word, n, *near)], ["word", "n", *SUMS])
 
-    names = ["block", "place", "word", "n"]
-    return blocks.select("block", "words", "counts").mapInArrow(flat, "block long, place long, word long, n long")
+    rows = blocks.select("words", "counts", "signs").mapInArrow(flat, "word long, n long, " + ", ".join(f"{s} int" for s in SUMS))
+    return rows.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("n", *SUMS)))
+
+
+def listed_words(blocks: DataFrame) -> DataFrame:
+    """A row for each different word of each block: ``block, place, word``."""
+
+    def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words in zip(*batch.columns, strict=True):
+                word = np.frombuffer(words.as_py(), np.int64)
+                yield pa.record_batch([pa.array(x) for x in (np.full(len(word), block.as_py()), np.arange(len(word), dtype=np.int32), word)], ["block", "place", "word"])
+
+    return blocks.select("block", "words").mapInArrow(flat, "block long, place int, word long")
 
 
 @dataclass
@@ -95,17 +154,27 @@ class Vocabulary:
 
     @classmethod
     def of(cls, blocks: DataFrame) -> Vocabulary:
-        counts = stored(listed_words(blocks).groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-        alone = CLASSES - SHARED_CLASSES
-        frequent = np.array([r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(alone).collect()], np.int64)
+        counts = stored(word_contexts(blocks), "word-counts")
+        found = counts.orderBy(F.desc("n"), "word").limit(FAMILIES * (MEMBERS - 1)).collect()
+        table = np.array([tuple(r) for r in found], np.int64).reshape(-1, 2 + SIGNS)
+        frequent, n, signs = table[:, 0], table[:, 1], table[:, 2:]
+        mean = signs.sum(axis=0) / max(1, n.sum())
+        contexts = directions(signs, n, mean)
+        own = np.zeros(len(frequent), np.int64)
+        centres = np.zeros((FAMILIES, SIGNS))
+        for i, part in enumerate(families(contexts)):
+            own[part] = i * MEMBERS + 1 + np.arange(len(part))
+            centres[i] = contexts[part].sum(axis=0)
+        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
         order = np.argsort(frequent)
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                word = batch.column("word").to_numpy()
-                at = np.minimum(np.searchsorted(frequent, word, sorter=order), len(frequent) - 1)
-                own = frequent[order[at]] == word
-                yield pa.record_batch([batch.column("word"), batch.column("n"), pa.array(np.where(own, order[at], alone + word % SHARED_CLASSES))], ["word", "n", "class"])
+                word, n, *signs = (c.to_numpy() for c in batch.columns)
+                at = order[np.minimum(np.searchsorted(frequent, word, sorter=order), len(frequent) - 1)]
+                near = (directions(np.stack(signs, axis=1), n, mean) @ centres.T).argmax(axis=1)
+                kind = np.where(frequent[at] == word, own[at], near * MEMBERS)
+                yield pa.record_batch([pa.array(x) for x in (word, n, kind)], ["word", "n", "class"])
 
         words = stored(counts.mapInArrow(assign, "word long, n long, class long"), "word-classes")
         totals = np.zeros(CLASSES)
@@ -116,6 +185,7 @@ class Vocabulary:
     def encoded(self, blocks: DataFrame) -> DataFrame:
         """``doc_id``, the ``classes`` of its words and the log-probability ``within`` them."""
         seen = np.log(self.totals + 1)
+        unseen = int(self.totals[::MEMBERS].argmax()) * MEMBERS
 
         def encode(block: pa.Table, known: pa.Table) -> pa.Table:
             place, kind, n = (known.column(c).to_numpy() for c in ("place", "class", "n"))
@@ -131,9 +201,8 @@ class Vocabulary:
 
         known = (
             listed_words(blocks)
-            .drop("n")
             .join(self.words, "word", "left")
-            .select("block", "place", F.coalesce("class", F.lit(CLASSES - 1)).alias("class"), F.coalesce("n", F.lit(1)).alias("n"))
+            .select("block", "place", F.coalesce("class", F.lit(unseen)).alias("class"), F.coalesce("n", F.lit(1)).alias("n"))
         )
         texts = blocks.select("block", "doc_ids", "sizes", "places").groupBy("block").cogroup(known.groupBy("block"))
         return stored(texts.applyInArrow(encode, "doc_id long, classes binary, within double"), "texts-as-classes")
@@ -142,24 +211,44 @@ class Vocabulary:
 def windows(classes: np.ndarray) -> np.ndarray:
     """The classes around each word; outside the text there's one more class."""
     reach = max(SIDES)
-    padded = np.full(len(classes) + 2 * reach, CLASSES)
+    padded = np.full(len(classes) + 2 * reach, CLASSES, np.uint16)
     padded[reach : reach + len(classes)] = classes
     return np.stack([padded[reach + s : reach + s + len(classes)] for s in SIDES])
 
 
+def sums_by(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys and the sum of the rows of each."""
+    order = np.argsort(keys, kind="stable")
+    ranked = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    return ranked[starts], np.add.reduceat(rows[order], starts, axis=0)
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    """Probabilities of each row, in place; the logits are held within 60 of zero."""
+    np.clip(logits, -60, 60, out=logits)
+    np.exp(logits, out=logits)
+    logits *= (1 / (logits @ np.ones(logits.shape[1], np.float32)))[:, None]
+    return logits
+
+
 class Network:
-    """One hidden layer between the classes around a word and its own."""
+    """One hidden layer between the classes around a word and its family and class."""
 
-    def __init__(self, numbers: np.ndarray | None = None) -> None:
-        shapes = [(len(SIDES), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
+    def __init__(self, numbers: np.ndarray | None = None, totals: np.ndarray | None = None) -> None:
+        shapes = [(len(SIDES), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, FAMILIES), (FAMILIES,), (FAMILIES, HIDDEN, MEMBERS), (FAMILIES, MEMBERS)]
         ends = np.cumsum([int(np.prod(s)) for s in shapes])
-        if numbers is None:
+        fresh = numbers is None
+        if fresh:
             numbers = np.random.default_rng(7).normal(size=ends[-1]) * 0.1
-            numbers[ends[2] :] = 0
         self.numbers = np.array(numbers[: ends[-1]], np.float32)
-        parts = [p.reshape(s) for p, s in zip(np.split(self.numbers, ends[:-1]), shapes, strict=True)]
-        self.tables, self.shift, self.out, self.bias = parts
         self.squares = np.full(len(self.numbers), 1e-6, np.float32)
+        cut = lambda x: [p.reshape(s) for p, s in zip(np.split(x, ends[:-1]), shapes, strict=True)]
+        self.parts, self.paces = cut(self.numbers), cut(self.squares)
+        self.tables, self.shift, self.top, self.top_bias, self.out, self.bias = self.parts
+        if fresh:
+            often = (np.ones(CLASSES) if totals is None else totals + 1).reshape(FAMILIES, MEMBERS)
+            self.top_bias[:], self.bias[:] = np.log(often.sum(axis=1) / often.sum()), np.log(often / often.sum(axis=1, keepdims=True))
 
     def hidden(self, windows: np.ndarray) -> np.ndarray:
         total = self.shift + self.tables[0][windows[0]]
@@ -169,31 +258,57 @@ class Network:
 
     def log_probability(self, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Of each word's class, given the classes around it."""
-        logits = self.hidden(windows) @ self.out + self.bias
-        own = logits[np.arange(len(classes)), classes]
-        top = logits.max(axis=1)
-        logits -= top[:, None]
-        np.exp(logits, out=logits)
-        return own - top - np.log(logits.sum(axis=1))
+        order = np.argsort(classes, kind="stable")
+        family, member = np.divmod(classes[order].astype(np.int64), MEMBERS)
+        hidden, rows = self.hidden(windows[:, order]), np.arange(len(order))
+        found = softmax(hidden @ self.top + self.top_bias)[rows, family]
+        edges = np.searchsorted(family, np.arange(FAMILIES + 1))
+        inner = np.empty((len(order), MEMBERS), np.float32)
+        for f in np.flatnonzero(np.diff(edges)):
+            part = slice(edges[f], edges[f + 1])
+            inner[part] = hidden[part] @ self.out[f] + self.bias[f]
+        out = np.empty(len(order))
+        out[order] = np.log(np.maximum(found, 1e-30)) + np.log(np.maximum(softmax(inner)[rows, member], 1e-30))
+        return out
+
+    def step(self, part: int, at: object, change: np.ndarray, pace: float) -> None:
+        """Adagrad on some rows of one part of the network."""
+        self.paces[part][at] += change**2
+        self.parts[part][at] -= pace * change / np.sqrt(self.paces[part][at])
 
     def learn(self, windows: np.ndarray, classes: np.ndarray, pace: float = 0.05) -> None:
-        """One step of Adagrad on a batch."""
-        rows = np.arange(len(classes))
-        hidden = self.hidden(windows)
-        slope = hidden @ self.out + self.bias
-        slope = np.exp(slope - slope.max(axis=1, keepdims=True))
-        slope /= slope.sum(axis=1, keepdims=True)
-        slope[rows, classes] -= 1
-        slope /= len(classes)
-        below = (slope @ self.out.T) * (1 - hidden**2)
-        tables = []
-        for side in windows:
-            marked = np.zeros((len(classes), CLASSES + 1), np.float32)
-            marked[rows, side] = 1
-            tables.append(marked.T @ below)
-        change = np.concatenate([np.ravel(x) for x in (*tables, below.sum(axis=0), hidden.T @ slope, slope.sum(axis=0))])
-        self.squares += change**2
-        self.numbers -= pace * change / np.sqrt(self.squares)
+        """One step on a batch."""
+        order = np.argsort(classes, kind="stable")
+        windows = windows[:, order]
+        family, member = np.divmod(classes[order].astype(np.int64), MEMBERS)
+        hidden, rows = self.hidden(windows), np.arange(len(order))
+        slope = softmax(hidden @ self.top + self.top_bias)
+        slope[rows, family] -= 1
+        slope /= len(order)
+        below = slope @ self.top.T
+        edges = np.searchsorted(family, np.arange(FAMILIES + 1))
+        used = np.flatnonzero(np.diff(edges))
+        inner = np.empty((len(order), MEMBERS), np.float32)
+        for f in used:
+            part = slice(edges[f], edges[f + 1])
+            inner[part] = hidden[part] @ self.out[f] + self.bias[f]
+        softmax(inner)
+        inner[rows, member] -= 1
+        inner /= len(order)
+        change = np.empty((len(used), HIDDEN, MEMBERS), np.float32)
+        for i, f in enumerate(used):
+            part = slice(edges[f], edges[f + 1])
+            below[part] += inner[part] @ self.out[f].T
+            change[i] = hidden[part].T @ inner[part]
+        below *= 1 - hidden**2
+        self.step(4, used, change, pace)
+        self.step(5, used, np.add.reduceat(inner, edges[used], axis=0), pace)
+        self.step(2, ..., hidden.T @ slope, pace)
+        self.step(3, ..., slope.sum(axis=0), pace)
+        self.step(1, ..., below.sum(axis=0), pace)
+        for i, side in enumerate(windows):
+            keys, sums = sums_by(side, below)
+            self.step(0, (i, keys), sums, pace)
 
 
 def train_round(texts: DataFrame, start: Network) -> Network:
@@ -243,14 +358,13 @@ class LanguageModel:
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for doc_ids, rows, within in rows_of(batch):
-                    sizes, sums = [], np.array(within)
-                    for i, row in enumerate(rows):
-                        classes = np.frombuffer(row, np.uint16)
-                        around = windows(classes)
-                        for at in range(0, len(classes), BATCH):
-                            part = slice(at, at + BATCH)
-                            sums[i] += network.log_probability(around[:, part], classes[part]).sum(dtype=float)
-                        sizes.append(len(classes))
+                    texts = [np.frombuffer(row, np.uint16) for row in rows]
+                    sizes = np.array([len(x) for x in texts])
+                    around, classes = np.concatenate([windows(x) for x in texts], axis=1), np.concatenate(texts)
+                    owner, sums = np.repeat(np.arange(len(texts)), sizes), np.array(within)
+                    for at in range(0, len(classes), BATCH):
+                        part = slice(at, at + BATCH)
+                        sums += np.bincount(owner[part], network.log_probability(around[:, part], classes[part]), len(texts))
                     yield pa.record_batch([pa.array(doc_ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sums)], ["doc_id", "n_words", "log_probability"])
 
         return texts.mapInArrow(measure, "doc_id long, n_words long, log_probability double").withColumn(
@@ -260,7 +374,8 @@ class LanguageModel:
 
 def learned(blocks: DataFrame, rounds: int = ROUNDS) -> tuple[LanguageModel, DataFrame]:
     """A model of indexed documents, and the documents as it encodes them."""
-    vocabulary, network = Vocabulary.of(blocks), Network()
+    vocabulary = Vocabulary.of(blocks)
+    network = Network(totals=vocabulary.totals)
     texts = vocabulary.encoded(blocks)
     for _ in range(rounds):
         network = train_round(texts, network)

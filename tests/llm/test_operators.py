@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -222,6 +223,35 @@ def test_language_model_counts_every_word_by_itself(spark):
     assert {r.n: r["count"] for r in words.groupBy("n").count().collect()} == {1: 99_998, 2: 1, 3: 1}
 
 
+def ordered_above_shuffled(spark, parts, rounds):
+    """The share of held-out texts that score above the same text with its words shuffled."""
+    rng = random.Random(9)
+    known = [(i, p) for i, p in enumerate(parts) if i % 3]
+    held = [(i, p) for i, p in enumerate(parts) if not i % 3]
+    mixed = [(-1 - i, " ".join(rng.sample(p.split(), len(p.split())))) for i, p in held]
+    model = language_model.train(spark.createDataFrame(known, "doc_id long, text string"), rounds)
+    got = by_id(language_model.score(spark.createDataFrame(held + mixed, "doc_id long, text string"), model))
+    return np.mean([got[i].log_probability > got[-1 - i].log_probability for i, _ in held])
+
+
+def test_language_model_tells_prose_from_shuffled_words(spark):
+    """Prose from Python's own manual, without its 100 most frequent words."""
+    from pydoc_data.topics import topics
+
+    texts = [t.split() for t in topics.values()]
+    common = {w for w, _ in Counter(w.lower() for t in texts for w in t).most_common(100)}
+    texts = [[w for w in t if w.lower() not in common] for t in texts]
+    parts = [" ".join(t[i : i + 80]) for t in texts for i in range(0, len(t) - 79, 80)]
+    assert ordered_above_shuffled(spark, parts, 8) > 0.75
+
+
+def test_language_model_learns_the_order_of_infrequent_words(spark):
+    """Made-up texts: four kinds of words take turns, and no word is frequent."""
+    rng = random.Random(4)
+    parts = [" ".join(f"{'abcd'[j % 4]}{rng.randrange(250)}" for j in range(60)) for _ in range(3000)]
+    assert ordered_above_shuffled(spark, parts, 4) > 0.95
+
+
 def test_url_rules_and_learned_verdicts(spark):
     urls = ["http://a.example.org/es/1", "https://EXAMPLE.org/en/12?x=1", "http://b.org/x", "http://x.com/de/1", "http://x.com/fr/1"]
     urls += ["http://x.com", "http://notorg/x", "no scheme", None, "http://q.net/a1.html#t"]
