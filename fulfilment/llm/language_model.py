@@ -15,8 +15,8 @@ the family first and then the class in it, so a word costs 128 outputs, not 4,09
 Every word has its own count, in a table that grows with the corpus.  Documents are
 indexed in blocks: each lists its different words once, and only these lists are
 joined with the table, so a word in every text adds a row per block.  The network is
-trained where the documents are: each task improves a copy, and Spark averages the
-copies.  The driver holds one network and the frequent words.
+trained on every word, where the documents are: each task improves a copy, and Spark
+averages the copies.  The driver holds one network and the frequent words.
 
 Words are compared by 64-bit hashes of their lower-case form.  Defined cases: a text
 that is NULL or has no words has no tokens, a log-probability of 0 and no mean.  A
@@ -47,8 +47,6 @@ SIGNS = 8
 SIDES = (-2, -1, 1, 2)
 HIDDEN = 24
 ROUNDS = 1
-#: Every document trains the network on one in so many of its words.
-STRIDE = 8
 BATCH = 8192
 #: Numbers of a network in one row on their way to the average.
 ROW = 64
@@ -319,14 +317,9 @@ def train_round(texts: DataFrame, start: Network) -> Network:
         network = Network(first)
         seen = 0
         for batch in batches:
-            for doc_ids, rows in rows_of(batch):
-                around, target = [], []
-                for doc_id, row in zip(doc_ids, rows, strict=True):
-                    classes = np.frombuffer(row, np.uint16)
-                    turn = slice((doc_id or 0) % STRIDE, None, STRIDE)
-                    around.append(windows(classes)[:, turn])
-                    target.append(classes[turn])
-                around, target = np.concatenate(around, axis=1), np.concatenate(target)
+            for [rows] in rows_of(batch):
+                classes = [np.frombuffer(row, np.uint16) for row in rows]
+                around, target = np.concatenate([windows(x) for x in classes], axis=1), np.concatenate(classes)
                 mixed = np.random.default_rng(seen).permutation(len(target))
                 for at in range(0, len(mixed), BATCH):
                     some = mixed[at : at + BATCH]
@@ -342,7 +335,7 @@ def train_round(texts: DataFrame, start: Network) -> Network:
     names = ["part", "weight", *(f"x{i}" for i in range(ROW))]
     schema = "part long, weight double, " + ", ".join(f"x{i} float" for i in range(ROW))
     mean = [(F.sum(F.col(f"x{i}") * F.col("weight")) / F.sum("weight")).alias(f"x{i}") for i in range(ROW)]
-    rows = texts.select("doc_id", "classes").mapInArrow(train, schema).groupBy("part").agg(*mean).collect()
+    rows = texts.select("classes").mapInArrow(train, schema).groupBy("part").agg(*mean).collect()
     return Network(np.array([r[1:] for r in sorted(rows)]).ravel()) if rows else start
 
 

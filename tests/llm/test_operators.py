@@ -252,6 +252,14 @@ def test_language_model_learns_the_order_of_infrequent_words(spark):
     assert ordered_above_shuffled(spark, parts, 4) > 0.95
 
 
+def test_language_model_learns_from_every_word(spark):
+    df = spark.createDataFrame([(i, "one two three") for i in (5, 7, 15)], "doc_id long, text string")
+    model = language_model.train(df)
+    learnt = model.network.bias != language_model.Network(totals=model.vocabulary.totals).bias
+    own = [r["class"] for r in model.vocabulary.words.collect()]
+    assert len(own) == 3 and learnt.ravel()[own].all()
+
+
 def test_url_rules_and_learned_verdicts(spark):
     urls = ["http://a.example.org/es/1", "https://EXAMPLE.org/en/12?x=1", "http://b.org/x", "http://x.com/de/1", "http://x.com/fr/1"]
     urls += ["http://x.com", "http://notorg/x", "no scheme", None, "http://q.net/a1.html#t"]
