@@ -99,12 +99,16 @@ def anchored_pieces(data: bytes) -> tuple[np.ndarray, ...]:
 
 
 def sorted_rotations(text: np.ndarray) -> np.ndarray:
-    """Start positions in the order of the next 216 bytes, from the end to the start again."""
+    """Start positions in the order of the next 128 bytes or more, from the end to the start again.
+
+    Each step joins the ranks of as many neighbouring stretches as 64 bits hold.
+    """
     n = len(text)
     packed = np.zeros(n, np.uint64)
     for i in range(8):
         packed = (packed << np.uint64(8)) | np.roll(text, -i)
-    known, bits = 8, np.uint64(max(1, int(n).bit_length()))
+    known, bits = 8, max(1, int(n).bit_length())
+    joined = min(3, 64 // bits)
     while True:
         order = np.argsort(packed)
         ranked = packed[order]
@@ -112,8 +116,10 @@ def sorted_rotations(text: np.ndarray) -> np.ndarray:
         ranks[order] = np.cumsum(np.concatenate([[False], ranked[1:] != ranked[:-1]])).astype(np.uint64)
         if known > MIN_LENGTH or ranks[order[-1]] == n - 1:
             return order
-        packed = (ranks << (bits + bits)) | (np.roll(ranks, -known) << bits) | np.roll(ranks, -2 * known)
-        known *= 3
+        packed = ranks
+        for i in range(1, joined):
+            packed = (packed << np.uint64(bits)) | np.roll(ranks, -i * known)
+        known *= joined
 
 
 def shared_prefix_groups(text: np.ndarray, length: int = MIN_LENGTH) -> np.ndarray:
@@ -240,7 +246,8 @@ def _compare(pieces: DataFrame) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 key = (row["anchor"], row["part"])
-                if size > TRANSFORMED and key != last:
+                # Within a transform rows must stand in the order of documents, so parts of one anchor never meet.
+                if held and key != last and (size > TRANSFORMED or key[0] == last[0]):
                     yield transform(held)
                     held, size = [], 0
                 held.append(row)
@@ -284,7 +291,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     dealt = (
         kinds.join(unlike, "anchor")
         .select("anchor", "parts", "first.*")
-        .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+        .withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.col("parts")))
     )
     compared = stored(_compare(_texts_of(dealt, docs)), "compared-pieces")
     left = compared.where("digest IS NOT NULL")

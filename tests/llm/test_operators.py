@@ -100,6 +100,33 @@ def test_passages_of_a_common_anchor_are_compared_across_parts(spark, docs, monk
     assert sorted(repeated_passages.passage_report(docs).collect()) == sorted(whole)
 
 
+def test_the_earliest_copy_stays_when_an_anchor_has_many_parts(spark, monkeypatch):
+    """Made-up texts around one shared passage; each part of its anchor has other ids."""
+    rng = random.Random(12)
+    passage = prose(rng, 30)[:110]
+    rows = [(i, prose(rng, 20) + f"<{passage}>" + prose(rng, 20)) for i in range(12)]
+    monkeypatch.setattr(repeated_passages, "TOGETHER", 1)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = by_id(repeated_passages.passage_report(df))
+    seen = set()
+    for i, text in rows:
+        starts = [at for at in range(len(text) - 99) if text[at : at + 100] in seen]
+        assert got[i].n_removed == len({at + j for at in starts for j in range(100)}), i
+        seen |= {text[at : at + 100] for at in range(len(text) - 99)}
+
+
+def test_rotations_of_a_long_text_are_sorted():
+    """Random bytes with a copied stretch, longer than three ranks fit into 64 bits."""
+    text = np.random.default_rng(3).integers(0, 256, (1 << 21) + 5000).astype(np.uint8)
+    text[-3000:] = text[:3000]
+    order = repeated_passages.sorted_rotations(text)
+    rows = np.stack([np.roll(text, -i)[order[::997]] for i in range(100)], axis=1)
+    found = [r.tobytes() for r in rows]
+    assert found == sorted(found)
+    groups = repeated_passages.shared_prefix_groups(text)
+    assert (groups[:2901] == groups[-3000:-99]).all()
+
+
 @pytest.mark.parametrize("threshold", [similar_sets.SIMILAR, similar_sets.NEAR_DUPLICATE])
 def test_similar_documents_match_brute_force(spark, threshold):
     rng = random.Random(8)
