@@ -87,16 +87,31 @@ def families(contexts: np.ndarray) -> list[np.ndarray]:
     return parts
 
 
+def packed(places: np.ndarray) -> bytes:
+    """Places, compressed; frequent words have small ones, so high bytes are mostly zero."""
+    planes = np.ascontiguousarray(places.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+
+
 def indexed(docs: DataFrame) -> DataFrame:
     """Blocks of documents: their different words, and each text as places in that list."""
 
     def block(doc_ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:
         words, places, counts = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+        often = np.argsort(-counts, kind="stable")
+        rank = np.empty(len(words), np.uint32)
+        rank[often] = np.arange(len(words), dtype=np.uint32)
+        words, counts, places = words[often], counts[often], rank[places]
         near = neighbour_signs(texts)
         signs = np.stack([np.bincount(places, near[:, i], len(words)) for i in range(SIGNS)]).astype(np.int32)
         columns = [pa.array([doc_ids], pa.list_(pa.int64())), pa.array([[len(x) for x in texts]], pa.list_(pa.int64()))]
-        parts = (places.astype(np.uint32), words.view(np.int64), counts.astype(np.int64), signs)
-        return pa.record_batch([*columns, *(pa.array([x.tobytes()], pa.binary()) for x in parts)], names)
+        parts = (words.view(np.int64), counts.astype(np.int64), signs)
+        return pa.record_batch([*columns, pa.array([packed(places)], pa.binary()), *(pa.array([x.tobytes()], pa.binary()) for x in parts)], names)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, hashes, size = [], [], 0
@@ -191,7 +206,7 @@ class Vocabulary:
             classes[place] = kind
             within[place] = np.log(n) - seen[kind]
             [row] = block.to_pylist()
-            places = np.frombuffer(row["places"], np.uint32)
+            places = unpacked(row["places"], sum(row["sizes"]))
             ends = np.cumsum(row["sizes"])
             sums = [float(within[x].sum()) for x in np.split(places, ends[:-1])]
             texts = [x.tobytes() for x in np.split(classes[places], ends[:-1])]
