@@ -37,9 +37,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: White space that the fast encoder's pattern can't take back; such texts are encoded by the vocabulary's own library.
 LONG_SPACE = re.compile(r"\s{10000}")
 #: Links after which a block of texts ends.
-BLOCK = 4_000_000
-#: Bytes of text that are tokenised together.
-TOGETHER = 4 << 20
+BLOCK = 2_000_000
+#: Characters of text that are tokenised together.
+TOGETHER = 1 << 20
 
 
 def byte_signs() -> dict[str, int]:
@@ -58,10 +58,8 @@ class ByteTokens:
 
     def __init__(self, path: str) -> None:
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.plain = Tokenizer.from_file(path)
-        self.plain.encode_special_tokens = True
+        self.path = path
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         special = {token["id"] for token in content["added_tokens"]}
@@ -76,7 +74,11 @@ class ByteTokens:
         return [self._spaced(" " + x) if LONG_SPACE.search(x) else self.encoder.encode_ordinary(" " + x) for x in texts]
 
     def _spaced(self, text: str) -> list[int]:
-        return self.plain.encode(text, add_special_tokens=False).ids
+        from tokenizers import Tokenizer
+
+        plain = Tokenizer.from_file(self.path)
+        plain.encode_special_tokens = True
+        return plain.encode(text, add_special_tokens=False).ids
 
 
 class PieceTokens:
