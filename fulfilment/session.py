@@ -121,3 +121,9 @@ def complete_folders(spark: SparkSession, path: str) -> list[str]:
     fs, where = _file_system(spark, path)
     found = [status.getPath().toString() for status in fs.listStatus(where)]
     return [f for f in found if fs.exists(_file_system(spark, f"{f}/_SUCCESS")[1])]
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of everything in ``path``."""
+    fs, where = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(where)]
