@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from fulfilment import session
 from fulfilment.functions import rules
-from fulfilment.operators import access, kpis, quality, reports, service, silver, stock
+from fulfilment.operators import access, key_discovery, kpis, patterns, quality, reports, service, silver, stock
 from fulfilment.plans import acceptance, bronze, gold
 from fulfilment.schemas import SOURCE_FILES
 from fulfilment.sources import files
 from fulfilment.sources.tables import read_table
 from fulfilment.streaming import items as streams
+from fulfilment.streaming import order_lines
 
 FACT_INPUTS = ("lips", "likp", "vbap", "vbak", "mara", "delivery_type_decode", "plant_business_unit")
 SOURCE_TABLES = ("vbak", "vbap", "likp", "lips", "mara", "mard", "plant_business_unit", "delivery_type_decode")
@@ -430,9 +431,50 @@ def stock_reallocation_plan(spark: SparkSession, folder: str) -> DataFrame:
     return stock.stock_reallocation_plan(open_order_lines(spark, folder), _t(spark, folder, "mard"))
 
 
+def open_order_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each open order line its plant can ship, oldest orders first."""
+    return stock.open_order_allocation(open_order_lines(spark, folder), _t(spark, folder, "mard"))
+
+
+def stock_age(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE) -> DataFrame:
+    """When the stock of each location was received."""
+    return stock.stock_age(_t(spark, folder, "matdoc"), as_of)
+
+
+def stock_out_periods(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE) -> DataFrame:
+    """Periods without stock and the order lines that waited meanwhile."""
+    s = _sources(spark, folder, ("vbap", "vbak", "lips", "likp"))
+    periods = _stored(spark, stock.stock_outs(_t(spark, folder, "matdoc"), as_of), "stock_outs")
+    waiting = stock.waiting_lines(s["vbap"], s["vbak"], s["lips"], s["likp"], as_of)
+    return stock.stock_out_periods(periods, _stored(spark, stock.waiting_without_stock(periods, waiting), "waiting_without_stock"))
+
+
+def late_delivery_patterns(spark: SparkSession, folder: str, min_items: int = 30, min_ratio: float = 1.5) -> DataFrame:
+    """Combinations of plant, customer, material group and type that are late unusually often."""
+    counts = patterns.late_counts(gold.fact_with_checks(_sources(spark, folder, FACT_INPUTS)))
+    return patterns.late_delivery_patterns(_stored(spark, counts, "late_counts"), min_items, min_ratio)
+
+
+def order_process_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The paths that orders take from order to receipt."""
+    s = _sources(spark, folder, ("vbak", "lips", "likp", "delivery_times"))
+    return patterns.order_process_paths(s["vbak"], s["lips"], s["likp"], s["delivery_times"])
+
+
 # ---- data quality ------------------------------------------------------------------
 
 
+def audit_sample(spark: SparkSession, folder: str, size: int = 20, seed: int = 42) -> DataFrame:
+    """Items of each business unit whose OTIF is to be checked by hand."""
+    return patterns.audit_sample(fact(spark, folder), size, seed)
+
+
+def source_key_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """All smallest column sets that identify a row of each source table."""
+    tables = {n: _stored(spark, df.distinct(), f"different_{n}") for n, df in _sources(spark, folder, SOURCE_TABLES).items()}
+    return key_discovery.source_key_discovery(spark, tables)
+
+
 def acceptance_report(spark: SparkSession, folder: str) -> DataFrame:
     """The business acceptance cases, checked on every item of the fact."""
     s = _sources(spark, folder, FACT_INPUTS)
@@ -542,11 +584,11 @@ def bronze_ingest(spark: SparkSession, raw_path: str, namespace: str = "bronze")
 # ---- streaming ------------------------------------------------------------------------
 
 
-def _item_files(spark: SparkSession, folder: str) -> tuple[str, str]:
-    """The folder and file pattern under which the lips extract arrives: one
-    file beside the other tables, or a folder of part files."""
-    table = f"{folder}/lips.parquet"
-    return (table, "*.parquet") if session.is_folder(spark, table) else (folder, "lips.parquet")
+def _item_files(spark: SparkSession, folder: str, name: str = "lips") -> tuple[str, str]:
+    """The folder and file pattern under which an extract arrives: one file
+    beside the other tables, or a folder of part files."""
+    table = f"{folder}/{name}.parquet"
+    return (table, "*.parquet") if session.is_folder(spark, table) else (folder, f"{name}.parquet")
 
 
 def stream_delivery_item_dedup(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
@@ -569,3 +611,15 @@ def stream_otif_by_unit_day(spark: SparkSession, folder: str, work_dir: str | No
     static = _sources(spark, folder, tuple(n for n in FACT_INPUTS if n != "lips"))
     work = work_dir or session.run_dir(spark, "stream_otif_by_unit_day")
     return streams.run_daily_otif(spark, source, static, work, pattern=pattern)
+
+
+def stream_overdue_order_lines(
+    spark: SparkSession, folder: str, work_dir: str | None = None, days: int = 10, as_of: dt.date = EXTRACT_DATE
+) -> DataFrame:
+    """Stream order lines and delivery items into alerts for overdue lines.
+
+    ``work_dir`` is as in :func:`stream_delivery_item_dedup`.
+    """
+    lines, items = (_item_files(spark, folder, n) for n in ("vbap", "lips"))
+    work = work_dir or session.run_dir(spark, "stream_overdue_order_lines")
+    return order_lines.run_overdue_lines(spark, lines, items, _t(spark, folder, "vbak"), _t(spark, folder, "likp"), work, days, as_of)

@@ -33,10 +33,10 @@ def stock_history(matdoc: DataFrame, first: dt.date, last: dt.date) -> DataFrame
     """Opening stock, receipts, issues and closing stock per location and month.
 
     Every location has a row for each month from ``first`` to ``last``, also
-    without movements.  The running balance is a window over monthly sums, whose
+    without movements.  A movement without a date belongs to no month.  The running balance is a window over monthly sums, whose
     number per location is bounded by the calendar.
     """
-    q = F.col("quantity")
+    q = F.when(F.col("day").isNotNull(), F.col("quantity")).otherwise(F.lit(0))
     monthly = (
         movements(matdoc)
         .groupBy(*LOCATION, F.trunc("day", "month").alias("month"))
@@ -98,7 +98,7 @@ def short_shipments_vs_stock(short: DataFrame, matdoc: DataFrame) -> DataFrame:
     pass through a window.  ``short`` is read twice; give it stored.
     """
     asked = short.select(*LOCATION, F.col("actual_delivery_date").alias("day"), F.lit(None).cast("bigint").alias("quantity"))
-    days = movements(matdoc).unionByName(asked).groupBy(*LOCATION, "day").agg(
+    days = movements(matdoc).where(F.col("day").isNotNull()).unionByName(asked).groupBy(*LOCATION, "day").agg(
         F.sum("quantity").alias("_net"), F.count_if(F.col("quantity").isNull()).alias("_asked")
     )
     earlier = Window.partitionBy(*LOCATION).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -149,3 +149,115 @@ def stock_reallocation_plan(open_lines: DataFrame, mard: DataFrame) -> DataFrame
         F.first("_to", ignorenulls=True).over(onwards).alias("to_plant"),
         (F.col("_end") - F.coalesce(F.lag("_end").over(along), F.lit(0))).alias("quantity"),
     ).where(F.col("from_plant").isNotNull() & F.col("to_plant").isNotNull())
+
+
+def open_order_allocation(open_lines: DataFrame, mard: DataFrame) -> DataFrame:
+    """How much of each open order line its plant can ship, oldest orders first.
+
+    What earlier days take is summed per day first, so that lines are only put in
+    order within a day, however many ask for one material.
+    """
+    pair = ["material_id", "plant"]
+    stock = mard.groupBy(F.col("MATNR").alias("material_id"), F.col("WERKS").alias("plant")).agg(F.sum("LABST").cast("bigint").alias("_stock"))
+    lines = open_lines.withColumn("_wanted", F.greatest(F.coalesce("order_quantity", F.lit(0)), F.lit(0)).cast("bigint"))
+    earlier_days = Window.partitionBy(*pair).orderBy(F.col("order_date").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        lines.groupBy(*pair, "order_date")
+        .agg(F.sum("_wanted").alias("_day"))
+        .join(stock, pair)
+        .select(*pair, F.col("order_date").alias("_date"), (F.col("_stock") - F.coalesce(F.sum("_day").over(earlier_days), F.lit(0))).alias("_left"))
+        .where("_left > 0")
+    )
+    days = days.withColumnsRenamed({c: f"_{c}" for c in pair})
+    same = [F.col(c) == F.col(f"_{c}") for c in pair] + [F.col("order_date").eqNullSafe(F.col("_date"))]
+    before = Window.partitionBy(*pair, "order_date").orderBy("sales_order_id", "sales_order_item_id").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.coalesce("_left", F.lit(0)) - F.coalesce(F.sum("_wanted").over(before), F.lit(0))
+    return lines.join(days, same, "left").withColumn("allocated_quantity", F.greatest(F.least("_wanted", left), F.lit(0))).select(
+        "sales_order_id", "sales_order_item_id", "customer_id", "order_date", *pair, "order_quantity", "allocated_quantity"
+    )
+
+
+def stock_age(matdoc: DataFrame, as_of: dt.date) -> DataFrame:
+    """When the stock of each location was received, if the oldest units leave first."""
+    receipt = F.greatest("quantity", F.lit(0))
+    days = (
+        movements(matdoc)
+        .where(F.col("day") <= F.lit(as_of))
+        .groupBy(*LOCATION, "day")
+        .agg(F.sum("quantity").alias("_net"), F.sum(receipt).alias("_received"))
+    )
+    location = Window.partitionBy(*LOCATION)
+    later = location.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    missing = F.sum("_net").over(location) - F.coalesce(F.sum("_received").over(later), F.lit(0))
+    return days.withColumn("quantity", F.least("_received", missing)).where("quantity > 0").select(
+        *LOCATION, F.col("day").alias("receipt_date"), "quantity", F.datediff(F.lit(as_of), "day").alias("age_days")
+    )
+
+
+#: Days of one bucket in which periods and waiting lines meet.
+MEETING_DAYS = 32
+
+
+def stock_outs(matdoc: DataFrame, as_of: dt.date) -> DataFrame:
+    """Longest periods in which a plant had none of a material, up to ``as_of``."""
+    pair = ["material_id", "plant"]
+    order = Window.partitionBy(*pair).orderBy("day")
+    empty = F.sum("_net").over(order) <= 0
+    days = (
+        movements(matdoc)
+        .where(F.col("day") <= F.lit(as_of))
+        .groupBy(*pair, "day")
+        .agg(F.sum("quantity").alias("_net"))
+        .select(*pair, "day", empty.alias("_empty"), F.coalesce(F.date_sub(F.lead("day").over(order), 1), F.lit(as_of)).alias("_until"))
+    )
+    starts = F.col("_empty") & ~F.coalesce(F.lag("_empty").over(order), F.lit(False))
+    return (
+        days.withColumn("_period", F.sum(starts.cast("int")).over(order))
+        .where("_empty")
+        .groupBy(*pair, "_period")
+        .agg(F.min("day").alias("first_day"), F.max("_until").alias("last_day"))
+        .drop("_period")
+    )
+
+
+def waiting_lines(vbap: DataFrame, vbak: DataFrame, lips: DataFrame, likp: DataFrame, as_of: dt.date) -> DataFrame:
+    """Order lines with the days from order to the day before their first goods issue."""
+    issued = likp.where(F.col("WADAT_IST").isNotNull()).select("VBELN", "WADAT_IST")
+    first_issue = lips.select("VBELN", "VGBEL", "VGPOS").join(issued, "VBELN").groupBy("VGBEL", "VGPOS").agg(F.min("WADAT_IST").alias("_issued"))
+    return (
+        vbap.join(vbak.select("VBELN", F.col("ERDAT").alias("_from")), "VBELN")
+        .join(first_issue.withColumnsRenamed({"VGBEL": "VBELN", "VGPOS": "POSNR"}), ["VBELN", "POSNR"], "left")
+        .select(
+            F.col("VBELN").alias("sales_order_id"), F.col("POSNR").alias("sales_order_item_id"), F.col("MATNR").alias("material_id"),
+            F.col("WERKS").alias("plant"), "_from", F.coalesce(F.date_sub("_issued", 1), F.lit(as_of)).alias("_to"),
+        )
+        .where(F.col("_from") <= F.col("_to"))
+    )
+
+
+def waiting_without_stock(periods: DataFrame, waiting: DataFrame) -> DataFrame:
+    """Pairs of a stock-out and an order line that waited during it.
+
+    Both are laid out over buckets of days and meet in the first one that they share,
+    so a line is compared only with periods near its own days.
+    """
+    bucket = lambda day: F.floor(F.datediff(day, F.lit(dt.date(1970, 1, 1))) / MEETING_DAYS)
+    over = lambda first, last: F.explode(F.sequence(bucket(F.col(first)), bucket(F.col(last)))).alias("_bucket")
+    first, last = F.greatest("first_day", "_from"), F.least("last_day", "_to")
+    return (
+        periods.select("*", over("first_day", "last_day"))
+        .join(waiting.select("*", over("_from", "_to")), ["material_id", "plant", "_bucket"])
+        .where((first <= last) & (F.col("_bucket") == bucket(first)))
+        .select("material_id", "plant", "first_day", "last_day", "sales_order_id", "sales_order_item_id", (F.datediff(last, first) + 1).alias("waiting_days"))
+    )
+
+
+def stock_out_periods(periods: DataFrame, met: DataFrame) -> DataFrame:
+    """Every stock-out with the order lines that waited, or one row without any.
+
+    Both inputs are read twice; give the results of :func:`stock_outs` and
+    :func:`waiting_without_stock` stored.
+    """
+    key = ["material_id", "plant", "first_day"]
+    quiet = periods.join(met.select(*key).distinct(), key, "left_anti").withColumn("waiting_days", F.lit(0))
+    return met.unionByName(quiet, allowMissingColumns=True)

@@ -2,6 +2,7 @@
 micro-batches, in an order that puts worse copies of an item first, and the
 job is stopped and restarted between arrivals."""
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -12,6 +13,7 @@ import pytest
 from fulfilment.operators import kpis, silver
 from fulfilment.plans import gold
 from fulfilment.streaming import items as streams
+from fulfilment.streaming import order_lines
 from tests import frames
 
 
@@ -75,3 +77,25 @@ def test_stream_daily_otif_matches_batch_across_restarts(spark, landing):
     assert rows(again) == rows(got)
     total = kpis.kpi_otif(fact).first()
     assert sum(r.otif_items for r in got.collect()) == total.otif_items
+
+
+def test_overdue_lines_once_whatever_arrives_first(spark, tmp_path):
+    """Files come one by one, the job stops in between, and the last file comes twice."""
+    found = frames.sources(spark)
+    lines, items = found["vbap"].repartition(3), found["lips"].repartition(4)
+    as_of = dt.date(2025, 2, 1)
+    want = sorted(map(tuple, order_lines.overdue(order_lines.lines_and_issues(lines, items, found["likp"]), found["vbak"], 6, as_of).collect()), key=str)
+    assert len(want) == 2
+
+    def run():
+        sources = ((str(tmp_path / name), "*.parquet") for name in ("lines", "items"))
+        return order_lines.run_overdue_lines(spark, *sources, found["vbak"], found["likp"], str(tmp_path / "work"), 6, as_of, max_files_per_trigger=1)
+
+    items.limit(0).write.parquet(str(tmp_path / "items"))
+    lines.write.parquet(str(tmp_path / "lines"))
+    assert len(run().collect()) == 5
+    items.write.mode("append").parquet(str(tmp_path / "items"))
+    assert sorted(map(tuple, run().collect()), key=str) == want
+    items.write.mode("append").parquet(str(tmp_path / "items"))
+    lines.write.mode("append").parquet(str(tmp_path / "lines"))
+    assert sorted(map(tuple, run().collect()), key=str) == want
