@@ -41,6 +41,28 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one when ``docs`` has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_row_number(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number of its own for each row, in the order of ``doc_id``.
+
+    Ids that are all given and different are such numbers already.  Otherwise the rows
+    are sorted by id, rows without one last, and stored with their new numbers.
+    """
+    number = F.col("doc_id").cast("long")
+    unclear = docs.groupBy(number.alias("doc_id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR doc_id IS NULL")
+    if unclear.isEmpty():
+        return docs.withColumn(name, number)
+    order = [number.asc_nulls_last(), F.xxhash64("text")]
+    return stored(docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def rows_of(batch: pa.RecordBatch, size: int = 256) -> Iterator[tuple[list, ...]]:
     """The columns of an Arrow batch as lists, ``size`` rows at a time."""
     for start in range(0, batch.num_rows, size):

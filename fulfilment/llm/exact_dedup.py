@@ -13,15 +13,19 @@ marked as kept.  An empty batch appends nothing.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fulfilment.llm.common import id_and_text, read_table, stored
-from fulfilment.session import run_dir
+from fulfilment.llm.common import free_name, id_and_text, read_table, stored
+from fulfilment.session import folder_names, is_folder, run_dir
 
 SPACES = r"[\x20\x09-\x0D]+"
-INDEX_BUCKETS = 16
+#: Digests in a bucket of a new index, about 50 MB.
+PER_BUCKET = 1_000_000
+LEAST_BUCKETS = 16
+COLUMNS = "digest BINARY, keep_id BIGINT, batch STRING"
 
 
 def text_digest(text: Column) -> Column:
@@ -29,68 +33,88 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " ").cast("binary"), 256))
 
 
-def open_index(spark: SparkSession, table: str, path: str, buckets: int = INDEX_BUCKETS) -> str:
-    """Register the digest index stored at ``path``, creating it when missing.
+@dataclass
+class DigestIndex:
+    """An index stored in ``path``, registered as ``table`` while it is in use.
 
-    ``buckets`` belongs to the stored files: give the same number each time.
-    About one bucket per 100 MB of digests keeps the merge even.
+    The name of its folder tells how many buckets it has.
     """
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT) USING parquet "
-        f"CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS LOCATION '{path}'"
-    )
-    return table
-
-
-def append_unseen(groups: DataFrame, table: str, path: str, buckets: int = INDEX_BUCKETS) -> None:
-    """Append the digests that the index lacks, by a sort-merge anti-join."""
-    known = groups.sparkSession.table(table).select("digest").hint("merge")
-    fresh = groups.select("digest", "keep_id").join(known, "digest", "left_anti")
-    (
-        fresh.repartition(buckets, "digest")
-        .write.mode("append")
-        .format("parquet")
-        .option("path", path)
-        .bucketBy(buckets, "digest")
-        .sortBy("digest")
-        .saveAsTable(table)
-    )
+
+    spark: SparkSession
+    table: str
+    path: str
+    buckets: int
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, expected: int) -> DigestIndex:
+        """The index in ``path``; a new one gets buckets for ``expected`` digests."""
+        names = folder_names(spark, path) if is_folder(spark, path) else []
+        sizes = [int(n.removeprefix("buckets-")) for n in names if n.startswith("buckets-")]
+        buckets = sizes[0] if sizes else max(LEAST_BUCKETS, -(-expected // PER_BUCKET))
+        table, where = f"digest_index_{uuid.uuid4().hex[:12]}", f"{path}/buckets-{buckets}"
+        spark.sql(
+            f"CREATE TABLE {table} ({COLUMNS}) USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{where}'"
+        )
+        return cls(spark, table, where, buckets)
+
+    def rows(self) -> DataFrame:
+        return self.spark.table(self.table)
+
+    def append(self, fresh: DataFrame) -> None:
+        """Add digests by a sort-merge anti-join with those that are there."""
+        unseen = fresh.select("digest", "keep_id", "batch").join(self.rows().select("digest").hint("merge"), "digest", "left_anti")
+        (
+            unseen.repartition(self.buckets, "digest")
+            .write.mode("append")
+            .format("parquet")
+            .option("path", self.path)
+            .bucketBy(self.buckets, "digest")
+            .sortBy("digest")
+            .saveAsTable(self.table)
+        )
+
+    def close(self) -> None:
+        """Take the table out of the catalog; its files stay."""
+        self.spark.sql(f"DROP TABLE {self.table}")
 
 
-def deduplicate(docs: DataFrame, table: str, path: str, buckets: int = INDEX_BUCKETS) -> DataFrame:
-    """Decide for each row of ``docs`` whether its text is new; extend the index.
+def deduplicate(docs: DataFrame, path: str, batch: str | None = None) -> DataFrame:
+    """Decide for each row of ``docs`` whether its text is new; extend the index in ``path``.
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256``: the document
     that stands for the text, the rows of this batch with that text, and whether
     this row is the one that stays.  A text that an earlier batch brought keeps
     the id it was indexed under, and no row of this batch is kept.
+
+    ``batch`` names the rows.  When a job failed after it had extended the index, run
+    it again with the same rows and name: texts that this batch brought itself are
+    still new to it.
     """
     spark = docs.sparkSession
+    batch = batch or uuid.uuid4().hex
     rows = stored(
         id_and_text(docs).select(
             "doc_id", text_digest(F.col("text")).alias("digest"), F.monotonically_increasing_id().alias("row")
         ),
         "text-digests",
     )
+    index = DigestIndex.open(spark, path, rows.count())
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    known = index.rows().where(F.col("batch") != batch).select("digest", F.col("keep_id").alias("known_id"), F.lit(True).alias("known"))
     groups = stored(
         rows.groupBy("digest")
         .agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"))
-        .select("digest", "group_size", F.col("first.doc_id").alias("keep_id"), F.col("first.row").alias("keep_row"))
-        .join(
-            spark.table(open_index(spark, table, path, buckets)).withColumnRenamed("keep_id", "known_id").hint("merge"),
-            "digest",
-            "left",
-        )
-        .withColumn("known", F.col("known_id").isNotNull()),
+        .select("digest", "group_size", F.col("first.doc_id").alias("keep_id"), F.col("first.row").alias("keep_row"), F.lit(batch).alias("batch"))
+        .join(known.hint("merge"), "digest", "left"),
         "digest-groups",
     )
-    append_unseen(groups, table, path, buckets)
+    index.append(groups.where("known IS NULL"))
+    index.close()
     standing = groups.select(
         "digest",
         "group_size",
-        F.coalesce("known_id", "keep_id").alias("keep_id"),
-        F.when(~F.col("known"), F.col("keep_row")).alias("keep_row"),
+        F.when(F.col("known"), F.col("known_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.when(F.col("known").isNull(), F.col("keep_row")).alias("keep_row"),
     )
     return rows.join(standing, "digest").select(
         "doc_id",
@@ -103,27 +127,17 @@ def deduplicate(docs: DataFrame, table: str, path: str, buckets: int = INDEX_BUC
 
 def deduplicate_fresh(docs: DataFrame) -> DataFrame:
     """:func:`deduplicate` against a new index on shared storage."""
-    return deduplicate(
-        docs, f"digest_index_{uuid.uuid4().hex[:12]}", f"{run_dir(docs.sparkSession, 'digest-index')}/rows"
-    )
+    return deduplicate(docs, run_dir(docs.sparkSession, "digest-index"))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text an earlier document has."""
-    kept = (
-        deduplicate_fresh(docs)
-        .where("kept")
-        .select(F.col("doc_id").alias("_keep_id"), F.unhex("text_sha256").alias("_keep_digest"))
-    )
-    marked = docs.withColumn("_digest", text_digest(F.col("text")))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_keep_id")) & (F.col("_digest") == F.col("_keep_digest"))
-    copies = Window.partitionBy("_digest", "doc_id").orderBy("doc_id")
-    return (
-        marked.join(kept, same, "left_semi")
-        .withColumn("_copy", F.row_number().over(copies))
-        .where("_copy = 1")
-        .select(*docs.columns)
-    )
+    digest, copy, keep_id, keep_digest = (free_name(docs, n) for n in ("digest", "copy", "keep_id", "keep_digest"))
+    kept = deduplicate_fresh(docs).where("kept").select(F.col("doc_id").alias(keep_id), F.unhex("text_sha256").alias(keep_digest))
+    marked = docs.withColumn(digest, text_digest(F.col("text")))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(keep_id)) & (F.col(digest) == F.col(keep_digest))
+    copies = Window.partitionBy(digest, "doc_id").orderBy("doc_id")
+    return marked.join(kept, same, "left_semi").withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1).select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

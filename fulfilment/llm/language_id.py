@@ -15,7 +15,6 @@ that sorts first.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -32,13 +31,19 @@ TEXTS_PER_LANGUAGE = 300
 LANDMARKS_PER_LANGUAGE = 48
 RIDGE = 1e-3
 
-LETTER = re.compile(r"[^\W\d_]")
+#: Longest text that the model learns from, in characters.
+LONGEST_LEARNED = 200_000
 #: ASCII signs and digits say nothing about the language and count as blanks.
 BLANKED = bytes(i if i > 127 or chr(i).isalpha() else 32 for i in range(256))
 #: First address of the n-grams of each length; the last is the number of addresses.
 ADDRESS = (0, 1 << 8, (1 << 8) + (1 << 16), (1 << 8) + (1 << 16) + (1 << 24))
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; fractions, powers and Roman numeral signs are none."""
+    return any(map(str.isalpha, text))
+
+
 def ngrams(text: str) -> np.ndarray:
     """Addresses of all byte n-grams of a lower-cased text, repeats included."""
     one = np.frombuffer(f" {text.lower()} ".encode().translate(BLANKED), np.uint8).astype(np.int32)
@@ -71,7 +76,7 @@ class LanguageModel:
     def predict(self, texts: Sequence[str | None]) -> tuple[list[str], list[float]]:
         """The language of each text and how certain it is, from 0 to 1."""
         names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        known = [i for i, text in enumerate(texts) if self.languages and text and LETTER.search(text)]
+        known = [i for i, text in enumerate(texts) if self.languages and text and has_letter(text)]
         if known:
             margins = self.presence([texts[i] for i in known]) @ self.weights + self.bias
             best = margins.argmax(axis=1)
@@ -111,7 +116,8 @@ def fit(texts: Sequence[str], languages: Sequence[str], landmarks: int = LANDMAR
 def labelled_texts(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
     """A fixed choice of up to ``per_language`` labelled texts of each language.
 
-    Ids are chosen before any text is read, in the order of their hashes.
+    Ids are chosen before any text is read, in the order of their hashes.  They are few
+    enough for every task, so the texts aren't shuffled.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
@@ -119,12 +125,13 @@ def labelled_texts(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> D
         .select("doc_id", "lang", F.row_number().over(order).alias("turn"))
         .where(F.col("turn") <= per_language)
     )
-    return docs.select("doc_id", "text").where("text IS NOT NULL").join(chosen, "doc_id").orderBy("lang", "turn")
+    texts = docs.select("doc_id", "text").where(F.length("text") <= LONGEST_LEARNED)
+    return texts.join(F.broadcast(chosen), "doc_id").orderBy("lang", "turn")
 
 
 def train(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit a model on the labelled documents that aren't held out."""
-    rows = [r for r in labelled_texts(docs, per_language).collect() if LETTER.search(r["text"])]
+    rows = [r for r in labelled_texts(docs, per_language).collect() if has_letter(r["text"])]
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
@@ -159,7 +166,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
             texts = batch.column("text")
             for at in range(0, batch.num_rows, 128):
                 part = texts.slice(at, 128).to_pylist()
-                names = model.predict(part)[0] if model.languages else [None if x and LETTER.search(x) else UNDETERMINED for x in part]
+                names = model.predict(part)[0] if model.languages else [None if x and has_letter(x) else UNDETERMINED for x in part]
                 yield batch.slice(at, 128).filter(pa.array([x != UNDETERMINED for x in names]))
 
     model.column = None

@@ -1,7 +1,7 @@
 """Packing tokenised documents into fixed-length training sequences.
 
-Documents are cut into full sequences and a rest.  The rests are packed as a
-cutting-stock problem: their lengths, rounded up to a grid, form a histogram;
+Documents are cut into full sequences and a rest.  Short rests of one length are
+bundled, and the bundles are packed as a cutting-stock problem: their lengths, rounded up to a grid, form a histogram;
 a linear program chooses how often to use each pattern of lengths, and new
 patterns come from a knapsack that prices them by the program's dual values.
 The rounded solution is a short table, which Spark applies to the documents
@@ -34,9 +34,12 @@ CAPACITY = 4096
 END_TOKEN = 2
 #: Lengths are rounded up to this many tokens when patterns are chosen.
 GRID = 16
+#: Short pieces of one length are bundled up to this many tokens, so that rounding costs little.
+BUNDLE = 512
 #: Rows that are ranked together; a length with more rows is ranked in parts.
 RANKED_TOGETHER = 200_000
-REMEMBERED = 800_000
+#: Bytes of words and their ids that a worker remembers, about.  Less memory costs time.
+REMEMBERED = 200 << 20
 
 
 class WordTokenizer:
@@ -58,11 +61,21 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.forget()
-
-    def forget(self) -> None:
         self.known = Numbered()
         self.ids: list[bytes] = []
+        self.size = 0
+        self.remembered = REMEMBERED
+
+    def forget(self) -> None:
+        """Forget the newest words beyond the bound; frequent ones were seen early."""
+        while self.size > self.remembered:
+            self.size -= self._cost(self.known.popitem()[0])
+            self.ids.pop()
+
+    @staticmethod
+    def _cost(word: str) -> int:
+        """Bytes that a word takes with its number and ids, about."""
+        return 240 + 4 * len(word)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -80,14 +93,16 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         plain = [x.isascii() or self._composed(x) for x in texts]
-        if len(self.known) > REMEMBERED:
-            self.forget()
         number = self.known.__getitem__
         words = [list(map(number, self.word.findall(x))) if p else [] for x, p in zip(texts, plain, strict=True)]
         if new := len(self.known) - len(self.ids):
-            self.ids += self._words(self.known.last(new))
+            fresh = self.known.last(new)
+            self.size += sum(map(self._cost, fresh))
+            self.ids += self._words(fresh)
         ids = self.ids.__getitem__
-        return [b"".join(map(ids, w)) if p else self._whole([x])[0] for x, w, p in zip(texts, words, plain, strict=True)]
+        encoded = [b"".join(map(ids, w)) if p else self._whole([x])[0] for x, w, p in zip(texts, words, plain, strict=True)]
+        self.forget()
+        return encoded
 
     @staticmethod
     def _composed(text: str) -> bool:
@@ -100,7 +115,9 @@ def load(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def tokenized_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY, end_token: int = END_TOKEN) -> DataFrame:
+def tokenized_pieces(
+    docs: DataFrame, path: str, capacity: int = CAPACITY, end_token: int = END_TOKEN, remembered: int = REMEMBERED
+) -> DataFrame:
     """Tokenise every text, add the end token and cut it into pieces.
 
     Returns ``doc_id, start, length, ids, doc_tokens``; every piece but a
@@ -111,6 +128,7 @@ def tokenized_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY, end_t
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(path)
+        tokenizer.remembered = remembered
         for batch in batches:
             for doc_ids, texts in rows_of(batch):
                 columns: list[list] = [[] for _ in names]
@@ -240,26 +258,55 @@ def ranked_within(pieces: DataFrame, key: str, order: list[str]) -> DataFrame:
     )
 
 
+def bundles(counts: Mapping[int, int], grid: int, most: int) -> tuple[dict[int, int], list[tuple[int, int, int, int, int]]]:
+    """How pieces of each length are bundled before they are planned.
+
+    ``counts`` maps a length to its number of pieces.  Returns the number of bundles of
+    each size, in grid steps, and rows ``length, each, from_turn, size, from_place``: from
+    that turn on, bundles of ``each`` pieces have that size, and the first of them has that
+    place among all bundles of the size.
+    """
+    places: dict[int, int] = {}
+    rows = []
+    for length, n in sorted(counts.items()):
+        each = min(range(1, max(1, most // length) + 1), key=lambda m: (-(-m * length // grid) * grid / (m * length), m))
+        full, rest = divmod(n, each)
+        for turn, pieces, times in ((0, each, full), (full, rest, int(rest > 0))):
+            if times:
+                size = -(-pieces * length // grid)
+                rows.append((length, each, turn, size, places.get(size, 0)))
+                places[size] = places.get(size, 0) + times
+    return places, rows
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY, grid: int = GRID) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of at most ``capacity`` tokens.
 
     ``pieces`` has ``doc_id``, ``start`` and ``length``; other columns are kept.
     It is read several times, so give it stored.
     """
-    sized = pieces.withColumn("size", F.ceil(F.col("length") / grid).cast("int"))
-    counts = {r["size"]: r["count"] for r in sized.groupBy("size").count().collect()}
+    lengths = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    counts, bundled = bundles(lengths, grid, min(BUNDLE, capacity))
+    spark = pieces.sparkSession
+    ends = {length: turn for length, _, turn, _, _ in bundled}
+    bundled = [(*row, ends[row[0]] if ends[row[0]] > row[2] else None) for row in bundled]
+    kinds = F.broadcast(spark.createDataFrame(bundled, "length long, each_bundle int, from_turn long, size int, from_place long, to_turn long"))
     rows = plan_rows(solve_cutting_stock(counts, capacity // grid))
     schema = "size int, from_rank long, to_rank long, each int, from_sequence long, from_slot int"
-    plan = F.broadcast(pieces.sparkSession.createDataFrame(rows, schema))
-    turn = F.col("rank") - F.col("from_rank")
+    plan = F.broadcast(spark.createDataFrame(rows, schema))
+    bundle = F.floor(F.col("rank") / F.col("each_bundle"))
+    turn = F.col("place") - F.col("from_rank")
     placed = (
-        ranked_within(sized, "size", ["doc_id", "start"])
+        ranked_within(pieces, "length", ["doc_id", "start"])
+        .join(kinds, "length")
+        .where((bundle >= F.col("from_turn")) & (F.col("to_turn").isNull() | (bundle < F.col("to_turn"))))
+        .withColumn("place", F.col("from_place") + bundle - F.col("from_turn"))
         .join(plan, "size")
-        .where("rank >= from_rank AND rank < to_rank")
+        .where("place >= from_rank AND place < to_rank")
         .withColumn("sequence_id", F.col("from_sequence") + F.floor(turn / F.col("each")))
         .withColumn("slot", F.col("from_slot") + turn % F.col("each"))
     )
-    ahead = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = Window.partitionBy("sequence_id").orderBy("slot", "length", "rank").rowsBetween(Window.unboundedPreceding, -1)
     return placed.select(
         *pieces.columns, "sequence_id", F.coalesce(F.sum("length").over(ahead), F.lit(0)).alias("offset")
     )
@@ -270,9 +317,9 @@ def crc32_of(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
-def pack_documents(docs: DataFrame, path: str) -> DataFrame:
+def pack_documents(docs: DataFrame, path: str, remembered: int = REMEMBERED) -> DataFrame:
     """Tokenise and pack ``docs``; one row per piece with the digest of its ids."""
-    return pack(stored(crc32_of(tokenized_pieces(docs, path)), "token-pieces"))
+    return pack(stored(crc32_of(tokenized_pieces(docs, path, remembered=remembered)), "token-pieces"))
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -15,8 +15,8 @@ the suffixes still together are the repeated strings.
 An anchor may occur in any share of all documents.  Its pieces are then dealt to
 several transforms, and strings that survived one are compared by digest.
 
-Defined cases: a NULL text counts as empty and loses nothing.  Repeated rows with
-one id count as one text after the other only if their texts differ; give ids once.
+Defined cases: a NULL text counts as empty and loses nothing.  Rows that
+share an id are texts of their own, in the order of a hash; rows without an id come last.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulfilment.llm.common import id_and_text, odd_powers, read_table, rows_of, stored
+from fulfilment.llm.common import free_name, id_and_text, odd_powers, read_table, rows_of, stored, with_row_number
 
 MIN_LENGTH = 100
 ANCHOR = 32
@@ -320,14 +320,16 @@ def without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
-def _with_spans(docs: DataFrame) -> DataFrame:
-    """``docs`` with the list of spans to remove as ``_spans``."""
+def _with_spans(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with the list of spans to remove from each row as column ``name``."""
+    row = free_name(docs, "row")
+    numbered = with_row_number(docs, row)
     spans = (
-        repeated_spans(docs)
-        .groupBy(F.col("doc_id").alias("_of"))
-        .agg(F.collect_list(F.struct("from_byte", "to_byte")).alias("_spans"))
+        repeated_spans(numbered.select(F.col(row).alias("doc_id"), "text"))
+        .groupBy(F.col("doc_id").alias(row))
+        .agg(F.collect_list(F.struct("from_byte", "to_byte")).alias(name))
     )
-    return docs.join(spans, F.col("doc_id").cast("long") == F.col("_of"), "left").drop("_of")
+    return numbered.join(spans, row, "left").select(*docs.columns, name)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -335,18 +337,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     A character that loses one of its bytes goes as a whole.
     """
-    schema = docs.schema
+    schema, spans = docs.schema, free_name(docs, "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                pairs = zip(part.column("text").to_pylist(), part.column("_spans").to_pylist(), strict=True)
+                pairs = zip(part.column("text").to_pylist(), part.column(spans).to_pylist(), strict=True)
                 texts = [without(x.encode(), merged(s)).decode(errors="ignore") if x and s else x for x, s in pairs]
                 columns = [pa.array(texts, pa.string()) if f.name == "text" else part.column(f.name) for f in schema]
                 yield pa.record_batch(columns, schema.names)
 
-    return _with_spans(docs).mapInArrow(cut, schema)
+    return _with_spans(docs, spans).mapInArrow(cut, schema)
 
 
 def passage_report(docs: DataFrame) -> DataFrame:
@@ -366,7 +368,7 @@ def passage_report(docs: DataFrame) -> DataFrame:
                     rows.append((doc_id, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
                 yield pa.record_batch([pa.array(c) if i else pa.array(c, pa.int64()) for i, c in enumerate(zip(*rows, strict=True))], names)
 
-    return _with_spans(id_and_text(docs)).mapInArrow(
+    return _with_spans(id_and_text(docs), "spans").mapInArrow(
         report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
 

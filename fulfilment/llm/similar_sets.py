@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fulfilment.llm.common import id_and_text, mixed, odd_powers, read_table, rows_of, stored, word_hashes
+from fulfilment.llm.common import free_name, id_and_text, mixed, odd_powers, read_table, rows_of, stored, with_row_number, word_hashes
 from fulfilment.llm.components import components
 from fulfilment.session import broadcast_if_small
 
@@ -308,9 +308,16 @@ SIMILAR = Threshold(85, 100, 4)
 
 
 def drop_near_duplicates(docs: DataFrame, t: Threshold = NEAR_DUPLICATE) -> DataFrame:
-    """``docs`` without the documents that a smaller id stands for."""
-    dropped = similar_documents(docs, t).where("component_id <> doc_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id").cast("long") == F.col("_dropped"), "left_anti")
+    """``docs`` without the rows that an earlier similar one stands for.
+
+    Rows are in the order of their ids, those without an id last.  Rows that share an
+    id are judged each by its own text, and of identical rows one stays.
+    """
+    row = free_name(docs, "row")
+    numbered = with_row_number(docs, row)
+    found = similar_documents(numbered.select(F.col(row).alias("doc_id"), "text"), t)
+    dropped = found.where("component_id <> doc_id").select(F.col("doc_id").alias(row))
+    return numbered.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:

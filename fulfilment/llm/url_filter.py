@@ -24,11 +24,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulfilment.llm.common import read_table
+from fulfilment.llm.common import read_table, stored
+from fulfilment.session import broadcast_if_small
 
 ALLOW, BLOCK = "allow", "block"
-#: Labelled addresses that the trees and the suffix shares are fitted on.
+#: Labelled addresses that the trees are fitted on.
 TRAINING_URLS = 20_000
+SUFFIXES_BROADCAST_MAX_ROWS = 500_000
 TREES = 12
 DEPTH = 4
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -116,14 +118,14 @@ def with_features(urls: DataFrame) -> DataFrame:
 def suffix_shares(labelled: DataFrame, suffix: str) -> DataFrame:
     """How many labelled addresses have a suffix and how often they're allowed.
 
-    There are at most as many suffixes as training addresses, so the table is
-    small enough to be sent to every task.
+    All labelled addresses count, so a rare suffix is known as soon as one has it.
     """
     n, allowed = F.count(F.lit(1)), F.sum("label")
-    return F.broadcast(
+    return stored(
         labelled.groupBy(suffix).agg(
             ((allowed + 1) / (n + 2)).alias(f"f_{suffix}_allowed"), F.log1p(n).alias(f"f_{suffix}_count")
-        )
+        ),
+        "suffix-shares",
     )
 
 
@@ -135,17 +137,14 @@ def judge(urls: DataFrame, rules: Sequence[Rule] = RULES, most: int = TRAINING_U
     name, verdict = rule_for(rules)
     rows = with_address_parts(urls.select("page_id", "url")).withColumns({"rule": name, "ruled": verdict})
     featured = with_features(rows)
-    labelled = (
-        with_features(rows.where("ruled IS NOT NULL").orderBy(F.xxhash64("url"), "page_id").limit(most))
-        .withColumn("label", (F.col("ruled") == ALLOW).cast("double"))
-        .persist()
-    )
+    marked = rows.where("ruled IS NOT NULL").withColumn("label", (F.col("ruled") == ALLOW).cast("double"))
+    labelled = stored(with_features(marked.orderBy(F.xxhash64("url"), "page_id").limit(most)), "labelled-addresses")
     kinds = [r["label"] for r in labelled.select("label").distinct().collect()]
     if len(kinds) < 2:
         learned = F.lit(BLOCK if kinds == [0.0] else ALLOW)
         judged = featured
     else:
-        shares = [suffix_shares(labelled, s) for s in ("host_suffix", "file_suffix")]
+        shares = [broadcast_if_small(suffix_shares(with_features(marked), s), SUFFIXES_BROADCAST_MAX_ROWS) for s in ("host_suffix", "file_suffix")]
         filled = lambda df: df.join(shares[0], "host_suffix", "left").join(shares[1], "file_suffix", "left").na.fill(
             {f"f_{s}_{k}": v for s in ("host_suffix", "file_suffix") for k, v in (("allowed", 0.5), ("count", 0.0))}
         )

@@ -68,11 +68,72 @@ def test_exact_dedup_keeps_the_smallest_id(docs, texts):
 
 
 def test_digest_index_remembers_earlier_batches(spark, docs):
-    where = f"{run_dir(spark, 'index')}/rows"
-    exact_dedup.deduplicate(docs.where("doc_id < 3"), "remembered_texts", where)
-    later = by_id(exact_dedup.deduplicate(docs.where("doc_id >= 2"), "remembered_texts", where))
+    where = run_dir(spark, "index")
+    exact_dedup.deduplicate(docs.where("doc_id < 3"), where)
+    later = by_id(exact_dedup.deduplicate(docs.where("doc_id >= 2"), where))
     assert not later[2].kept and later[2].keep_id == 0 and later[4].kept
-    assert spark.table("remembered_texts").groupBy("digest").count().where("count > 1").isEmpty()
+    digests = exact_dedup.DigestIndex.open(spark, where, 0).rows()
+    assert digests.groupBy("digest").count().where("count > 1").isEmpty()
+
+
+def test_a_text_without_an_id_is_remembered(spark):
+    """Its first row has no id, and still no later batch brings the text again."""
+    where = run_dir(spark, "index")
+    rows = lambda *values: spark.createDataFrame(values, "doc_id long, text string")
+    assert exact_dedup.deduplicate(rows((None, "a text")), where).first().kept
+    for doc_id in (5, 6):
+        assert not exact_dedup.deduplicate(rows((doc_id, "a text")), where).first().kept
+
+
+def test_a_repeated_batch_keeps_its_texts(spark, docs, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "PER_BUCKET", 1)
+    monkeypatch.setattr(exact_dedup, "LEAST_BUCKETS", 3)
+    where = run_dir(spark, "index")
+    runs = [sorted(map(str, exact_dedup.deduplicate(docs, where, batch="monday").collect())) for _ in range(2)]
+    assert runs[0] == runs[1]
+    assert exact_dedup.DigestIndex.open(spark, where, 0).buckets == docs.count()
+    assert not exact_dedup.deduplicate(docs, where, batch="tuesday").where("kept").count()
+
+
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    """Made-up rows: a near copy and unrelated texts under one id, and rows without one."""
+    rng = random.Random(8)
+    base, other, third, shared = prose(rng, 120), prose(rng, 120), prose(rng, 60), prose(rng, 30)
+    near = base.replace(base.split()[60], "changed", 1)
+    docs = spark.createDataFrame([(0, base, 1), (5, near, 2), (5, other, 3), (None, third, 4), (None, near, 5), (None, third, 6)], "doc_id long, text string, row int")
+    assert sorted(r.row for r in similar_sets.drop_near_duplicates(docs).collect()) in ([1, 3, 4], [1, 3, 6])
+
+    rows = [(1, "x " + shared, 1, "a"), (2, shared + " y", 2, "b"), (2, other, 3, "c"), (2, other[:60], 4, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int, spans string")
+    got = {r.row: (r.text, r.spans) for r in repeated_passages.remove_repeats(docs).collect()}
+    assert got == {1: ("x " + shared, "a"), 2: (" y", "b"), 3: (other, "c"), 4: (other[:60], "d")}
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    rows = [(i, t) for i, t in enumerate(["½", "²", "Ⅷ ①", "12 !", "ß", "字"])]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in language_id.keep_identified(docs).collect()) == [4, 5]
+
+
+def test_short_documents_fill_their_sequences(spark):
+    """Every token has a place of its own, and rounding leaves little room."""
+    rows = [(i, 0, n) for i, n in enumerate([17] * 3000 + [33] * 500 + [1] * 77 + [4096, 4000])]
+    got = packing.pack(spark.createDataFrame(rows, "doc_id long, start long, length long")).collect()
+    assert len(got) == len(rows)
+    sequences = {}
+    for r in got:
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for parts in sequences.values():
+        ends = [0, *(a + n for a, n in sorted(parts))]
+        assert [a for a, _ in sorted(parts)] == ends[:-1] and ends[-1] <= 4096
+    assert sum(n for *_, n in rows) >= 0.95 * 4096 * len(sequences)
+
+
+def test_a_rare_suffix_outside_the_training_sample_counts(spark):
+    rows = [(i, f"http://a{i}.org/p.html") for i in range(60)] + [(99, "http://b.org/p.rare")]
+    marked = url_filter.with_features(url_filter.with_address_parts(spark.createDataFrame(rows, "page_id long, url string"))).withColumn("label", F.lit(1.0))
+    shares = {r.file_suffix: r.f_file_suffix_allowed for r in url_filter.suffix_shares(marked, "file_suffix").collect()}
+    assert shares == {"html": 61 / 62, "rare": 2 / 3}
 
 
 def test_drop_copies_leaves_one_of_repeated_rows(docs):
