@@ -7,6 +7,12 @@ leaving out one of its smaller parts leaves equal rests.  The sums of those rest
 are a set's signatures, so every pair that qualifies shares one and no pair is
 lost.
 
+An empty rest would be shared by unrelated sets, so it makes no signature.  There are
+more parts than needed instead, so that several of them have equal rests and a few may
+be passed over.  A set with too many empty rests is split again in another way, until
+one split leaves few enough; that is the first split in which either set of a pair has
+few, and both have made it.
+
 Sets that share signatures are told apart by parity bitmaps, whose distance never
 exceeds the number of differing elements.  What passes is checked on the texts
 themselves.  Only links that connect a group are checked and returned, not all of
@@ -19,8 +25,10 @@ one n-gram.  Rows without an id are left out; repeated ids have one result each.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +41,9 @@ from fulfilment.session import broadcast_if_small
 
 #: Smaller parts in each part; a signature leaves out one of them.
 SMALLER_PARTS = 2
+#: Ways to split a set before its empty rests make signatures after all.  Hardly any
+#: set gets that far at similarities of 0.8 and more.
+SPLITS = 32
 #: Sets with one signature that a task compares at once.
 COMPARED = 4096
 #: Ids that may be sent to every task to pick out texts; more are joined by shuffling.
@@ -76,6 +87,25 @@ def folded(bitmap: bytes, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, size // 8), axis=0)
 
 
+@cache
+def spare_parts(smallest: int, most: int) -> int:
+    """How many parts a band has beyond those that its differences call for.
+
+    The number makes for the fewest signatures in the smallest sets of the band,
+    where empty rests are most frequent: more parts mean more signatures, fewer
+    mean more splits.
+    """
+    needed = most // 2 + 1
+
+    def cost(spare: int) -> float:
+        parts = needed + spare
+        empty = parts * SMALLER_PARTS * math.exp(-smallest * (SMALLER_PARTS - 1) / (parts * SMALLER_PARTS))
+        again = math.erfc((spare + 0.5 - empty) / math.sqrt(2 * empty + 1e-9)) / 2
+        return parts / max(1 - again, 1 / SPLITS)
+
+    return min((needed * i // 50 for i in range(51)), key=cost)
+
+
 @dataclass(frozen=True)
 class Threshold:
     """Similarity of at least ``part / whole``, over n-grams of ``words`` words."""
@@ -88,37 +118,51 @@ class Threshold:
         """The most differing elements of a qualifying pair with that many elements."""
         return (self.whole - self.part) * sizes // (self.whole + self.part)
 
-    def bands(self, size: int) -> list[tuple[int, int]]:
-        """Number and largest size of the bands in which a set looks for partners.
+    def bands(self, size: int) -> list[tuple[int, int, int]]:
+        """The bands of pairs that a set may belong to, by the size of the smaller set.
 
-        That is its own and, near the upper end, the next one.
+        For each, its number, the smallest size and the most differing elements.
         """
-        upper, band = 1, 0
-        while upper < size:
-            upper, band = self._next(upper), band + 1
-        own = [(band, upper)]
-        return own + [(band + 1, self._next(upper))] if size * self.whole // self.part > upper else own
-
-    def _next(self, upper: int) -> int:
-        return max(upper + 1, upper * self.whole**2 // self.part**2)
+        found = []
+        below, upper, band = 0, 1, 0
+        while below < size:
+            partner = upper * self.whole // self.part
+            if size <= partner:
+                found.append((band, below + 1, self.differences(upper + partner)))
+            below, upper, band = upper, max(upper + 1, partner), band + 1
+        return found
 
     def signatures(self, elements: np.ndarray) -> np.ndarray:
         out = []
-        for band, upper in self.bands(len(elements)):
-            most = self.differences(2 * upper)
+        for band, smallest, most in self.bands(len(elements)):
             if not most:
                 continue  # only equal sets qualify
-            parts = most // 2 + 1
-            cells = ((elements >> np.uint64(32)) * np.uint64(parts * SMALLER_PARTS) >> np.uint64(32)).astype(np.int64)
-            low = np.bincount(cells, (elements & np.uint64(0xFFFFFFFF)).astype(float), parts * SMALLER_PARTS)
-            middle = np.bincount(cells, ((elements >> np.uint64(8)) & np.uint64(0xFFFFFFFF)).astype(float), parts * SMALLER_PARTS)
-            sums = low.astype(np.uint64) + middle.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            sums = sums.reshape(parts, SMALLER_PARTS)
-            rests = (sums.sum(axis=1, keepdims=True) - sums).ravel()
-            out.append(mixed(rests + mixed(np.arange(len(rests), dtype=np.uint64) + np.uint64(band << 32))))
+            spare = spare_parts(smallest, most)
+            parts = most // 2 + 1 + spare
+            low = (elements & np.uint64(0xFFFFFFFF)).astype(float)
+            middle = ((elements >> np.uint64(8)) & np.uint64(0xFFFFFFFF)).astype(float)
+            for split in range(SPLITS):
+                places = mixed(elements + np.uint64(split)) if split else elements
+                cells = ((places >> np.uint64(32)) * np.uint64(parts * SMALLER_PARTS) >> np.uint64(32)).astype(np.int64)
+                sums = np.bincount(cells, low, parts * SMALLER_PARTS).astype(np.uint64)
+                sums += np.bincount(cells, middle, parts * SMALLER_PARTS).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                rests = _rests(sums, parts)
+                filled = _rests(np.bincount(cells, minlength=parts * SMALLER_PARTS), parts) > 0
+                place = np.arange(len(rests), dtype=np.uint64) + np.uint64(band << 32 | split << 48)
+                signed = mixed(rests + mixed(place))
+                few = np.count_nonzero(~filled.reshape(parts, SMALLER_PARTS).all(axis=1)) <= spare
+                out.append(signed[filled] if few or split < SPLITS - 1 else signed)
+                if few:
+                    break
         return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
 
 
+def _rests(cells: np.ndarray, parts: int) -> np.ndarray:
+    """For each smaller part, the sum of the others in its part."""
+    cells = cells.reshape(parts, SMALLER_PARTS)
+    return (cells.sum(axis=1, keepdims=True) - cells).ravel()
+
+
 def set_id(elements: np.ndarray) -> int:
     """One number for equal sets."""
     weights = odd_powers(len(elements))[0][: len(elements)]

@@ -189,7 +189,25 @@ def test_rotations_of_a_long_text_are_sorted():
 
 
 @pytest.mark.parametrize("threshold", [similar_sets.SIMILAR, similar_sets.NEAR_DUPLICATE])
-def test_similar_documents_match_brute_force(spark, threshold):
+def test_similar_sets_share_a_signature_and_unrelated_ones_none(threshold):
+    rng = np.random.default_rng(3)
+    numbers = lambda n: rng.integers(0, 1 << 64, n, dtype=np.uint64)
+    for size in [*range(4, 40), 65, 100, 500, 6700]:
+        common = -(-size * threshold.part // threshold.whole)
+        elements = numbers(size)
+        cut = int(rng.integers(common, size + 1))
+        pair = elements[:cut], np.concatenate([elements[:common], elements[cut:]])
+        a, b = (threshold.signatures(np.sort(x)) for x in pair)
+        assert len(np.intersect1d(a, b)) or common == size
+    for size in (5, 7, 12, 30, 100):
+        signed = np.concatenate([np.unique(threshold.signatures(numbers(size))) for _ in range(2000)])
+        assert len(np.unique(signed)) == len(signed)
+
+
+@pytest.mark.parametrize("compared", [4, similar_sets.COMPARED])
+@pytest.mark.parametrize("threshold", [similar_sets.SIMILAR, similar_sets.NEAR_DUPLICATE])
+def test_similar_documents_match_brute_force(spark, monkeypatch, threshold, compared):
+    monkeypatch.setattr(similar_sets, "COMPARED", compared)
     rng = random.Random(8)
     rows = {0: None, 1: "", 2: "A b", 3: "a B"}
     for base in (prose(rng, n) for n in (6, 25, 90, 200)):
