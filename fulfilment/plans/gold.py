@@ -229,23 +229,19 @@ def gold_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], warehous
     as one clean run.  Nothing is deleted: old versions stay until a
     retention job removes them.
 
-    The fact and the exception table come from one pass over the joins: the
-    checked fact is written once to a staging folder (which also cuts the
-    lineage, so a lost executor recomputes from the stored table rather than
-    from the sources), and both are derived from it.  Returns
-    ``(table_name, row_count)`` per table.
+    The fact is joined and written once.  Its files also hold the join outcomes
+    that the exception rules need, so the exceptions are read from them and a
+    lost executor never repeats the joins; the view of the fact leaves those
+    columns out.  Returns ``(table_name, row_count)`` per table.
     """
     check_source_keys(sources)
     version = f"v={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    stage = os.path.join(warehouse, "_staging", version, "fact_with_checks")
-    fact_with_checks(sources).write.mode("errorifexists").parquet(stage)
-    checked = spark.read.parquet(stage)
-    tables = gold_tables(sources, checked)
-    counts = []
-    locations = {}
-    for name, df in tables.items():
-        locations[name] = os.path.join(warehouse, name, version)
-        counts.append((name, _write(df, locations[name])))
+    locations = {name: os.path.join(warehouse, name, version) for name in GOLD_TABLES}
+    fact = locations["fact_delivery_item"]
+    counts = [("fact_delivery_item", _write(fact_with_checks(sources), fact))]
+    for name, df in gold_tables(sources, spark.read.parquet(fact)).items():
+        if name != "fact_delivery_item":
+            counts.append((name, _write(df, locations[name])))
     listed = spark.createDataFrame([(n, locations[n]) for n in GOLD_TABLES], "table_name string, location string")
     listed.coalesce(1).write.mode("errorifexists").parquet(os.path.join(warehouse, COMPLETE, version))
     register_current(spark, warehouse)
@@ -263,7 +259,10 @@ def register_current(spark: SparkSession, warehouse: str) -> None:
     if not versions:
         raise FileNotFoundError(f"no complete gold refresh in {warehouse}")
     for row in spark.read.parquet(max(versions)).collect():
-        spark.read.parquet(row["location"]).createOrReplaceTempView(row["table_name"])
+        table = spark.read.parquet(row["location"])
+        if row["table_name"] == "fact_delivery_item":
+            table = table.select(*FACT_COLUMNS)
+        table.createOrReplaceTempView(row["table_name"])
 
 
 def current_tables(spark: SparkSession, warehouse: str) -> DataFrame:
