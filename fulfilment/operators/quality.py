@@ -8,6 +8,8 @@ the fact because of a finding; findings are reported next to it.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -171,39 +173,64 @@ def orphan_delivery_items(lips: DataFrame, vbap: DataFrame) -> DataFrame:
     )
 
 
-def _profile_row(table: str, check: str, checked: Column, failed: Column) -> list[Column]:
-    return [
-        F.lit(table).alias("table_name"),
-        F.lit(check).alias("check_name"),
-        checked.alias("rows_checked"),
-        failed.alias("rows_failed"),
-    ]
+class Reference(NamedTuple):
+    """A check that ``columns`` of a table have an exact match in ``target``."""
 
+    table: str
+    check: str
+    columns: tuple[str, ...]
+    target: str
+    target_columns: tuple[str, ...]
 
-def _table_checks(df: DataFrame, table: str, keys: tuple[str, ...], not_null: tuple[str, ...] = ()) -> DataFrame:
-    """The key-uniqueness check and the not-null checks of one table, from
-    a single aggregate over it, as one row per check.
 
-    Key uniqueness counts rows minus distinct keys, a NULL key part counting
-    as a value.
+def _with_match(df: DataFrame, ref: Reference, target: DataFrame, found: str) -> DataFrame:
+    """``df`` with the column ``found``, which is NULL where ``ref`` has no match.
+
+    The target keys are made distinct, so a repeated key never multiplies rows.
     """
-    agg = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct(F.struct(*keys)).alias("_keys"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(not_null)],
-    )
-    rows = [F.struct(F.lit("key_unique").alias("c"), (F.col("_rows") - F.col("_keys")).alias("f"))]
-    rows += [F.struct(F.lit("not_null").alias("c"), F.col(f"_null_{i}").alias("f")) for i in range(len(not_null))]
-    return agg.select(F.col("_rows"), F.explode(F.array(*rows)).alias("_r")).select(
-        F.lit(table).alias("table_name"),
-        F.col("_r.c").alias("check_name"),
-        F.col("_rows").alias("rows_checked"),
-        F.col("_r.f").alias("rows_failed"),
-    )
+    names = [f"{found}_{c}" for c in ref.target_columns]
+    keys = target.select(*[F.col(c).alias(n) for c, n in zip(ref.target_columns, names, strict=True)]).distinct()
+    same = reduce(Column.__and__, [df[c] == keys[n] for c, n in zip(ref.columns, names, strict=True)])
+    return df.join(keys.withColumn(found, F.lit(True)), same, "left").drop(*names)
+
 
+def _table_checks(
+    df: DataFrame, table: str, keys: tuple[str, ...], not_null: tuple[str, ...], references: Mapping[Reference, DataFrame]
+) -> DataFrame:
+    """One row per check of a table, all from a single pass over it.
 
-def _not_null(df: DataFrame, table: str, column: str) -> DataFrame:
-    return df.agg(*_profile_row(table, "not_null", F.count(F.lit(1)), F.count_if(F.col(column).isNull())))
+    Key uniqueness counts rows minus distinct keys, a NULL key part counting as a
+    value; without ``keys`` it isn't checked.  The targets of ``references`` must
+    be small: they are broadcast, so the checked rows never cross the network.
+    """
+    failed = {}
+    if keys:
+        failed["key_unique"] = [F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))]
+    failed["not_null"] = [F.count_if(F.col(c).isNull()) for c in not_null]
+    for i, (ref, target) in enumerate(references.items()):
+        df = _with_match(df, ref, F.broadcast(target), f"_found_{i}")
+        failed[ref.check] = [F.count_if(F.col(f"_found_{i}").isNull())]
+    counts = [F.struct(F.lit(check).alias("check_name"), n.alias("rows_failed")) for check, found in failed.items() for n in found]
+    return df.agg(F.count(F.lit(1)).alias("rows_checked"), F.array(*counts).alias("_checks")).select(
+        F.lit(table).alias("table_name"), "rows_checked", F.inline("_checks")
+    ).select("table_name", "check_name", "rows_checked", "rows_failed")
+
+
+def _large_reference(df: DataFrame, ref: Reference, target: DataFrame) -> DataFrame:
+    """The row of one check whose target is too large to broadcast.
+
+    The checked rows are first counted per reference value, which combines
+    map-side, so a value on a huge share of the rows is shuffled once per task
+    rather than landing whole in one join task.
+    """
+    values = df.groupBy(*ref.columns).agg(F.count(F.lit(1)).alias("_n"))
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0).cast("bigint"))
+    return _with_match(values, ref, target, "_found").agg(
+        F.lit(ref.table).alias("table_name"),
+        F.lit(ref.check).alias("check_name"),
+        total(F.col("_n")).alias("rows_checked"),
+        total(F.when(F.col("_found").isNull(), F.col("_n"))).alias("rows_failed"),
+    )
 
 
 # Reference targets with at most this many rows are shipped to every
@@ -211,85 +238,49 @@ def _not_null(df: DataFrame, table: str, column: str) -> DataFrame:
 REFERENCE_BROADCAST_MAX_ROWS = 500_000
 
 
-def _reference(
-    df: DataFrame,
-    table: str,
-    check: str,
-    cols: tuple[str, ...],
-    target: DataFrame,
-    target_cols: tuple[str, ...],
-    small_target: bool,
-) -> DataFrame:
-    """Rows whose reference is NULL or has no exact match in ``target``.
-
-    The target keys are made distinct, so a repeated key never multiplies
-    rows.  A target proven small (``small_target``) is broadcast and the
-    checked rows never cross the network.  Otherwise the checked rows are
-    first counted per reference value, which combines map-side, so a value
-    on a huge share of the rows is shuffled once per task rather than
-    landing whole in one join task.  Failed rows are those whose value has
-    no match.
-    """
-    t = target.select(*[F.col(c).alias(f"_t{i}") for i, c in enumerate(target_cols)]).distinct()
-    t = t.withColumn("_hit", F.lit(True))
-    if small_target:
-        refs, t = df.select(*cols, F.lit(1).cast("bigint").alias("_n")), F.broadcast(t)
-    else:
-        refs = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    cond = None
-    for i, c in enumerate(cols):
-        part = refs[c] == t[f"_t{i}"]
-        cond = part if cond is None else cond & part
-    joined = refs.join(t, cond, "left")
-    zero = F.lit(0).cast("bigint")
-    checked = F.coalesce(F.sum("_n"), zero)
-    failed = F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), zero)
-    return joined.agg(*_profile_row(table, check, checked, failed))
-
-
-# Reference checks: (checked table, check, its columns, target table, target columns).
 REFERENCE_CHECKS = (
-    ("vbap", "fk_order", ("VBELN",), "vbak", ("VBELN",)),
-    ("vbap", "fk_material", ("MATNR",), "mara", ("MATNR",)),
-    ("lips", "fk_material", ("MATNR",), "mara", ("MATNR",)),
-    ("mard", "fk_material", ("MATNR",), "mara", ("MATNR",)),
-    ("lips", "fk_delivery", ("VBELN",), "likp", ("VBELN",)),
-    ("lips", "fk_order_line", ("VGBEL", "VGPOS"), "vbap", ("VBELN", "POSNR")),
-    ("lips", "fk_plant", ("WERKS",), "plant_business_unit", ("WERKS",)),
-    ("mard", "fk_plant", ("WERKS",), "plant_business_unit", ("WERKS",)),
-    ("likp", "fk_delivery_type", ("LFART",), "delivery_type_decode", ("LFART",)),
+    Reference("vbap", "fk_order", ("VBELN",), "vbak", ("VBELN",)),
+    Reference("vbap", "fk_material", ("MATNR",), "mara", ("MATNR",)),
+    Reference("lips", "fk_material", ("MATNR",), "mara", ("MATNR",)),
+    Reference("mard", "fk_material", ("MATNR",), "mara", ("MATNR",)),
+    Reference("lips", "fk_delivery", ("VBELN",), "likp", ("VBELN",)),
+    Reference("lips", "fk_order_line", ("VGBEL", "VGPOS"), "vbap", ("VBELN", "POSNR")),
+    Reference("lips", "fk_plant", ("WERKS",), "plant_business_unit", ("WERKS",)),
+    Reference("mard", "fk_plant", ("WERKS",), "plant_business_unit", ("WERKS",)),
+    Reference("likp", "fk_delivery_type", ("LFART",), "delivery_type_decode", ("LFART",)),
 )
 
+#: Key and columns that may not be NULL, by source table.
+COLUMN_CHECKS = {
+    "vbak": (("VBELN",), ("ERDAT", "KUNNR")),
+    "vbap": (("VBELN", "POSNR"), ("KWMENG",)),
+    "likp": (("VBELN",), ("LFDAT",)),
+    "lips": (("VBELN", "POSNR"), ("LFIMG",)),
+    "mara": (("MATNR",), ("MAKTX",)),
+    "mard": (("MATNR", "WERKS", "LGORT"), ()),
+    "plant_business_unit": ((), ("BUSINESS_UNIT",)),
+}
+
 
 def source_quality_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One row per not-null, unique-key and reference check of the sources.
 
-    The key and not-null checks of a table share one aggregate over it.
-    The sizes of all reference targets are bounded in one small job, and
-    each reference check then joins with the target's distinct keys,
-    broadcast when the target is small.  The one-row results are stacked
-    with ``unionByName``.
+    The sizes of all reference targets are bounded in one small job.  Each table
+    is then read once for all of its checks with small targets, and once more for
+    each check with a large one.
     """
-    s = sources
-    targets = {tgt: (s[tgt].select(*tcols), REFERENCE_BROADCAST_MAX_ROWS) for _, _, _, tgt, tcols in REFERENCE_CHECKS}
-    small = session.within_rows(targets)
+    small = session.within_rows(
+        {r.target: (sources[r.target].select(*r.target_columns), REFERENCE_BROADCAST_MAX_ROWS) for r in REFERENCE_CHECKS}
+    )
     checks = [
-        _table_checks(s["vbak"], "vbak", ("VBELN",), ("ERDAT", "KUNNR")),
-        _table_checks(s["vbap"], "vbap", ("VBELN", "POSNR"), ("KWMENG",)),
-        _table_checks(s["likp"], "likp", ("VBELN",), ("LFDAT",)),
-        _table_checks(s["lips"], "lips", ("VBELN", "POSNR"), ("LFIMG",)),
-        _table_checks(s["mara"], "mara", ("MATNR",), ("MAKTX",)),
-        _table_checks(s["mard"], "mard", ("MATNR", "WERKS", "LGORT")),
-        _not_null(s["plant_business_unit"], "plant_business_unit", "BUSINESS_UNIT"),
-    ]
-    checks += [
-        _reference(s[src], src, check, cols, s[tgt], tcols, small[tgt])
-        for src, check, cols, tgt, tcols in REFERENCE_CHECKS
+        _table_checks(
+            sources[table], table, keys, not_null,
+            {r: sources[r.target] for r in REFERENCE_CHECKS if r.table == table and small[r.target]},
+        )
+        for table, (keys, not_null) in COLUMN_CHECKS.items()
     ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    checks += [_large_reference(sources[r.table], r, sources[r.target]) for r in REFERENCE_CHECKS if not small[r.target]]
+    return reduce(DataFrame.unionByName, checks)
 
 
 def unit_of_measure_mismatch(lips: DataFrame, vbap: DataFrame) -> DataFrame:
