@@ -122,11 +122,14 @@ LOOKUP_COLUMNS = {
 
 
 def fact_delivery_item(
-    sources: Mapping[str, DataFrame], tolerance_hours: int = 24, columns: Sequence[str] = FACT_COLUMNS
+    sources: Mapping[str, DataFrame],
+    tolerance_hours: int = 24,
+    columns: Sequence[str] = FACT_COLUMNS,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """The gold fact: one row per distinct delivery item key.
 
-    ``sources`` is as in :func:`fact_with_checks`.  Of ``columns`` only those are
+    ``sources`` and ``deduplicated`` are as in :func:`fact_with_checks`.  Of ``columns`` only those are
     returned.  A lookup that none of them needs is replaced by no rows, and Spark
     then leaves its join out; keys are unique, so that changes no other column.
     """
@@ -134,7 +137,7 @@ def fact_delivery_item(
         name: df if LOOKUP_COLUMNS.get(name, set(columns)) & set(columns) else df.where(F.lit(False))
         for name, df in sources.items()
     }
-    return fact_with_checks(needed, tolerance_hours).select(*columns)
+    return fact_with_checks(needed, tolerance_hours, deduplicated).select(*columns)
 
 
 def dim_material(mara: DataFrame) -> DataFrame:

@@ -157,7 +157,7 @@ def earlier_survivors(spark: SparkSession, survivors_dir: str, batch_id: int, ke
     changelog entries of a key is its latest survivor.
     """
     folders = [v for b, v in _committed_versions(spark, survivors_dir).items() if b < batch_id]
-    if not folders:
+    if not folders or keys.isEmpty():
         return spark.createDataFrame([], LIPS)
     logged = spark.read.schema(LIPS).parquet(*folders)
     k = session.broadcast_if_small(keys, REPEATED_KEYS_BROADCAST_MAX_ROWS)
@@ -182,7 +182,8 @@ def daily_otif_counts(fact: DataFrame) -> DataFrame:
 
 
 def _signed_counts(items: DataFrame, static: Mapping[str, DataFrame], sign: int) -> DataFrame:
-    fact = gold.fact_with_checks({**static, "lips": items}, deduplicated=True)
+    columns = (*DAILY_KEYS, "is_on_time", "is_in_full", "is_otif")
+    fact = gold.fact_delivery_item({**static, "lips": items}, columns=columns, deduplicated=True)
     counts = daily_otif_counts(fact)
     return counts.select(
         *DAILY_KEYS, *[(F.col(c) * F.lit(sign)).alias(c) for c in ("items", "eligible_items", "otif_items")]
