@@ -312,17 +312,21 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, grid: int = GRID) -> DataF
     )
 
 
-def crc32_of(pieces: DataFrame) -> DataFrame:
-    """Replace the ``ids`` of each piece by their CRC-32."""
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+def pack_documents(docs: DataFrame, path: str, remembered: int = REMEMBERED, keep: str = "ids") -> DataFrame:
+    """Tokenise and pack ``docs``; one row per piece with its token ids and its place.
 
-
-def pack_documents(docs: DataFrame, path: str, remembered: int = REMEMBERED) -> DataFrame:
-    """Tokenise and pack ``docs``; one row per piece with the digest of its ids."""
-    return pack(stored(crc32_of(tokenized_pieces(docs, path, remembered=remembered)), "token-pieces"))
+    A sequence is its pieces' ``ids`` in the order of ``offset``.  Pieces are placed by
+    their lengths alone, so the ids are moved only once, to join their places.  ``keep``
+    is an SQL expression of what to return of the ids, if not all.
+    """
+    cut = tokenized_pieces(docs, path, remembered=remembered)
+    kept = cut.selectExpr("monotonically_increasing_id() AS piece", "doc_id", "start", "length", keep, "doc_tokens")
+    pieces = stored(kept, "token-pieces")
+    places = pack(pieces.select("piece", "doc_id", "start", "length")).select("piece", "sequence_id", "offset")
+    return pieces.join(places, "piece").drop("piece")
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Where each piece of ``documents`` lies in sequences of 4,096 tokens."""
+    """Where each piece of ``documents`` lies in sequences of 4,096 tokens, with a digest of its ids."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return pack_documents(read_table(spark, folder, "documents"), path)
+    return pack_documents(read_table(spark, folder, "documents"), path, keep="crc32(ids) AS ids_crc32")

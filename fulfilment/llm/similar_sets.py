@@ -29,6 +29,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,8 @@ SMALLER_PARTS = 2
 SPLITS = 32
 #: Sets with one signature that a task compares at once.
 COMPARED = 4096
+#: Elements of sets that a task holds at once, about, when it compares the sets themselves.
+COMPARED_ELEMENTS = 4_000_000
 #: Ids that may be sent to every task to pick out texts; more are joined by shuffling.
 BROADCAST_ROWS = 1_000_000
 
@@ -205,38 +208,63 @@ def _signatures(docs: DataFrame, t: Threshold) -> DataFrame:
     return docs.mapInArrow(sign, "signature long, set_id long")
 
 
-def connect(sizes: np.ndarray, bitmaps: list[bytes], labels: np.ndarray, t: Threshold, every: bool) -> list[tuple[int, int]]:
+def connect(sizes: np.ndarray, bitmaps: list[bytes], t: Threshold) -> list[tuple[int, int]]:
     """Pairs that the bitmaps can't rule out, as positions.
 
-    Normally only as many as connect what belongs together: each member found is
-    compared with those not reached yet.  With ``every``, all pairs with different
-    ``labels``.
+    Only as many as connect what belongs together: each member found is compared with
+    those not reached yet.
     """
     width = min(map(len, bitmaps))
     bits = np.stack([folded(b, width) for b in bitmaps])
     out, waiting = [], np.arange(len(sizes))
     reached: list[int] = []
     while len(waiting):
-        if every or not reached:
-            i, waiting = int(waiting[0]), waiting[1:]
-        else:
+        if reached:
             i = reached.pop()
+        else:
+            i, waiting = int(waiting[0]), waiting[1:]
         near = np.bitwise_count(bits[waiting] ^ bits[i]).sum(axis=1) <= t.differences(sizes[waiting] + sizes[i])
-        if every:
-            near &= labels[waiting] != labels[i]
-        hits = waiting[near]
-        out += [(i, int(j)) for j in hits]
-        if not every:
-            reached += hits.tolist()
-            waiting = waiting[~near]
+        hits = waiting[near].tolist()
+        out += [(i, j) for j in hits]
+        reached += hits
+        waiting = waiting[~near]
+    return out
+
+
+def similar(x: np.ndarray, y: np.ndarray, t: Threshold) -> bool:
+    """Whether two sets really reach the threshold."""
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return t.whole * common >= t.part * (len(x) + len(y) - common)
+
+
+def join_labels(sets: list[np.ndarray], labels: list[int], t: Threshold) -> list[tuple[int, int]]:
+    """Similar pairs, as positions, that connect all labels which similar pairs connect.
+
+    Pairs whose labels are already connected are passed over, so there are fewer pairs
+    than labels.
+    """
+    sizes = np.array([len(s) for s in sets])
+    bitmaps = [parity(s) for s in sets]
+    width = min(map(len, bitmaps))
+    bits = np.stack([folded(b, width) for b in bitmaps])
+    label = np.unique(np.array(labels), return_inverse=True)[1]
+    out = []
+    for i in range(len(sets) - 1):
+        others = np.arange(i + 1, len(sets))
+        others = others[label[others] != label[i]]
+        near = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1) <= t.differences(sizes[others] + sizes[i])
+        for j in others[near].tolist():
+            if label[j] != label[i] and similar(sets[i], sets[j], t):
+                out.append((i, j))
+                label[label == label[j]] = label[i]
     return out
 
 
-def _candidates(members: DataFrame, t: Threshold, every: bool) -> DataFrame:
+def _candidates(members: DataFrame, t: Threshold) -> DataFrame:
     """Pairs ``a, b`` of sets to check, from groups with one signature and block."""
 
     def pairs(rows: list[dict]) -> Iterator[tuple[int, int]]:
-        found = connect(np.array([r["n_shingles"] for r in rows]), [r["parity"] for r in rows], np.array([r["label"] for r in rows]), t, every)
+        found = connect(np.array([r["n_shingles"] for r in rows]), [r["parity"] for r in rows], t)
         for i, j in found:
             a, b = rows[i]["set_id"], rows[j]["set_id"]
             yield min(a, b), max(a, b)
@@ -274,9 +302,7 @@ def _checked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, t: Threshold) -
             for a, b, left, right in rows_of(batch, 64):
                 linked = []
                 for x, y in zip(left, right, strict=True):
-                    x, y = shingles(x, t.words), shingles(y, t.words)
-                    common = len(np.intersect1d(x, y, assume_unique=True))
-                    linked.append(t.whole * common >= t.part * (len(x) + len(y) - common))
+                    linked.append(similar(shingles(x, t.words), shingles(y, t.words), t))
                 yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
     sides = [texts.select(F.col("set_id").alias(k), F.col("text").alias(f"text_{k}")) for k in ("a", "b")]
@@ -284,6 +310,47 @@ def _checked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, t: Threshold) -
     return stored(joined.mapInArrow(check, "a long, b long, linked boolean"), "checked-pairs")
 
 
+def _further_links(pairs: DataFrame, links: DataFrame, sets: DataFrame, docs: DataFrame, t: Threshold) -> DataFrame:
+    """Links ``a, b`` that the first ones leave out, where checked ``pairs`` turned out not to be linked.
+
+    All sets that may be similar hang together by ``pairs``.  So each such group is
+    compared as a whole, every set once and not once per signature, and only links that
+    connect what the first ones left apart are returned.  Large groups are compared
+    part against part, each pair of parts in a block.
+    """
+    may_be = components(pairs.select("a", "b")).withColumnsRenamed({"node": "set_id", "component": "cluster"})
+    are = components(links).withColumnsRenamed({"node": "set_id", "component": "label"})
+    labelled = stored(
+        may_be.join(are, "set_id", "left").withColumn("label", F.coalesce("label", "set_id")).join(sets.select("set_id", "doc_id", "n_shingles"), "set_id"),
+        "labelled-sets",
+    )
+    # A pair's only link has been checked; a group with one label has none to add.
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / (COMPARED // 4), F.sum("n_shingles") / COMPARED_ELEMENTS))
+    apart = (
+        labelled.groupBy("cluster")
+        .agg(parts.alias("parts"), F.count(F.lit(1)).alias("n"), F.min("label").alias("least"), F.max("label").alias("most"))
+        .where("n > 2 AND least < most")
+    )
+    own = F.pmod(F.xxhash64("set_id"), F.col("parts"))
+    wanted = stored(labelled.join(apart.select("cluster", "parts"), "cluster").select("doc_id", "set_id", "cluster", "label", "parts", own.alias("own")), "sets-to-join")
+    block = F.least("own", "other") * F.col("parts") + F.greatest("own", "other")
+    dealt = (
+        docs.join(broadcast_if_small(wanted, BROADCAST_ROWS), "doc_id")
+        .dropDuplicates(["set_id"])
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("cluster", block.alias("block"), "set_id", "label", "text")
+    )
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for _, group in groupby(rows, key=lambda row: row[:2]):
+            ids, labels, members = zip(*((own, label, shingles(text, t.words)) for _, _, own, label, text in group), strict=True)
+            found = [(ids[i], ids[j]) for i, j in join_labels(list(members), list(labels), t)]
+            yield pa.record_batch([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return stored(dealt.repartition("cluster", "block").sortWithinPartitions("cluster", "block").mapInArrow(join, "a long, b long"), "further-links")
+
+
 def similar_documents(docs: DataFrame, t: Threshold) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of each document.
 
@@ -323,21 +390,12 @@ def similar_documents(docs: DataFrame, t: Threshold) -> DataFrame:
         "signature-blocks",
     )
     bitmaps = sets.select("set_id", "n_shingles", "parity")
-    pairs = stored(_candidates(dealt.join(bitmaps, "set_id").withColumn("label", F.lit(0).cast("long")), t, False), "similar-pairs")
-    first = _checked(pairs, sets, docs, t)
-    links = first.where("linked").select("a", "b")
-    if not first.where("NOT linked").isEmpty():
+    pairs = stored(_candidates(dealt.join(bitmaps, "set_id"), t), "similar-pairs")
+    checked = _checked(pairs, sets, docs, t)
+    links = checked.where("linked").select("a", "b")
+    if not checked.where("NOT linked").isEmpty():
         # A group held together by a pair that isn't linked may have other links.
-        known = components(links)
-        ends = first.where("NOT linked").select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        doubtful = dealt.join(dealt.join(ends, "set_id", "left_semi").select("signature", "block").distinct(), ["signature", "block"])
-        labelled = (
-            doubtful.join(bitmaps, "set_id")
-            .join(known.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
-            .select("signature", "block", "set_id", "n_shingles", "parity", F.coalesce("component", "set_id").alias("label"))
-        )
-        rest = _candidates(labelled, t, True).join(first.select("a", "b"), ["a", "b"], "left_anti")
-        links = links.unionByName(_checked(stored(rest, "doubtful-pairs"), sets, docs, t).where("linked").select("a", "b"))
+        links = links.unionByName(_further_links(checked, links, sets, docs, t))
     groups_of = components(links).select(F.col("node").alias("set_id"), "component")
     classes = sets.select("set_id", "doc_id").join(groups_of, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     heads = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -253,6 +253,24 @@ def test_byte_bpe_equals_the_public_encoder(docs, texts):
     assert got[6].n_tokens == 0 and all(got[i].decoded_sha256 == hashlib.sha256((t or "").encode()).hexdigest() for i, t in texts.items())
 
 
+def test_similar_sets_are_joined_by_fewer_pairs_than_sets():
+    """Random sets around two made-up centres; many pairs are near the threshold on either side."""
+    rng = np.random.default_rng(5)
+    near = similar_sets.NEAR_DUPLICATE
+    centres = [rng.integers(1 << 63, size=200).astype(np.uint64) for _ in range(2)]
+    sets = [np.unique(np.where(rng.random(200) < rng.choice([0.04, 0.1]), rng.integers(1 << 63, size=200).astype(np.uint64), centres[i % 2])) for i in range(120)]
+
+    def groups(pairs):
+        of = list(range(len(sets)))
+        for i, j in pairs:
+            of = [of[i] if x == of[j] else x for x in of]
+        return {frozenset(k for k, x in enumerate(of) if x == y) for y in of}
+
+    linked = [(i, j) for i in range(120) for j in range(i) if similar_sets.similar(sets[i], sets[j], near)]
+    found = similar_sets.join_labels(sets, list(range(120)), near)
+    assert len(found) < len(sets) < len(linked) and groups(found) == groups(linked)
+
+
 def test_packing_places_every_token_once(spark, docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     tokenizer = packing.load(path)
@@ -269,6 +287,11 @@ def test_packing_places_every_token_once(spark, docs, texts):
             at += length
     assert set(pieces) == set(texts) and max(sum(n for _, n in s) for s in sequences.values()) <= packing.CAPACITY
     assert all(sum(n for _, n, _ in ps) == ps[0][2] for ps in pieces.values())
+    packed: dict[int, bytes] = {}
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
+        packed[r.doc_id] = packed.get(r.doc_id, b"") + bytes(r.ids)
+    end = np.array([packing.END_TOKEN], "<u4").tobytes()
+    assert packed == {i: tokenizer.encode([x or ""])[0] + end for i, x in texts.items()}
 
 
 def test_cutting_stock_covers_demand_near_the_bound():
