@@ -120,3 +120,20 @@ def test_profile_is_the_same_on_both_join_paths_with_hot_keys(spark, root, hot,
     repeated = lips.count() - lips.select("VBELN", "POSNR").distinct().count()
     assert key_unique == [("lips", "key_unique", lips.count(), repeated)]
     assert repeated >= COPIES - 1
+
+
+def test_items_cross_the_network_twice_unless_one_delivery_is_hot(spark, tables, monkeypatch, capsys):
+    monkeypatch.setattr(silver, "MATERIAL_BROADCAST_MAX_ROWS", 10**6)
+    found = []
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for rows in (silver.EVEN_PART_ROWS, 0):
+            monkeypatch.setattr(silver, "EVEN_PART_ROWS", rows)
+            fact = gold.fact_delivery_item(tables)
+            fact.explain()
+            found.append((capsys.readouterr().out.count("Exchange hashpartitioning"), sorted(map(str, fact.collect()))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    (even, rows), (hot, same) = found
+    assert (even, hot) == (6, 7) and rows == same
