@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from fulfilment.operators import key_discovery, patterns, stock
 from fulfilment.plans import gold, versions
@@ -13,6 +14,7 @@ from fulfilment.session import run_dir
 from tests import frames
 
 DAY = dt.date(2025, 1, 1)
+KEYS_OF_ITEMS = ["delivery,item,quantity", "delivery,plant,quantity", "delivery,unit,quantity"]
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -28,6 +30,25 @@ def test_smallest_keys_equal_brute_force(spark, monkeypatch, seed):
     assert {tuple(r.key_columns.split(",")): r.rows_with_null for r in got} == want
 
 
+def test_equal_hashes_of_different_values_disprove_no_key(spark, monkeypatch):
+    monkeypatch.setattr(key_discovery, "fingerprint", lambda columns: F.pmod(F.xxhash64(*columns), F.lit(5)))
+    df = spark.range(300).select(F.col("id").alias("a"), (F.col("id") % 150).alias("b"), (F.col("id") % 4).alias("c"))
+    assert {r.key_columns for r in key_discovery.source_key_discovery(spark, {"t": df}).collect()} == {"a", "b,c"}
+
+
+def test_rare_repeats_need_few_tests_on_all_rows(spark, monkeypatch):
+    """Deliveries in which one item in fifty comes twice, with another quantity."""
+    tested = []
+    on_all_rows = key_discovery.agreements
+    monkeypatch.setattr(key_discovery, "SAMPLE_ROWS", 1000)
+    monkeypatch.setattr(key_discovery, "agreements", lambda rows, sets, share=1: tested.extend(sets) or on_all_rows(rows, sets, share))
+    n = F.col("id")
+    items = spark.range(40_000).select((n / 2).cast("int").alias("delivery"), (n % 2).alias("item"), (n % 7).alias("plant"), (n % 3).alias("unit"), F.lit(0).alias("quantity"))
+    df = items.unionByName(items.where("delivery % 50 = 0").withColumn("quantity", F.lit(1)))
+    assert [r.key_columns for r in key_discovery.source_key_discovery(spark, {"t": df}).collect()] == KEYS_OF_ITEMS
+    assert len(tested) <= 2 * len(KEYS_OF_ITEMS)
+
+
 def test_keys_of_tables_without_rows(spark):
     df = spark.createDataFrame([], "a int, b int")
     assert {r.key_columns for r in key_discovery.source_key_discovery(spark, {"t": df}).collect()} == {"a", "b"}
