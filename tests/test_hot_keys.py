@@ -137,3 +137,17 @@ def test_items_cross_the_network_twice_unless_one_delivery_is_hot(spark, tables,
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     (even, rows), (hot, same) = found
     assert (even, hot) == (6, 7) and rows == same
+
+
+@pytest.mark.parametrize("report", [quality.duplicate_delivery_items])
+def test_items_are_dealt_before_they_are_counted_unless_one_delivery_is_hot(tables, monkeypatch, capsys, report):
+    monkeypatch.setattr(silver, "GROUPED_PART_ROWS", 1000)
+    found = []
+    for rows in (silver.EVEN_PART_ROWS, 0):
+        monkeypatch.setattr(silver, "EVEN_PART_ROWS", rows)
+        counted = report(tables["lips"])
+        counted.explain()
+        before_dealing = capsys.readouterr().out.rpartition("Exchange")[2]
+        found.append(("Aggregate" in before_dealing, sorted(map(str, counted.collect()))))
+    (even, rows), (hot, same) = found
+    assert (even, hot) == (False, True) and rows == same
