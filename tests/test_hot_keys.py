@@ -139,7 +139,9 @@ def test_items_cross_the_network_twice_unless_one_delivery_is_hot(spark, tables,
     assert (even, hot) == (6, 7) and rows == same
 
 
-@pytest.mark.parametrize("report", [quality.duplicate_delivery_items])
+@pytest.mark.parametrize(
+    "report", [quality.duplicate_delivery_items, lambda lips: quality._table_checks(lips, "lips", ("VBELN", "POSNR"), ("LFIMG",), {})]
+)
 def test_items_are_dealt_before_they_are_counted_unless_one_delivery_is_hot(tables, monkeypatch, capsys, report):
     monkeypatch.setattr(silver, "GROUPED_PART_ROWS", 1000)
     found = []
