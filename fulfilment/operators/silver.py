@@ -55,15 +55,33 @@ def survivor_rank_key() -> Column:
     return F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
 
 
+def count_spread(rows: DataFrame, *keys: str) -> tuple[int, set[str]]:
+    """The number of rows, and by which of ``keys`` they can be dealt into parts of similar size.
+
+    Counts rows per part of each key's hash values in one pass, so each task sends a
+    bounded number of counts.
+    """
+    parts = [F.struct(F.lit(k).alias("key"), F.pmod(F.xxhash64(k), F.lit(COUNTED_PARTS)).alias("part")) for k in keys]
+    counts = rows.select(F.inline(F.array(*parts))).groupBy("key", "part").count()
+    found = counts.groupBy("key").agg(F.max("count").alias("most"), F.sum("count").alias("all")).collect()
+    even = {r["key"] for r in found if r["most"] <= EVEN_PART_ROWS + 2 * r["all"] // COUNTED_PARTS}
+    return (found[0]["all"], even) if found else (0, set(keys))
+
+
 def spread_evenly(rows: DataFrame, key: str) -> bool:
-    """Whether rows dealt by ``key`` make parts of similar size.
+    """Whether rows dealt by ``key`` make parts of similar size."""
+    return key in count_spread(rows, key)[1]
+
+
+def deal(rows: DataFrame, count: int, *key: str) -> DataFrame:
+    """Rows dealt by ``key`` for a table of ``count`` rows.
 
-    Counts rows per part of the key's hash values, so each task sends a bounded number
-    of counts.
+    Takes the session's number of parts, or more when those would get so many rows that
+    a task needs a lot of memory to sort them.
     """
-    parts = rows.groupBy(F.pmod(F.xxhash64(key), F.lit(COUNTED_PARTS)).alias("part")).count()
-    found = parts.agg(F.max("count").alias("most"), F.sum("count").alias("all")).first()
-    return (found["most"] or 0) <= EVEN_PART_ROWS + 2 * (found["all"] or 0) // COUNTED_PARTS
+    parts = count // GROUPED_PART_ROWS + 1
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, *key) if parts > usual else rows.repartition(*key)
 
 
 def grouping_parts(rows: DataFrame, key: str) -> int | None:
@@ -107,7 +125,8 @@ def dedup_delivery_items(lips: DataFrame) -> DataFrame:
     other shuffle.  An extract in which one delivery holds a large share is left as
     it is, because that delivery would land in one task.
     """
-    return survivors(lips.repartition("VBELN") if spread_evenly(lips, "VBELN") else lips)
+    count, even = count_spread(lips, "VBELN")
+    return survivors(deal(lips, count, "VBELN") if even else lips)
 
 
 def _headers(likp: DataFrame) -> DataFrame:

@@ -151,3 +151,11 @@ def test_items_are_dealt_before_they_are_counted_unless_one_delivery_is_hot(tabl
         found.append(("Aggregate" in before_dealing, sorted(map(str, counted.collect()))))
     (even, rows), (hot, same) = found
     assert (even, hot) == (False, True) and rows == same
+
+
+def test_no_task_sorts_far_more_items_than_planned_for(spark, tables, monkeypatch):
+    """However few parts the session asks for."""
+    lips = tables["lips"]
+    parts = lips.count() // 100 + 1
+    monkeypatch.setattr(silver, "GROUPED_PART_ROWS", 100)
+    assert silver.dedup_delivery_items(lips).rdd.getNumPartitions() == parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
