@@ -240,3 +240,14 @@ def test_scorecard_week_starts_on_monday(fact):
 def test_unknown_period_is_rejected(fact):
     with pytest.raises(ValueError):
         kpis.kpi_scorecard(fact, "quarter")
+
+
+def test_units_of_large_extracts_are_compared_in_parts_of_bounded_size(spark, monkeypatch):
+    source = frames.sources(spark)
+    found = quality.unit_of_measure_mismatch(source["lips"], source["vbap"].withColumn("MEINS", F.lit("other")))
+    usual = sorted(map(str, found.collect()))
+    monkeypatch.setattr(silver, "GROUPED_PART_ROWS", 1)
+    monkeypatch.setattr(silver, "count_spread", lambda rows, *keys: (20, set(keys)))
+    spread = quality.unit_of_measure_mismatch(source["lips"], source["vbap"].withColumn("MEINS", F.lit("other")))
+    assert usual and sorted(map(str, spread.collect())) == usual
+    assert "REPARTITION_BY_NUM" in spread._jdf.queryExecution().executedPlan().toString()
