@@ -297,20 +297,29 @@ def silver_with_header_flag(
     one delivery holds a large share of all items, they are dealt by both parts of
     their key first, which takes another shuffle but spreads them.
 
+    Large extracts are joined to their orders by order number alone.  Order lines are
+    dealt that way for their headers already, so they needn't be dealt again.  An extract
+    in which one order holds a large share is joined by both parts of the line's key.
+
     With ``deduplicated`` the items are taken as already unique on their key
     (the streaming jobs pass survivors they have chosen themselves).
     """
-    items = lips.select(*LIPS_COLUMNS) if deduplicated else dedup_delivery_items(lips)
+    count, even = (0, set()) if deduplicated else count_spread(lips, "VBELN", "VGBEL")
+    items = lips.select(*LIPS_COLUMNS)
+    if not deduplicated:
+        items = survivors(deal(items, count, "VBELN") if "VBELN" in even else items)
     h = _headers(likp)
     with_header = items.join(h, items["VBELN"] == h["_hdr_vbeln"], "left").drop("_hdr_vbeln")
     lines = order_lines(vbap).drop("order_unit")
+    by_order = "VGBEL" in even and count > GROUPED_PART_ROWS
+    if by_order:
+        with_header, lines = deal(with_header, count, "VGBEL"), deal(lines, count, "sales_order_id")
     heads = order_headers(vbak)
     orders = lines.join(heads, lines["sales_order_id"] == heads["_ord_vbeln"], "left")
-    full = with_header.join(
-        orders,
-        (with_header["VGBEL"] == orders["sales_order_id"]) & (with_header["VGPOS"] == orders["sales_order_item_id"]),
-        "left",
-    )
+    line = orders["sales_order_item_id"]
+    # Two bounds mean the same as ``==``, but don't make the line number a key that both sides are dealt by again.
+    same_line = with_header["VGPOS"].between(line, line) if by_order else with_header["VGPOS"] == line
+    full = with_header.join(orders, (with_header["VGBEL"] == orders["sales_order_id"]) & same_line, "left")
     return full.select(
         F.col("VBELN").alias("delivery_id"),
         F.col("POSNR").alias("delivery_item_id"),

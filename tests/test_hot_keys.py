@@ -153,6 +153,24 @@ def test_items_are_dealt_before_they_are_counted_unless_one_delivery_is_hot(tabl
     assert (even, hot) == (False, True) and rows == same
 
 
+def test_large_extracts_deal_order_lines_once_unless_one_order_is_hot(spark, tables, monkeypatch, capsys):
+    found = []
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    count = tables["lips"].count()
+    try:
+        for large, even in ((count, {"VBELN", "VGBEL"}), (count // 20, {"VBELN", "VGBEL"}), (count // 20, {"VBELN"})):
+            monkeypatch.setattr(silver, "GROUPED_PART_ROWS", large)
+            monkeypatch.setattr(silver, "count_spread", lambda rows, *keys, even=even: (count, even))
+            fact = gold.fact_delivery_item(tables)
+            fact.explain()
+            found.append((capsys.readouterr().out.count("Exchange hashpartitioning"), sorted(map(str, fact.collect()))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [exchanges for exchanges, _ in found] == [6, 5, 6]
+    assert found[0][1] == found[1][1] == found[2][1]
+
+
 def test_no_task_sorts_far_more_items_than_planned_for(spark, tables, monkeypatch):
     """However few parts the session asks for."""
     lips = tables["lips"]
