@@ -34,15 +34,32 @@ def _cases() -> dict[int, tuple[Column, Column]]:
     }
 
 
+#: The cases that some items must be listed in the exception table.
+REPORTED = (7, 15)
 #: The case that repeated delivery items end up as one row of the fact.
 ONE_ROW_PER_KEY = 14
 
 
+def _count_cases(items: DataFrame, cases: Mapping[int, tuple[Column, Column]]) -> DataFrame:
+    """Items that each case is about, and those that fail it, in one pass."""
+    counts = [
+        F.struct(
+            F.lit(case).alias("case_id"),
+            F.count_if(scope).alias("items_in_scope"),
+            F.count_if(scope & ~F.coalesce(holds, F.lit(False))).alias("items_failed"),
+        )
+        for case, (scope, holds) in cases.items()
+    ]
+    return items.agg(F.array(*counts).alias("_cases")).select(F.inline("_cases"))
+
+
 def acceptance_report(fact: DataFrame, exceptions: DataFrame, lips: DataFrame, plants: DataFrame) -> DataFrame:
     """One row per acceptance case with the items it covers and those that fail it.
 
-    All cases about single items are counted in one pass over the fact; the case
-    about repeated keys counts keys.  A case that covers nothing is not tested.
+    Most cases about single items are counted in one pass over the fact.  Only items
+    that must be in the exception table are looked up there, so the others never cross
+    the network for it.  The case about repeated keys counts keys.  A case that covers
+    nothing is not tested.
     """
     reason = F.col("reason")
     reported = (
@@ -51,16 +68,11 @@ def acceptance_report(fact: DataFrame, exceptions: DataFrame, lips: DataFrame, p
         .agg(F.bool_or(reason == quality.MISSING_PLANNED_DATE).alias("_no_plan"), F.bool_or(reason == quality.ORPHAN_ORDER_LINE).alias("_orphan"))
     )
     units = silver.plant_units(plants).withColumnRenamed("business_unit", "_unit")
-    items = fact.join(reported, list(ITEM), "left").join(units, fact["plant"] == units["_unit_plant"], "left")
-    counts = [
-        F.struct(
-            F.lit(case).alias("case_id"),
-            F.count_if(scope).alias("items_in_scope"),
-            F.count_if(scope & ~F.coalesce(holds, F.lit(False))).alias("items_failed"),
-        )
-        for case, (scope, holds) in _cases().items()
-    ]
-    single = items.agg(F.array(*counts).alias("_cases")).select(F.inline("_cases"))
+    items = fact.join(units, fact["plant"] == units["_unit_plant"], "left")
+    cases = _cases()
+    listed = {case: cases.pop(case) for case in REPORTED}
+    in_scope = reduce(Column.__or__, [scope for scope, _ in listed.values()])
+    single = _count_cases(items, cases).unionByName(_count_cases(fact.where(in_scope).join(reported, list(ITEM), "left"), listed))
     repeated = (
         lips.groupBy(F.col("VBELN").alias(ITEM[0]), F.col("POSNR").alias(ITEM[1]))
         .agg(F.count(F.lit(1)).alias("_copies"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fulfilment.operators import access, kpis, quality, silver
-from fulfilment.plans import gold
+from fulfilment.plans import acceptance, gold
 from tests import frames
 
 D = dt.date
@@ -242,6 +242,16 @@ def test_unknown_period_is_rejected(fact):
         kpis.kpi_scorecard(fact, "quarter")
 
 
+def test_acceptance_looks_up_only_items_that_must_be_reported(spark, capsys):
+    rows = gold.fact_delivery_item(frames.sources(spark))
+    fact = spark.createDataFrame(rows.collect(), rows.schema)
+    exceptions = spark.createDataFrame([], "delivery_id string, delivery_item_id string, reason string")
+    source = frames.sources(spark)
+    acceptance.acceptance_report(fact, exceptions, source["lips"], source["plant_business_unit"]).explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert any("isnull(sales_order_id" in line for line in filters)
+
+
 def test_units_of_large_extracts_are_compared_in_parts_of_bounded_size(spark, monkeypatch):
     source = frames.sources(spark)
     found = quality.unit_of_measure_mismatch(source["lips"], source["vbap"].withColumn("MEINS", F.lit("other")))
