@@ -24,6 +24,8 @@ from fulfilment.llm import (
     similar_sets,
     url_filter,
 )
+from fulfilment.llm import components as component_search
+from fulfilment.llm.common import stored
 from fulfilment.llm.components import components
 from fulfilment.session import run_dir
 
@@ -236,6 +238,24 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {**dict.fromkeys(range(21), 0), **dict.fromkeys([*range(30, 40), 50], 30)}
 
 
+def test_components_take_few_rounds(spark, monkeypatch):
+    """A long chain in two parts and random links in many; each round stores its links once."""
+    written = []
+    monkeypatch.setattr(component_search, "stored", lambda df, name: written.append(name) or stored(df, name))
+    chain = spark.createDataFrame([(i, i + 1) for i in range(1000)], "a long, b long").coalesce(2)
+    assert {tuple(r) for r in components(chain).collect()} == {(i, 0) for i in range(1001)}
+    assert len(written) <= 4
+    rng = random.Random(3)
+    links = [(rng.randrange(600), rng.randrange(600)) for _ in range(350)]
+    group = {i: i for a, b in links if a != b for i in (a, b)}
+    for a, b in links:
+        if a != b:
+            low, high = sorted((group[a], group[b]))
+            group = {i: low if g == high else g for i, g in group.items()}
+    found = components(spark.createDataFrame(links, "a long, b long").repartition(40)).collect()
+    assert sorted(map(tuple, found)) == sorted(group.items())
+
+
 def test_byte_bpe_equals_the_public_encoder(docs, texts):
     import tiktoken
 
