@@ -131,13 +131,22 @@ def deduplicate_fresh(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text an earlier document has."""
-    digest, copy, keep_id, keep_digest = (free_name(docs, n) for n in ("digest", "copy", "keep_id", "keep_digest"))
-    kept = deduplicate_fresh(docs).where("kept").select(F.col("doc_id").alias(keep_id), F.unhex("text_sha256").alias(keep_digest))
-    marked = docs.withColumn(digest, text_digest(F.col("text")))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col(keep_id)) & (F.col(digest) == F.col(keep_digest))
-    copies = Window.partitionBy(digest, "doc_id").orderBy("doc_id")
-    return marked.join(kept, same, "left_semi").withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1).select(*docs.columns)
+    """``docs`` without the rows whose text an earlier document has.
+
+    Texts are dealt once: rows that share id and text, of which one stays, are told
+    apart where they meet the row that is kept.
+    """
+    digest, number, no_id, copy = (free_name(docs, n) for n in ("digest", "number", "no_id", "copy"))
+    key = [digest, number, no_id]
+
+    def keyed(rows: DataFrame, value: Column) -> DataFrame:
+        own = F.col("doc_id").cast("long")
+        return rows.withColumns({digest: value, number: F.coalesce(own, F.lit(0)), no_id: own.isNull()})
+
+    kept = keyed(deduplicate_fresh(docs).where("kept"), F.unhex("text_sha256")).select(*key)
+    copies = Window.partitionBy(*key).orderBy("doc_id")
+    first = keyed(docs, text_digest(F.col("text"))).join(kept, key, "left_semi").withColumn(copy, F.row_number().over(copies))
+    return first.where(F.col(copy) == 1).select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

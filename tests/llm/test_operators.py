@@ -142,6 +142,20 @@ def test_drop_copies_leaves_one_of_repeated_rows(docs):
     assert exact_dedup.drop_copies(docs.union(docs)).count() == exact_dedup.drop_copies(docs).count()
 
 
+def test_drop_copies_deals_texts_once(spark):
+    """Rows without an id and with a shared one; large tables are never broadcast."""
+    rows = [(1, "a b"), (1, "a b"), (1, "c"), (None, "d"), (None, "d"), (None, "c"), (0, "e"), (None, "e"), (2, "a  b"), (3, None), (4, "")]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange" not in plan[plan.index("Window") : plan.index("LeftSemi")]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, "a b"), (1, "c"), (None, "d"), (0, "e"), (3, None)], key=str)
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     seen, got = set(), by_id(repeated_passages.passage_report(docs))
     for i, t in texts.items():
